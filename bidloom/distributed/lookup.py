@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import total
-from bidloom.session import materialize
 
 BROADCAST_SETTING = "spark.bidloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -37,8 +36,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Lookup:
-        """Compute ``table`` once and measure it."""
-        table = materialize(table)
+        """Measure ``table``. It is read again for every join, so it should be stored or materialized."""
         return cls(table, key, table.agg(total(row_bytes(key))).first()[0])
 
 

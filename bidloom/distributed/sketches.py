@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +16,13 @@ def sketched_distributions(rows: DataFrame, *, by: Sequence[str], value: str, is
     distinct point. For the sides ``first`` and ``second`` it gives the exact count ``<side>_n``, the share
     ``<side>_at`` the point and the share ``<side>_upto`` and including it; a side without rows has null shares.
     """
-    sides = {"first": is_first, "second": ~is_first}
-    levels = F.lit(json.dumps([(step + 0.5) / points for step in range(points)])[1:-1])
-    quantiles = {
-        side: F.percentile_approx(F.when(test, F.col(value)), F.split(levels, ", ").cast("array<double>"), 4 * points)
-        for side, test in sides.items()
-    }
+    sides = {"first": F.when(is_first, F.col(value)), "second": F.when(~is_first, F.col(value))}
+    # Sent as one text, because a list literal costs a call to the JVM per item.
+    levels = F.split(F.lit(" ".join(str((step + 0.5) / points) for step in range(points))), " ").cast("array<double>")
     counts = [f"{side}_n" for side in sides]
     sketches = rows.groupBy(*by).agg(
-        *(F.count_if(test).alias(f"{side}_n") for side, test in sides.items()),
-        *(sketch.alias(side) for side, sketch in quantiles.items()),
+        *(F.count(values).alias(f"{side}_n") for side, values in sides.items()),
+        *(F.percentile_approx(values, levels, 4 * points).alias(side) for side, values in sides.items()),
     )
     pooled = (
         sketches.select(*by, *counts, F.posexplode(F.array(*sides)).alias("side", "sketch"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidloom.functions.numeric import present
+
 
 def salted_digest(identifier: Column | str, salt: Column | str) -> Column:
     """The hexadecimal MD5 of an identifier column followed by ``salt`` (a column, or literal text)."""
@@ -21,10 +20,17 @@ def hash_fraction(identifier: Column | str, salt: Column | str) -> Column:
     return high / 2.0**52 + low / 2.0**104
 
 
+def digest_limit(share: Column | float) -> Column:
+    """The text below which ``share`` of all digests sort; comparing with it is cheaper than decoding them.
+
+    No digest is below the limit of a missing share.
+    """
+    share = present(F.lit(share))
+    scaled = share * 2.0**52
+    pieces = (F.lpad(F.lower(F.hex(F.floor(piece))), 13, "0") for piece in (scaled, scaled % 1 * 2.0**52))
+    return F.when(share >= 1, "g").when(share > 0, F.concat(*pieces)).otherwise("")
+
+
 def falls_below(identifier: Column | str, salt: str, share: float) -> Column:
-    """Whether the hash fraction is below a fixed ``share``, decided on the digest's text."""
-    if share >= 1:
-        return F.lit(True)
-    if not share > 0:
-        return F.lit(False)
-    return salted_digest(identifier, salt) < f"{math.ceil(Fraction(share) * 2**128):032x}"
+    """Whether the hash fraction is below ``share``."""
+    return salted_digest(identifier, salt) < digest_limit(share)

@@ -46,14 +46,8 @@ class ClickModels:
         folder = place.fresh_folder()
         parts = {"state": self.encoder.state, **self.classifiers}
         side_by_side(store.spark, *(partial(part.save, f"{place.path}/{folder}/{key}") for key, part in parts.items()))
-        place.commit(
-            {
-                "folder": folder,
-                "features": self.encoder.features,
-                "fills": dict(self.encoder.fills),
-                "classifiers": {key: type(classifier).__name__ for key, classifier in self.classifiers.items()},
-            }
-        )
+        kinds = {key: type(classifier).__name__ for key, classifier in self.classifiers.items()}
+        place.commit({"folder": folder, "fills": dict(self.encoder.fills), "classifiers": kinds})
 
     @classmethod
     def load(cls, store: Store, name: str, only: Sequence[str] = ()) -> ClickModels:
@@ -61,7 +55,7 @@ class ClickModels:
         place = store.models(name)
         manifest = place.manifest()
         folder, kinds = f"{place.path}/{manifest['folder']}", manifest["classifiers"]
-        encoder = Encoder(tuple(manifest["features"]), FeatureState.load(store.spark, f"{folder}/state"), manifest["fills"])
+        encoder = Encoder(FeatureState.load(store.spark, f"{folder}/state"), manifest["fills"])
         classifiers = {}
         for key in only or kinds:
             if key not in kinds or not files.exists(store.spark, f"{folder}/{key}"):

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.operators.features import LABEL, FeatureState, coded_columns, feature_value, with_own_features
+from bidloom.operators.features import LABEL, FeatureState, feature_column, with_own_features
 from bidloom.operators.splits import balanced_weight
 from bidloom.session import materialize
 
@@ -23,9 +23,8 @@ _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
 @dataclass(frozen=True)
 class Encoder:
-    """Everything but the classifier that a prediction needs: feature order, state and fills for gaps."""
+    """Everything but the classifier that a prediction needs: the feature state, and fills for gaps."""
 
-    features: tuple[str, ...]
     state: FeatureState
     fills: Mapping[str, float]
 
@@ -36,12 +35,12 @@ class Encoder:
         means = with_own_features(history).agg(F.array(*map(F.avg, optional))).first()[0]
         # Rounded, so that the order of summation cannot change the model.
         fills = {name: float(f"{mean or 0:.6g}") for name, mean in zip(optional, means)}
-        return cls(tuple(features), FeatureState.fit(history, coded_columns(features)), fills)
+        return cls(FeatureState.fit(history, features), fills)
 
     def encode(self, requests: DataFrame) -> DataFrame:
         """Add the ``features`` vector to requests, whose own columns stay as they are."""
-        values = [F.coalesce(feature_value(name), F.lit(self.fills.get(name, 0.0))) for name in self.features]
-        enriched = self.state.apply(requests.withColumn("_request", F.struct("*")), self.features)
+        values = [F.coalesce(feature_column(name), F.lit(self.fills.get(name, 0.0))) for name in self.state.features]
+        enriched = self.state.apply(requests.withColumn("_request", F.struct("*")))
         return enriched.select("_request.*", array_to_vector(F.array(*values)).alias("features"))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,9 @@ REQUEST_INPUTS = (*CATEGORIES, "hour_of_day", "day_of_week", "floor_price", "bid
 CODED = (*CATEGORIES, "pub_device")
 COUNTED = ("publisher_id", "ad_id", "campaign_id")
 _PLAIN_NUMBERS = ("hour_of_day", "day_of_week", "is_weekend", "floor_price", "bid_price")
-DERIVED_NUMBERS = (
-    "bid_to_floor_ratio",
-    "bid_surplus",
-    "time_bucket",
-    *(f"{column}_freq" for column in COUNTED),
-    "publisher_mean_ctr",
-)
+FREQUENCIES = tuple(f"{column}_freq" for column in COUNTED)
+PUBLISHER_CTR = "publisher_mean_ctr"
+DERIVED_NUMBERS = ("bid_to_floor_ratio", "bid_surplus", "time_bucket", *FREQUENCIES, PUBLISHER_CTR)
 BASELINE_FEATURES = (*CATEGORIES, *_PLAIN_NUMBERS)
 IMPROVED_FEATURES = (*CODED, *_PLAIN_NUMBERS, *DERIVED_NUMBERS)
 
@@ -49,6 +46,20 @@ _FLOOR_EPSILON = 1e-6
 _STATE_SCHEMA = "column_name string, category string, code int, freq double, labelled_rows bigint, ctr double"
 
 
+class _Source(NamedTuple):
+    """Where a learnt feature comes from: the request's column, and the field of that value's state."""
+
+    column: str
+    field: str
+
+
+_LEARNT = {
+    **{column: _Source(column, "code") for column in CODED},
+    **{name: _Source(column, "freq") for name, column in zip(FREQUENCIES, COUNTED)},
+    PUBLISHER_CTR: _Source("publisher_id", "ctr"),
+}
+
+
 def _text(column: str) -> Column:
     return F.coalesce(column, F.lit(MISSING_TEXT))
 
@@ -70,37 +81,34 @@ def with_own_features(requests: DataFrame) -> DataFrame:
     )
 
 
-def coded_columns(features: Sequence[str]) -> list[str]:
-    """Those of ``features`` that are category codes."""
-    return [name for name in features if name in CODED]
-
-
-def feature_value(name: str) -> Column:
-    """A model input, read from the result of :meth:`FeatureState.apply`."""
-    return F.col(f"{name}_code" if name in CODED else name)
+def feature_column(name: str) -> str:
+    """The column in which :meth:`FeatureState.apply` puts a feature."""
+    return f"{name}_code" if name in CODED else name
 
 
 @dataclass(frozen=True)
 class FeatureState:
-    """What history says about each category.
+    """What history says about each category, as far as the ordered ``features`` need it.
 
     ``categories`` has one row per column and value. Missing text shares its ``code`` with the literal
     ``nan``, but adds nothing to that value's ``freq``, ``labelled_rows`` or ``ctr``. ``column_bytes`` gives
-    the measured size of each fitted column's rows.
+    the measured size of each column's rows.
     """
 
+    features: Sequence[str]
     categories: DataFrame
     global_ctr: float | None
     column_bytes: Mapping[str, int]
 
     @classmethod
-    def fit(cls, history: DataFrame, columns: Sequence[str] = CODED) -> FeatureState:
-        """Learn the state of ``columns`` from labelled auctions. Codes follow the values' code point order."""
+    def fit(cls, history: DataFrame, features: Sequence[str] = IMPROVED_FEATURES) -> FeatureState:
+        """Learn the state from labelled auctions. A column's codes follow its values' code point order."""
         require_columns(history, [*REQUEST_INPUTS, LABEL], "Fitting the feature state")
+        columns = list(dict.fromkeys(_LEARNT[name].column for name in features if name in _LEARNT))
         own_label = F.when(F.col("value").isNotNull(), F.col(LABEL))
         counts = (
             with_own_features(history)
-            .unpivot(LABEL, list(columns), "column_name", "value")
+            .unpivot(LABEL, columns, "column_name", "value")
             .groupBy("column_name", _text("value").alias("category"))
             .agg(
                 F.nullif(F.count("value"), F.lit(0)).cast("double").alias("freq"),
@@ -110,12 +118,16 @@ class FeatureState:
                 F.sum(LABEL).alias("clicks"),
             )
         )
-        coded = materialize(with_positions(counts, by=["column_name"], order=["category"], name="position"))
+        if set(features) & set(CODED):
+            counts = materialize(with_positions(counts, by=["column_name"], order=["category"], name="position"))
+        else:
+            counts = materialize(counts).withColumn("position", F.lit(None))
         overall_ctr = F.try_divide(F.sum("clicks"), F.sum("labels")).alias("ctr")
-        summary = coded.groupBy("column_name").agg(F.sum(row_bytes("category")).alias("bytes"), overall_ctr).collect()
+        summary = counts.groupBy("column_name").agg(F.sum(row_bytes("category")).alias("bytes"), overall_ctr).collect()
         code = (F.col("position") - 1).cast("int").alias("code")
         return cls(
-            categories=coded.select("column_name", "category", code, "freq", "labelled_rows", "ctr"),
+            features=list(features),
+            categories=counts.select("column_name", "category", code, "freq", "labelled_rows", "ctr"),
             global_ctr=summary[0].ctr if summary else None,
             column_bytes=dict.fromkeys(columns, 0) | {row.column_name: row.bytes for row in summary},
         )
@@ -123,7 +135,7 @@ class FeatureState:
     def save(self, folder: str) -> None:
         """Write the state to a new folder. Its summary comes last and marks it as complete."""
         self.categories.write.parquet(f"{folder}/categories")
-        summary = {"global_ctr": self.global_ctr, "column_bytes": dict(self.column_bytes)}
+        summary = {"features": self.features, "global_ctr": self.global_ctr, "column_bytes": self.column_bytes}
         files.write_json(self.categories.sparkSession, f"{folder}/summary.json", summary)
 
     @classmethod
@@ -132,8 +144,8 @@ class FeatureState:
         for part in ("summary.json", "categories"):
             if not files.exists(spark, f"{folder}/{part}"):
                 raise FileNotFoundError(f"The feature state at {folder} lacks its {part}")
-        summary = files.read_json(spark, f"{folder}/summary.json")
-        return cls(spark.read.schema(_STATE_SCHEMA).parquet(f"{folder}/categories"), **summary)
+        categories = spark.read.schema(_STATE_SCHEMA).parquet(f"{folder}/categories")
+        return cls(categories=categories, **files.read_json(spark, f"{folder}/summary.json"))
 
     def codes(self) -> DataFrame:
         """The ordinal code of every category."""
@@ -150,36 +162,34 @@ class FeatureState:
         overall = F.lit(self.global_ctr).cast("double").alias("global_ctr")
         return publishers.select(F.col("category").alias("publisher_id"), "labelled_rows", "ctr", overall)
 
-    def apply(self, requests: DataFrame, features: Sequence[str] = IMPROVED_FEATURES) -> DataFrame:
-        """Add ``features`` to requests, which keep their own columns; a code is named ``<column>_code``."""
-        fallback_ctr = PRIOR_CTR if self.global_ctr is None else self.global_ctr
-        learnt = {
-            **{column: (column, "code", f"{column}_code", UNSEEN_CODE) for column in CODED},
-            **{f"{column}_freq": (column, "freq", f"{column}_freq", UNSEEN_FREQUENCY) for column in COUNTED},
-            "publisher_mean_ctr": ("publisher_id", "ctr", "publisher_mean_ctr", fallback_ctr),
+    def apply(self, requests: DataFrame) -> DataFrame:
+        """Add the features to requests, which keep their own columns; a code is named ``<column>_code``."""
+        fallbacks = {
+            "code": UNSEEN_CODE,
+            "freq": UNSEEN_FREQUENCY,
+            "ctr": PRIOR_CTR if self.global_ctr is None else self.global_ctr,
         }
-        fields: dict[str, list[Column]] = {}
-        values = {}
-        for column, field, name, fallback in (learnt[feature] for feature in features if feature in learnt):
-            fields.setdefault(column, []).append(F.col(field).alias(name))
-            found = F.col(name) if field == "code" else F.when(F.col(column).isNotNull(), F.col(name))
-            values[name] = F.coalesce(found, F.lit(fallback))
-
-        lookups = [self._lookup(column, wanted) for column, wanted in fields.items()]
-        keys = {lookup.key: _text(column) for column, lookup in zip(fields, lookups)}
-        return attach(with_own_features(requests).withColumns(keys), *lookups).withColumns(values).drop(*keys)
-
-    def matrix(self, requests: DataFrame, features: Sequence[str], key: str = "request_id") -> DataFrame:
+        learnt = {feature_column(name): _LEARNT[name] for name in self.features if name in _LEARNT}
+
+        def lookup(column: str) -> Lookup:
+            fields = (F.col(source.field).alias(name) for name, source in learnt.items() if source.column == column)
+            rows = self.categories.where(F.col("column_name") == column)
+            key = f"_{column}_text"
+            return Lookup(rows.select(F.col("category").alias(key), *fields), key, self.column_bytes[column])
+
+        def value(name: str, source: _Source) -> Column:
+            found = F.col(name) if source.field == "code" else F.when(F.col(source.column).isNotNull(), F.col(name))
+            return F.coalesce(found, F.lit(fallbacks[source.field]))
+
+        lookups = {column: lookup(column) for column in self.column_bytes}
+        keys = {found.key: _text(column) for column, found in lookups.items()}
+        joined = attach(with_own_features(requests).withColumns(keys), *lookups.values())
+        return joined.withColumns({name: value(name, source) for name, source in learnt.items()}).drop(*keys)
+
+    def matrix(self, requests: DataFrame, key: str = "request_id") -> DataFrame:
         """The model input as a table: ``key``, the features in order, and the label if there is one."""
         label = [LABEL] if LABEL in requests.columns else []
-        return self.apply(requests, features).select(key, *(feature_value(n).alias(n) for n in features), *label)
-
-    def _lookup(self, column: str, fields: Sequence[Column]) -> Lookup:
-        if column not in self.column_bytes:
-            raise ValueError(f"The feature state was fitted without {column}")
-        key = f"_{column}_text"
-        table = self.categories.where(F.col("column_name") == column).select(F.col("category").alias(key), *fields)
-        return Lookup(table, key, self.column_bytes[column])
+        return self.apply(requests).select(key, *(F.col(feature_column(n)).alias(n) for n in self.features), *label)
 
 
 def unseen_categories(auctions: DataFrame, is_current: Column) -> DataFrame:

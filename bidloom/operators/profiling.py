@@ -11,6 +11,7 @@ from bidloom.distributed.ordering import first_rows
 from bidloom.functions.distributions import Z_95
 from bidloom.functions.numeric import clip, present, total
 from bidloom.operators.cleaning import ROW_RULES, without_nan
+from bidloom.session import materialize
 from bidloom.sources.schemas import DOUBLE
 
 # The means of the quality report, and the columns they are taken from.
@@ -70,12 +71,10 @@ def overview(processed: DataFrame) -> DataFrame:
 def clicks_by(processed: DataFrame, column: str) -> DataFrame:
     """Clicked and unclicked auctions per value of ``column``, beside each outcome's total over all rows."""
     labelled = processed.where(F.col("actual_click").isNotNull())
-    counts = labelled.groupBy(column, "actual_click").agg(F.count("*").alias("auctions"))
-    per_outcome = F.array(*(F.sum(F.when(F.col("actual_click") == click, F.col("auctions"))) for click in (0, 1)))
-    outcome_total = F.get(counts.agg(per_outcome).scalar(), F.col("actual_click"))
-    # Filtering on an aggregate keeps both readers of the counts on one shuffle, so the log is read once.
-    has_value = F.when(F.col(column).isNotNull(), F.col("auctions")).isNotNull()
-    return counts.where(has_value).withColumn("outcome_total", outcome_total)
+    counts = materialize(labelled.groupBy(column, "actual_click").agg(F.count("*").alias("auctions")))
+    # One row per outcome.
+    totals = F.broadcast(counts.groupBy("actual_click").agg(F.sum("auctions").alias("outcome_total")))
+    return counts.where(F.col(column).isNotNull()).join(totals, "actual_click").select(*counts.columns, "outcome_total")
 
 
 def ctr_with_interval(processed: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -158,3 +158,27 @@ SELECT experiment_id, control_n AS control_users, treatment_n AS treatment_users
        absolute_diff - margin AS ci_low, absolute_diff + margin AS ci_high
 FROM tested
 """
+
+LIVE_READOUTS = f"""
+SELECT * EXCLUDE (z_stat) FROM ({RATE_TESTS})
+UNION ALL
+SELECT * EXCLUDE (t_stat, dof) FROM ({AMOUNT_TESTS}) WHERE metric = 'Profit Per Request'
+"""
+
+SPLIT_MISMATCHES = f"""
+WITH units AS (
+    SELECT *, if(id_col = 'user_id', coalesce(user_id, 'nan'), request_id) AS unit_id
+    FROM experiments LEFT JOIN experiment_log USING (experiment_id)
+),
+sizes AS (
+    SELECT experiment_id, split_ratio, count(DISTINCT unit_id) {_IN_CONTROL} AS control_units,
+           count(DISTINCT unit_id) {_IN_TREATMENT} AS treatment_units,
+           (control_units + treatment_units) * {present("split_ratio")} AS expected,
+           (treatment_units - expected) / nullif(sqrt(expected * (1 - split_ratio)), 0) AS z
+    FROM units GROUP BY experiment_id, split_ratio
+),
+tested AS (
+    SELECT *, if(z IS NULL, (treatment_units = expected)::INT, {_two_sided("z", _NORMAL_DENSITY)}) AS p_value FROM sizes
+)
+SELECT * EXCLUDE (expected, z), coalesce(p_value < 0.001, false) AS mismatch FROM tested
+"""

@@ -17,21 +17,21 @@ from bidloom.sources.bid_requests import judge_messages, valid_requests
 from bidloom.sources.tables import read_table
 
 
-def _saved_state(history: DataFrame, columns: Sequence[str] = features.CODED) -> FeatureState:
+def _saved_state(history: DataFrame, names: Sequence[str] = IMPROVED_FEATURES) -> FeatureState:
     """Fit a state, save it, and return it as a later batch would load it."""
     location = scratch_folder(history.sparkSession)
-    FeatureState.fit(history, columns).save(location)
+    FeatureState.fit(history, names).save(location)
     return FeatureState.load(history.sparkSession, location)
 
 
 def frequency_state(spark: SparkSession, folder: str) -> DataFrame:
     """The saved number of auctions of each publisher, ad and campaign."""
-    return _saved_state(inputs.processed_log(spark, folder), features.COUNTED).frequencies()
+    return _saved_state(inputs.processed_log(spark, folder), features.FREQUENCIES).frequencies()
 
 
 def publisher_ctr_state(spark: SparkSession, folder: str) -> DataFrame:
     """The saved click rate of each publisher, and the overall rate for unknown ones."""
-    return _saved_state(inputs.processed_log(spark, folder), ["publisher_id"]).publisher_rates()
+    return _saved_state(inputs.processed_log(spark, folder), [features.PUBLISHER_CTR]).publisher_rates()
 
 
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,26 +42,26 @@ def label_codes(spark: SparkSession, folder: str) -> DataFrame:
 def advanced_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each processed auction's price, time, frequency, click rate and interaction features."""
     processed = inputs.processed_log(spark, folder)
-    enriched = FeatureState.fit(processed, features.COUNTED).apply(processed, features.DERIVED_NUMBERS)
+    enriched = FeatureState.fit(processed, features.DERIVED_NUMBERS).apply(processed)
     return enriched.select("request_id", *features.DERIVED_NUMBERS, "pub_device")
 
 
 def feature_matrix_v1(spark: SparkSession, folder: str) -> DataFrame:
     """The 12 baseline features and the label of each processed auction."""
     processed = inputs.processed_log(spark, folder)
-    return FeatureState.fit(processed, features.CATEGORIES).matrix(processed, BASELINE_FEATURES)
+    return FeatureState.fit(processed, BASELINE_FEATURES).matrix(processed)
 
 
 def feature_matrix_v2(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 improved features and the label of each processed auction."""
     processed = inputs.processed_log(spark, folder)
-    return FeatureState.fit(processed).matrix(processed, IMPROVED_FEATURES)
+    return FeatureState.fit(processed, IMPROVED_FEATURES).matrix(processed)
 
 
 def apply_feature_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current period's features, under a state that was saved from the period before."""
     periods = splits.split_periods(inputs.processed_log(spark, folder))
-    return _saved_state(periods.only(splits.REFERENCE)).matrix(periods.only(splits.CURRENT), IMPROVED_FEATURES)
+    return _saved_state(periods.only(splits.REFERENCE)).matrix(periods.only(splits.CURRENT))
 
 
 def unseen_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def unseen_labels(spark: SparkSession, folder: str) -> DataFrame:
 def bid_request_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 features of each valid bid request, under the state saved from the processed log."""
     requests = with_assumed_price(valid_requests(judge_messages(read_table(spark, folder, "bid_requests"))))
-    return _saved_state(inputs.processed_log(spark, folder)).matrix(requests, IMPROVED_FEATURES, key="message_id")
+    return _saved_state(inputs.processed_log(spark, folder)).matrix(requests, key="message_id")
 
 
 def rolling_publisher_ctr(spark: SparkSession, folder: str) -> DataFrame:

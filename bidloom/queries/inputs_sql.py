@@ -2,8 +2,11 @@
 
 
 def present(column: str) -> str:
-    """SQL for a double column with NaN as null."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """SQL for a double column with NaN as null.
+
+    It tests the text, because DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out.
+    """
+    return f"CASE WHEN {column}::VARCHAR NOT LIKE '%nan' THEN {column} END"
 
 
 def _without_nan(table: str, *columns: str) -> str:

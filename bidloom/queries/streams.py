@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.models.recipes import IMPROVED
+from bidloom.operators.experiments import readout_from_totals
 from bidloom.plans.bidding import RESPONSES
 from bidloom.plans.preprocess import processed_log
 from bidloom.plans.supply import SCORES, store_scores
 from bidloom.queries import inputs
+from bidloom.sources.tables import read_table
 from bidloom.streaming import jobs
 from bidloom.streaming.batches import backfill
 
@@ -51,6 +53,11 @@ def stream_arm_counts(spark: SparkSession, folder: str) -> DataFrame:
     return store.table(jobs.ARM_TOTALS).read()
 
 
+def stream_experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live experiment's rate and profit tests, read off the running totals instead of the log."""
+    return readout_from_totals(stream_arm_counts(spark, folder), read_table(spark, folder, "experiments"))
+
+
 def stream_supply_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The publisher and exchange scores that are published after the stream's last batch."""
     store = inputs.empty_store(spark)

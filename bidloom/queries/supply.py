@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.operators import supply, supply_views
 from bidloom.operators.strategies import quality_multiplier
-from bidloom.plans.supply import publish_scores, roll_up, store_scores, stored_quality
+from bidloom.plans.supply import publish_scores, roll_up, scores_from_rollup, store_scores, stored_quality
 from bidloom.queries import inputs
 
 
@@ -42,6 +42,11 @@ def quality_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return auctions.select("request_id", "publisher_id", "quality_score", "is_scored", multiplier)
 
 
+def ranking_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best publishers with their tiers, as the bars of the ranking chart."""
+    return supply_views.ranking_bars(inputs.publisher_scores(spark, folder))
+
+
 def metrics_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """The five metrics of the 15 best publishers, scaled for a heatmap."""
     return supply_views.heatmap(inputs.publisher_scores(spark, folder))
@@ -62,6 +67,13 @@ def daily_entity_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return roll_up(inputs.raw_log(spark, folder), inputs.empty_store(spark), load_name="auction_log")
 
 
+def rollup_supply_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The supply scores made from the stored daily totals, which spares a daily run the rereading of the log."""
+    store = inputs.empty_store(spark)
+    roll_up(inputs.raw_log(spark, folder), store, load_name="auction_log")
+    return scores_from_rollup(store)
+
+
 def daily_score_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each publisher's score at the end of every day, and its tier the day before."""
     return supply.score_history(inputs.raw_log(spark, folder))

@@ -56,6 +56,8 @@ SELECT entity_type, entity_id, quality_score, quality_tier, score_rank, entities
 FROM ({_RANKED})
 """
 
+RANKING_BARS = f"SELECT score_rank, entity_id, quality_score, quality_tier FROM ({_PUBLISHERS}) WHERE score_rank <= 20"
+
 TOP_AND_BOTTOM = f"""
 SELECT list_name, score_rank, entity_id, impressions, ctr, fraud_rate, avg_roi, quality_score, quality_tier
 FROM (SELECT *, unnest(['top', 'bottom']) AS list_name FROM ({_PUBLISHERS}))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidloom.distributed.lookup import Lookup, attach
 from bidloom.distributed.ordering import with_positions
 from bidloom.functions.barrier import computed_once
-from bidloom.sources import files
+from bidloom.session import materialize
 from bidloom.sources.schemas import (
     AUCTION_COLUMNS,
     AUCTION_LOG,
@@ -44,8 +44,6 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``line_id`` rises with the date, then the file name, then the line, and does not depend on other dates.
     """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder of deliveries at {folder}")
     lines = spark.read.text(folder).select(
         F.col("delivery_date").cast("date").alias("delivery_date"),
         F.concat_ws("/", "delivery_date", "_metadata.file_name").alias("file_name"),
@@ -84,7 +82,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add to every line its typed fields and a ``reason`` for rejecting it, which is null for a good line.
+    """Give every good line its typed fields, and every bad one, which keeps its text, a ``reason``.
 
     The reason is the first that applies of ``bad_header`` (the whole file), ``malformed`` (quoting or field
     count), ``missing_key`` and ``bad_value``. Empty lines and headers of good files are left out, as
@@ -93,7 +91,7 @@ def judge_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
     require_columns(lines, LINE_COLUMNS, "Loading deliveries")
     line = F.col("line")
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name")
-    verdicts = headers.agg(F.min_by(line == HEADER, "line_id").alias("header_ok"))
+    verdicts = materialize(headers.agg(F.min_by(line == HEADER, "line_id").alias("header_ok")))
     good_file = F.col("header_ok").eqNullSafe(True)
 
     record = F.when(good_file & line.rlike(_RECORD), F.from_csv(line, _TEXT_SCHEMA, {"escape": '"'}))
@@ -113,7 +111,8 @@ def judge_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
         .when(F.expr(unfit), "bad_value")
     )
     values = [f"typed.{field.name}" if field in _TYPED_FIELDS else field.name for field in AUCTION_LOG]
-    return texts.withColumn("typed", typed).select(*LINE_COLUMNS, computed_once(reason.alias("reason"), *values))
+    judged = texts.withColumn("typed", typed).select(*LINE_COLUMNS, computed_once(reason.alias("reason"), *values))
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), line))
 
 
 def _typed(name: str, data_type) -> Column:

@@ -29,6 +29,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name that sorts last among a folder's entries that match a glob pattern."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one small JSON file."""
     system, location = _resolve(spark, path)

@@ -78,8 +78,8 @@ class Versioned:
         files.write_json(self.spark, f"{self.path}/manifests/{self._version() + 1:08d}.json", manifest)
 
     def _version(self) -> int:
-        names = files.names_in(self.spark, f"{self.path}/manifests")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        latest = files.last_name(self.spark, f"{self.path}/manifests", "*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from bidloom.sources import files
+from bidloom.sources.deliveries import read_delivery_files
 from bidloom.sources.schemas import BIGINT, INPUT_TABLES, INT, NULL_SPELLINGS, require_columns
 
-FORMATS = ("parquet", "csv")
+# In place of the table of their lines, a folder may hold the delivered CSV files themselves under this name.
+DELIVERED_FILES = "deliveries"
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where ``folder`` keeps a table: ``<name>.parquet`` or ``<name>.csv``, each a file or a folder."""
-    candidates = [f"{folder}/{name}.{extension}" for extension in FORMATS]
+    as_text = DELIVERED_FILES if name == "auction_csv_lines" else f"{name}.csv"
+    candidates = [f"{folder}/{name}.parquet", f"{folder}/{as_text}"]
     for path in candidates:
         if files.exists(spark, path):
             return path
@@ -29,6 +32,8 @@ def read_table(spark: SparkSession, folder: str, name: str, required: Sequence[s
     It is an error if one of the ``required`` columns, by default any, is absent.
     """
     path, schema = table_path(spark, folder, name), INPUT_TABLES[name]
+    if path.endswith(DELIVERED_FILES):
+        return read_delivery_files(spark, path)
     is_csv = path.endswith(".csv")
     rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False) if is_csv else spark.read.parquet(path)
     if rows.schema == schema:

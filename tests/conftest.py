@@ -5,9 +5,13 @@ import pytest
 
 from bidloom.distributed import fanout, ordering
 from bidloom.distributed.lookup import BROADCAST_SETTING
+from bidloom.plans.training import train
+from bidloom.queries import inputs
 from bidloom.session import build_session
 from bidloom.sources.store import Store
 from tests.helpers import session_settings
+from tests.odd_tables import write_odd_tables
+from tests.planted import QUICK_BASELINE, QUICK_IMPROVED, write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +60,22 @@ def either_size(request):
     """Run a test once on the paths of small tables and once on those of large ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def planted_folder(tmp_path_factory, odd_folder) -> Path:
+    return write_planted_tables(tmp_path_factory.mktemp("planted"), odd_folder)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, planted_folder) -> Store:
+    """A store with quick models of both recipes, which the queries on the planted folder then find saved."""
+    store = inputs.with_processed_log(inputs.model_store(spark, str(planted_folder)), str(planted_folder))
+    for recipe in (QUICK_BASELINE, QUICK_IMPROVED):
+        train(store, recipe)
+    return store

@@ -71,10 +71,12 @@ SQL_OF = {
     supply.entity_ranking: supply_sql.RANKING,
     supply.top_bottom_publishers: supply_sql.TOP_AND_BOTTOM,
     supply.quality_lookup: supply_sql.AUCTION_QUALITY,
+    supply.ranking_chart: supply_sql.RANKING_BARS,
     supply.metrics_heatmap: supply_sql.HEATMAP,
     supply.ctr_fraud_points: supply_sql.CTR_AGAINST_FRAUD,
     supply.score_by_tier: supply_sql.SPREAD_BY_TIER,
     supply.daily_entity_rollup: supply_sql.DAILY_TOTALS,
+    supply.rollup_supply_scores: supply_sql.ENTITY_SCORES,
     supply.daily_score_history: supply_sql.SCORE_HISTORY,
     bidding.score_bids_by_history: bidding_sql.BIDS_FROM_HISTORY,
     bidding.strategy_bids: bidding_sql.STRATEGY_BIDS,
@@ -93,6 +95,7 @@ SQL_OF = {
     experiments.experiment_report: experiments_sql.REPLAYED_READOUTS,
     experiments.experiment_verdicts: experiments_sql.PROFIT_VERDICTS,
     experiments.arm_summary: experiments_sql.USER_CONVERSION,
+    experiments.sample_ratio_check: experiments_sql.SPLIT_MISMATCHES,
     drift.drift_report_job: drift_sql.DRIFT_REPORT,
     drift.numeric_drift: drift_sql.NUMERIC_DISTANCES,
     drift.categorical_drift: drift_sql.CATEGORICAL_DISTANCES,
@@ -101,6 +104,7 @@ SQL_OF = {
     streams.stream_publisher_ctr: streams_sql.HOURLY_CTR,
     streams.stream_sliding_publisher_ctr: streams_sql.THREE_DAY_CTR,
     streams.stream_arm_counts: streams_sql.ARM_TOTALS,
+    streams.stream_experiment_readout: experiments_sql.LIVE_READOUTS,
     streams.stream_supply_scores: supply_sql.ENTITY_SCORES,
 }
 
@@ -111,3 +115,8 @@ every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query._
 def test_on_sample_tables(spark, data_dir, query):
     folder = data_dir / "sf0.01"
     assert_matches_sql(query(spark, str(folder)), SQL_OF[query], folder)
+
+
+@every_query
+def test_on_odd_tables_treated_as_large(spark, odd_folder, as_if_large, query):
+    assert_matches_sql(query(spark, str(odd_folder)), SQL_OF[query], odd_folder)
