@@ -76,14 +76,6 @@ def _experiment(store: Store, args: argparse.Namespace) -> DataFrame:
     return bidding.run_experiment(store, holdout=EXPERIMENT_HOLDOUT if args.holdout else None)
 
 
-def _daily(store: Store, args: argparse.Namespace) -> DataFrame:
-    return daily.daily_readout(store.spark, args.input, args.output)
-
-
-def _retrain(store: Store, args: argparse.Namespace) -> DataFrame:
-    return daily.daily_retraining(store.spark, args.input, args.output)
-
-
 def _stream(store: Store, args: argparse.Namespace) -> None:
     start, table = STREAMS[args.name]
     start(arriving_files(store.spark, args.input, table, args.files_per_batch), store, args.every).awaitTermination()
@@ -130,8 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
         replayed.add_argument("--holdout", action="store_true", help="use a repeatable sample of the log")
     command("answer", _on_table(bidding.answer_requests, "bid_requests"), "answer raw bid requests")
 
-    command("daily", _daily, "run preprocess, train, supply, replay and experiment")
-    command("retrain", _retrain, "run merge, preprocess, supply and train")
+    command("daily", lambda store, args: daily.daily_readout(args.input, store), "run preprocess to experiment")
+    command("retrain", lambda store, args: daily.daily_retraining(args.input, store), "run merge to train")
 
     stream = command("stream", _stream, "run a streaming job on arriving Parquet files")
     stream.add_argument("name", choices=STREAMS)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import total
+from bidloom.session import shuffle_tasks
 
 BROADCAST_SETTING = "spark.bidloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -64,7 +65,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, keys: DataFrame) -> DataFrame:
     A row's salt is the number of the partition it comes from. Unlike a hash of the row, this separates
     exact copies; unlike a random number, it stays the same when a task is run again.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     key = F.col(lookup.key)
     is_hot = key.isNull() | key.isin(_hot_keys(keys, tasks))
     every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))

@@ -31,6 +31,14 @@ def _slices(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*keys).withColumn(_SLICE, F.spark_partition_id())
 
 
+def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells exact copies apart, so that a mass of them can spread over many slices.
+
+    Each partition is sorted first, which makes the numbers come out the same when a task is run again.
+    """
+    return rows.sortWithinPartitions(*rows.columns).withColumn(name, F.monotonically_increasing_id())
+
+
 def with_positions(
     rows: DataFrame, *, order: Sequence[Column | str], name: str, by: Sequence[str] = (), size: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sketched_distributions(rows: DataFrame, *, by: Sequence[str], value: str, is_first: Column, points: int) -> DataFrame:
+def sketched_distributions(
+    rows: DataFrame, *, by: Sequence[str], value: str, is_first: Column, points: int
+) -> DataFrame:
     """Sketch ``value`` on the two sides of each group, and line the sides up on their common points.
 
     Each side is stood in for by ``points`` evenly spaced quantiles, which puts its distribution function

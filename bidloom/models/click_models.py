@@ -16,7 +16,7 @@ from bidloom.models.encoding import Encoder, TrainingSet
 from bidloom.models.recipes import Recipe, recipe_of
 from bidloom.operators.features import LABEL, REQUEST_INPUTS, FeatureState
 from bidloom.operators.splits import TRAIN, VALIDATION, StratifiedSplit, split_by_class
-from bidloom.session import side_by_side
+from bidloom.session import materialize, side_by_side
 from bidloom.sources import files
 from bidloom.sources.schemas import require_columns
 from bidloom.sources.store import Store
@@ -83,7 +83,8 @@ def fit_recipe(recipe: Recipe, split: StratifiedSplit) -> tuple[ClickModels, dic
     def fit(name: str) -> Classifier:
         learner = recipe.learners[name]
         if isinstance(learner, Boosting) and learner.patience:
-            classifier, rounds[name] = learner.fit_with_early_stop(training, encoder.encode(split.only(VALIDATION)))
+            validation = materialize(encoder.encode(split.only(VALIDATION)).select(LABEL, "features"))
+            classifier, rounds[name] = learner.fit_with_early_stop(training, validation)
             return classifier
         return learner.fit(training)
 

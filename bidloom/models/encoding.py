@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.features import LABEL, FeatureState, feature_column, with_own_features
@@ -21,6 +21,12 @@ OPTIONAL_FEATURES = ("hour_of_day", "day_of_week", "floor_price", "bid_price", "
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Over how many tasks to spread that many feature vectors."""
+    worth_a_core = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(rows / _MOST_ROWS_PER_TASK), worth_a_core, 2)
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Everything but the classifier that a prediction needs: the feature state, and fills for gaps."""
@@ -66,13 +72,12 @@ class TrainingSet:
         """
         labelled = history.where(F.col(LABEL).isin(0, 1))
         misses, clicks = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
-        size, cores = misses + clicks, history.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(size / _MOST_ROWS_PER_TASK), min(math.ceil(size / _FEWEST_ROWS_PER_TASK), cores), 2)
+        label, weight = F.col(LABEL).cast("double"), balanced_weight(misses, clicks)
         rows = (
             encoder.encode(labelled)
-            .repartition(tasks, "request_id")
+            .repartition(task_count(history.sparkSession, misses + clicks), "request_id")
             .sortWithinPartitions("request_id")
-            .select("features", F.col(LABEL).cast("double").alias("label"), balanced_weight(misses, clicks).alias("weight"))
+            .select("features", label.alias("label"), weight.alias("weight"))
         )
         return cls(materialize(rows), misses, clicks)
 

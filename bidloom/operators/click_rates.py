@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.distributed.ordering import with_running_sums
+from bidloom.distributed.ordering import with_running_sums, with_tie_breaker
 
 
 def trailing_ctr(processed: DataFrame, look_back: timedelta = timedelta(hours=72)) -> DataFrame:
@@ -29,16 +29,15 @@ def trailing_ctr(processed: DataFrame, look_back: timedelta = timedelta(hours=72
         return F.struct(at.alias("timestamp"), *((sign * F.col(n)).alias(n) for n in ("impressions", "clicks")))
 
     changes = outcomes.select(publisher, F.inline(F.array(change(time, 1), change(time + F.lit(look_back), -1))))
-    # Only auctions have an origin. It sorts them ahead of changes and spreads a mass of copies over tasks.
-    auctions = processed.select("request_id", publisher, time, F.spark_partition_id().alias("origin"))
+    auctions = with_tie_breaker(processed.select(time, "request_id", publisher), "auction_number")
     timeline = auctions.unionByName(changes, allowMissingColumns=True).fillna(0, ["impressions", "clicks"])
     running = with_running_sums(
         timeline,
         by=["publisher_id"],
-        order=[time, F.asc_nulls_last("origin")],
+        order=[time, F.asc_nulls_last("auction_number")],
         sums={"past_impressions": "impressions", "past_clicks": "clicks"},
     )
-    return running.where(F.col("origin").isNotNull()).select(
+    return running.where(F.col("auction_number").isNotNull()).select(
         "request_id",
         publisher,
         time,

@@ -121,7 +121,11 @@ def _spans(counts: DataFrame) -> DataFrame:
         (share * (value - F.col("total") / F.col("n")) ** 2).alias("scatter"),
     )
     return with_running_sums(
-        spans, by=["column_name"], order=["value", "event_date"], sums={"mass_upto": "mass"}, peaks={"share_upto": "reference_b"}
+        spans,
+        by=["column_name"],
+        order=["value", F.asc_nulls_first("event_date")],
+        sums={"mass_upto": "mass"},
+        peaks={"share_upto": "reference_b"},
     )
 
 
@@ -154,5 +158,6 @@ def _probes(spans: DataFrame) -> DataFrame:
 
 def _with_reference_integral(probes: DataFrame) -> DataFrame:
     """Add ``integral``, M at each probe's share, from the reference step in which that share lies."""
-    located = with_running_sums(probes, by=["column_name"], order=["share", "event_date"], sums={}, peaks={"within": "step"})
+    steps_first = ["share", F.asc_nulls_first("event_date")]
+    located = with_running_sums(probes, by=["column_name"], order=steps_first, sums={}, peaks={"within": "step"})
     return located.withColumn("integral", F.expr("within.mass_upto - within.value * (within.b - share)"))

@@ -81,7 +81,8 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int, *, upper_edg
     return (
         counts.groupBy("column_name", "slot")
         .agg(F.sum("auctions").alias("auctions"))
-        .select("column_name", slot.alias("bin"), edge(slot).alias("lower_edge"), edge(slot + 1).alias("upper_edge"), "auctions")
+        .withColumns({"lower_edge": edge(slot), "upper_edge": edge(slot + 1)})
+        .select("column_name", slot.alias("bin"), "lower_edge", "upper_edge", "auctions")
     )
 
 

@@ -91,8 +91,9 @@ def numeric_distances(periods: DataFrame, columns: Sequence[str] = NUMERIC_COLUM
     distribution functions needs no neighbouring value, and a value's decile of the reference follows from the
     number of reference rows below it.
     """
+    counts = _count_sides(stacked_values(periods, columns, keep=["period_name"]))
     running = with_running_sums(
-        _count_sides(stacked_values(periods, columns, keep=["period_name"])).withColumn("mass", F.expr("value * reference")),
+        counts.withColumn("mass", F.col("value") * F.col("reference")),
         by=["column_name"],
         order=["value"],
         sums={"reference_upto": "reference", "current_upto": "current"},
@@ -127,7 +128,7 @@ def categorical_distances(periods: DataFrame, columns: Sequence[str] = TEXT_COLU
     """Jensen-Shannon distance and PSI of each column's value shares, and how many values came or went."""
     counts = materialize(_count_sides(stacked_categories(periods, columns, keep=["period_name"])))
     # One row per column.
-    sizes = counts.groupBy("column_name").agg(F.sum("reference").alias("reference_n"), F.sum("current").alias("current_n"))
+    sizes = counts.groupBy("column_name").sum("reference", "current").toDF("column_name", *_SIZES)
     sized = counts.join(F.broadcast(sizes), "column_name")
     measures = sized.groupBy("column_name", *_SIZES).agg(
         distance_from(F.sum(divergence_term(*_shares(F.col("reference"), F.col("current"))))).alias("js_distance"),
@@ -147,7 +148,9 @@ def drift_report(
 ) -> DataFrame:
     """One score and verdict per column, and on every row the verdict on the whole data set."""
     numbers, categories = side_by_side(
-        periods.sparkSession, lambda: numeric_distances(periods, numeric), lambda: categorical_distances(periods, categorical)
+        periods.sparkSession,
+        lambda: numeric_distances(periods, numeric),
+        lambda: categorical_distances(periods, categorical),
     )
     scores = numbers.select(
         "column_name",

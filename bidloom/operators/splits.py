@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.distributed.ordering import find_cuts, with_positions
+from bidloom.distributed.ordering import find_cuts, with_positions, with_tie_breaker
 from bidloom.functions.calendar import hour_number
 from bidloom.functions.hashing import falls_below, salted_digest
 from bidloom.operators.cleaning import distinct_requests
@@ -72,7 +72,11 @@ def split_periods(auctions: DataFrame, reference_share: Fraction = REFERENCE_SHA
     The cut is exact, yet the log is neither sorted nor shuffled: each row is compared with the row at the cut.
     """
     _check_share(reference_share)
-    found = find_cuts(auctions, order=TIME_ORDER, bucket=hour_number(), places=lambda n: [math.floor(reference_share * n)])
+
+    def reference_rows(size: int) -> int:
+        return math.floor(reference_share * size)
+
+    found = find_cuts(auctions, order=TIME_ORDER, bucket=hour_number(), places=lambda size: [reference_rows(size)])
     if not found:
         return Periods(auctions.withColumn("period_name", F.lit(CURRENT)), 0, 0)
 
@@ -84,16 +88,14 @@ def split_periods(auctions: DataFrame, reference_share: Fraction = REFERENCE_SHA
         row = auctions.where(key == cut.key).limit(1).select(F.struct("*")).scalar()
         copies = auctions.sparkSession.range(cut.copies).select(row.alias("row"), "id")
         rows = rows.where(key != cut.key).union(copies.select("row.*", _period(F.col("id") < cut.copies_before)))
-    reference_rows = math.floor(reference_share * size)
-    return Periods(rows, reference_rows, size - reference_rows)
+    return Periods(rows, reference_rows(size), size - reference_rows(size))
 
 
 def time_positions(auctions: DataFrame, reference_share: Fraction = REFERENCE_SHARE) -> DataFrame:
     """Every row's place in time order, and the period of :func:`split_periods` into which it falls."""
     _check_share(reference_share)
-    # Ordering copies by the partition they come from lets a mass of them spread over several tasks.
-    keys = auctions.select("request_id", "timestamp", F.spark_partition_id().alias("origin"))
-    numbered = with_positions(keys, order=[*TIME_ORDER, "origin"], name="row_position", size="rows")
+    keys = with_tie_breaker(auctions.select(*TIME_ORDER), "copy")
+    numbered = with_positions(keys, order=[*TIME_ORDER, "copy"], name="row_position", size="rows")
     is_early = F.col("row_position") * reference_share.denominator <= F.col("rows") * reference_share.numerator
     return numbered.select("row_position", "request_id", "timestamp", _period(is_early).alias("period_name"))
 
@@ -144,7 +146,9 @@ def balanced_weight(misses: int, clicks: int) -> Column:
     return F.when(F.col("actual_click") == 1, half / max(clicks, 1)).otherwise(half / max(misses, 1))
 
 
-def split_by_class(processed: DataFrame, train_share: Fraction = TRAIN_SHARE, salt: str = SPLIT_SALT) -> StratifiedSplit:
+def split_by_class(
+    processed: DataFrame, train_share: Fraction = TRAIN_SHARE, salt: str = SPLIT_SALT
+) -> StratifiedSplit:
     """Divide the labelled requests, each once, into training, validation and test sets of equal click rate.
 
     Each class is put in the order of a salted hash and cut at exact counts: ``train_share`` first, then the

@@ -60,7 +60,8 @@ def entity_totals(
 
 
 def _sums() -> list[Column]:
-    sums = [F.count("*"), *map(total, ["actual_click", "conversion", "fraud_flag", present("cost"), present("revenue")])]
+    summed = ["actual_click", "conversion", "fraud_flag", present("cost"), present("revenue")]
+    sums = [F.count("*"), *map(total, summed)]
     return [value.alias(name) for name, value in zip(TOTALS, sums)]
 
 

@@ -33,7 +33,11 @@ def best_setting_per_campaign(auctions: DataFrame, configured: DataFrame) -> Dat
     results = (
         _outcomes_per_setting(fill_unknown_ids(auctions), configured)
         .groupBy("campaign_id", "strategy_id", F.col("setting.strategy").alias("strategy"))
-        .agg(F.count("*").alias("auctions"), F.count_if("won_auction").alias("auctions_won"), F.sum("profit").alias("profit"))
+        .agg(
+            F.count("*").alias("auctions"),
+            F.count_if("won_auction").alias("auctions_won"),
+            F.sum("profit").alias("profit"),
+        )
     )
     # One row per setting, however many auctions the campaign has.
     campaign = Window.partitionBy("campaign_id")

@@ -20,12 +20,13 @@ PRICE_BINS = 50
 
 def explore(store: Store) -> DataFrame:
     """Replace the exploratory report and the price histograms and density curves that go with it."""
-    processed, report = processed_log(store), store.report("exploration")
+    processed = processed_log(store)
+    report, bins, densities = map(store.report, ["exploration", "price_histograms", "price_densities"])
     side_by_side(
         store.spark,
         lambda: report.replace(profiling.exploration_report(processed)),
-        lambda: store.report("price_histograms").replace(distributions.histograms(processed, PRICE_COLUMNS, PRICE_BINS)),
-        lambda: store.report("price_densities").replace(distributions.density_curves(processed, PRICE_COLUMNS)),
+        lambda: bins.replace(distributions.histograms(processed, PRICE_COLUMNS, PRICE_BINS)),
+        lambda: densities.replace(distributions.density_curves(processed, PRICE_COLUMNS)),
     )
     return report.read()
 

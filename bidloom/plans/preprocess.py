@@ -21,8 +21,8 @@ def preprocess_log(log: DataFrame, store: Store) -> DataFrame:
     """Replace the processed log, stored by day, and log how many rows were removed. Returns the stored rows."""
     processed, table, flag = preprocess(log), store.table(PROCESSED), F.col("fraud_flag")
     counts = log.agg(F.count_if(flag == 0), F.count_if(flag != 0), F.count_if(flag.isNull()))
-    _, (kept, fraud, unflagged) = side_by_side(store.spark, lambda: table.replace(processed, event_date()), counts.first)
-    logger.info("Kept %d rows; removed %d fraud rows and %d rows without a fraud flag", kept, fraud, unflagged)
+    flags, _ = side_by_side(store.spark, counts.first, lambda: table.replace(processed, event_date()))
+    logger.info("Kept %d rows; removed %d fraud rows and %d rows without a fraud flag", *flags)
     return table.read()
 
 

@@ -23,7 +23,8 @@ def _totals(bids: str, by: str) -> str:
 
 def _scorecard(bids: str, by: str = "strategy") -> str:
     return f"""
-    SELECT {by}, auctions_participated, auctions_won, {rounded("100 * auctions_won / auctions_participated")} AS win_rate,
+    SELECT {by}, auctions_participated, auctions_won,
+           {rounded("100 * auctions_won / auctions_participated")} AS win_rate,
            {rounded("spend")} AS total_spend, {rounded("earned")} AS total_revenue, total_clicks, total_conversions,
            {rounded("if(spend > 0, 100 * (earned - spend) / spend, 0)")} AS roi_pct,
            {rounded("if(total_conversions > 0, spend / total_conversions, 0)")} AS cpa,

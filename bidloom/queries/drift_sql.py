@@ -7,20 +7,24 @@ from bidloom.queries.inputs_sql import PERIODS, PROCESSED_LOG
 _TWO_PERIODS = f"SELECT 0 AS comparison, period_name = 'reference' AS is_reference, * FROM ({PERIODS})"
 _EACH_LATER_DAY = f"""
 WITH dated AS (
-    SELECT *, timestamp::DATE AS event_date, event_date < min(event_date) OVER () + 7 AS is_reference FROM ({PROCESSED_LOG})
+    SELECT *, timestamp::DATE AS event_date, event_date < min(event_date) OVER () + 7 AS is_reference
+    FROM ({PROCESSED_LOG})
 )
 SELECT * FROM (SELECT DISTINCT event_date AS comparison FROM dated WHERE NOT is_reference)
 JOIN dated ON is_reference OR event_date = comparison
 """
 
-_PSI = "sum(CASE WHEN r + c IS NOT NULL THEN (greatest(c, 1e-4) - greatest(r, 1e-4)) * ln(greatest(c, 1e-4) / greatest(r, 1e-4)) END)"
+_PSI = """
+sum((greatest(c, 1e-4) - greatest(r, 1e-4)) * ln(greatest(c, 1e-4) / greatest(r, 1e-4))) FILTER (r + c IS NOT NULL)
+"""
 
 
 def _value_shares(comparisons: str, columns: tuple[str, ...], data_type: str) -> str:
     """Each value's counts and shares r and c on the two sides. A null value stays, with counts of 0."""
     casts = ", ".join(f"{name}::{data_type} AS {name}" for name in columns)
     return f"""
-    SELECT comparison, column_name, x, count(x) FILTER (is_reference) AS r_rows, count(x) FILTER (NOT is_reference) AS c_rows,
+    SELECT comparison, column_name, x,
+           count(x) FILTER (is_reference) AS r_rows, count(x) FILTER (NOT is_reference) AS c_rows,
            (sum(r_rows) OVER whole)::BIGINT AS reference_n, (sum(c_rows) OVER whole)::BIGINT AS current_n,
            r_rows / nullif(reference_n, 0) AS r, c_rows / nullif(current_n, 0) AS c
     FROM (SELECT comparison, is_reference, {casts} FROM ({comparisons}))
@@ -56,7 +60,8 @@ def _numeric(comparisons: str) -> str:
 def _categorical(comparisons: str, columns: tuple[str, ...]) -> str:
     return f"""
     SELECT comparison, column_name, reference_n, current_n,
-           sqrt(abs(sum(r * ln(if(r > 0, 2 * r / (r + c), 1)) + c * ln(if(c > 0, 2 * c / (r + c), 1))) / 2)) AS js_distance,
+           sqrt(abs(sum(r * ln(if(r > 0, 2 * r / (r + c), 1))
+                        + c * ln(if(c > 0, 2 * c / (r + c), 1))) / 2)) AS js_distance,
            {_PSI} AS psi, count(x) FILTER (r_rows = 0) AS new_values, count(x) FILTER (c_rows = 0) AS vanished_values
     FROM ({_value_shares(comparisons, columns, "VARCHAR")}) GROUP BY comparison, column_name, reference_n, current_n
     """
@@ -75,7 +80,9 @@ def _scores(comparisons: str) -> str:
     """
 
 
-NUMERIC_DISTANCES = f"SELECT column_name, reference_n, current_n, ks_stat, wasserstein, psi FROM ({_numeric(_TWO_PERIODS)})"
+NUMERIC_DISTANCES = f"""
+SELECT column_name, reference_n, current_n, ks_stat, wasserstein, psi FROM ({_numeric(_TWO_PERIODS)})
+"""
 
 CATEGORICAL_DISTANCES = f"SELECT * EXCLUDE (comparison) FROM ({_categorical(_TWO_PERIODS, TEXT_COLUMNS)})"
 
@@ -85,4 +92,6 @@ SELECT column_name, drift_method, drift_score, drifted, avg(drifted::INT) OVER (
 FROM ({_scores(_TWO_PERIODS)})
 """
 
-DRIFT_BY_DAY = f"SELECT comparison AS event_date, column_name, current_n, drift_score, drifted FROM ({_scores(_EACH_LATER_DAY)})"
+DRIFT_BY_DAY = f"""
+SELECT comparison AS event_date, column_name, current_n, drift_score, drifted FROM ({_scores(_EACH_LATER_DAY)})
+"""

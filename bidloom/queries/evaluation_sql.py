@@ -27,13 +27,15 @@ def _metrics(by: str) -> str:
 MODEL_METRICS = f"SELECT * EXCLUDE (mean_predicted) FROM ({_metrics('model')})"
 
 PUBLISHER_AUC = f"""
-SELECT model, publisher_id, cases, clicks, auc_roc FROM ({_metrics("model, publisher_id")}) WHERE publisher_id IS NOT NULL
+SELECT model, publisher_id, cases, clicks, auc_roc
+FROM ({_metrics("model, publisher_id")}) WHERE publisher_id IS NOT NULL
 """
 
 DAILY_METRICS = f"""
 WITH daily AS ({_metrics("model, event_date")})
 SELECT today.*, {rounded("today.auc_roc - yesterday.auc_roc", 9)} AS auc_change
-FROM daily today LEFT JOIN daily yesterday ON today.model = yesterday.model AND today.event_date = yesterday.event_date + 1
+FROM daily today LEFT JOIN daily yesterday
+  ON today.model = yesterday.model AND today.event_date = yesterday.event_date + 1
 """
 
 PRECISION_RECALL = f"""

@@ -8,7 +8,9 @@ _IN_CONTROL, _IN_TREATMENT = "FILTER (variant = 'Control')", "FILTER (variant =
 _VARIANT = f"CASE WHEN hash_fraction < {present('split_ratio')} THEN 'Treatment' ELSE 'Control' END AS variant"
 
 _NORMAL_DENSITY = "exp(-x * x / 2) / sqrt(2 * pi())"
-_STUDENT_DENSITY = "exp(lgamma((dof + 1) / 2) - lgamma(dof / 2) - (dof + 1) / 2 * ln(1 + x * x / dof)) / sqrt(dof * pi())"
+_STUDENT_DENSITY = """
+exp(lgamma((dof + 1) / 2) - lgamma(dof / 2) - (dof + 1) / 2 * ln(1 + x * x / dof)) / sqrt(dof * pi())
+"""
 
 
 def _two_sided(statistic: str, density: str) -> str:
@@ -92,7 +94,8 @@ FROM experiments LEFT JOIN experiment_log USING (experiment_id) GROUP BY experim
 
 ARM_OUTCOMES = f"""
 SELECT request_id, if(md5(request_id || 'phase8_exp') < '8', 'Treatment', 'Control') AS variant,
-       if(variant = 'Treatment', value_bid, static_bid) AS final_bid, coalesce(final_bid >= bid_price, false) AS won_auction,
+       if(variant = 'Treatment', value_bid, static_bid) AS final_bid,
+       coalesce(final_bid >= bid_price, false) AS won_auction,
        if(won_auction, bid_price + 0.01, 0) AS sim_cost, if(won_auction, coalesce(revenue, 0) - sim_cost, 0) AS profit,
        if(won_auction, coalesce(actual_click, 0), 0) AS click_event,
        if(won_auction, coalesce(conversion, 0), 0) AS conversion_event
@@ -130,7 +133,10 @@ SELECT * EXCLUDE (t_stat, dof) FROM ({_REPLAYED_PROFIT})
 
 
 def _verdict(change: str) -> str:
-    return f"CASE WHEN significant AND {change} > 0 THEN 'SUCCESS' WHEN significant AND {change} < 0 THEN 'WARNING' ELSE 'NEUTRAL' END"
+    return f"""
+    CASE WHEN significant AND {change} > 0 THEN 'SUCCESS'
+         WHEN significant AND {change} < 0 THEN 'WARNING' ELSE 'NEUTRAL' END
+    """
 
 
 PROFIT_VERDICTS = f"""

@@ -75,7 +75,9 @@ WHERE actual_click IS NOT NULL GROUP BY dimension, category
 def _histograms(table: str, columns: str, bins: int, in_bin: str) -> str:
     return f"""
     WITH prices AS (SELECT column_name, x FROM ({table}) UNPIVOT (x FOR column_name IN ({columns}))),
-    numbered AS (SELECT column_name, min(x) AS low, max(x) AS high, unnest(range({bins})) AS bin FROM prices GROUP BY 1),
+    numbered AS (
+        SELECT column_name, min(x) AS low, max(x) AS high, unnest(range({bins})) AS bin FROM prices GROUP BY 1
+    ),
     edges AS (
         SELECT column_name, bin::INT AS bin, low + bin * ((high - low) / {bins}) AS lower_edge,
                CASE WHEN bin = {bins - 1} THEN high ELSE low + (bin + 1) * ((high - low) / {bins}) END AS upper_edge

@@ -83,7 +83,8 @@ def rolling_publisher_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled request's set in the 60/20/20 split, with the training requests' class weights."""
-    return splits.split_by_class(inputs.processed_log(spark, folder).select("request_id", "actual_click")).with_weights()
+    labels = inputs.processed_log(spark, folder).select("request_id", "actual_click")
+    return splits.split_by_class(labels).with_weights()
 
 
 def holdout_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,7 +87,9 @@ CURRENT_PERIOD_MATRIX = f"""
 SELECT request_id, {", ".join(IMPROVED_FEATURES)}, actual_click FROM ({_features(_CURRENT_PERIOD, _REFERENCE_PERIOD)})
 """
 
-REQUEST_MATRIX = f"SELECT message_id, {', '.join(IMPROVED_FEATURES)} FROM ({_features(_PRICED_REQUESTS, PROCESSED_LOG)})"
+REQUEST_MATRIX = f"""
+SELECT message_id, {", ".join(IMPROVED_FEATURES)} FROM ({_features(_PRICED_REQUESTS, PROCESSED_LOG)})
+"""
 
 UNSEEN_CATEGORIES = f"""
 SELECT column_name, count(*) AS current_rows, count(*) FILTER (code IS NULL) AS unseen_rows,

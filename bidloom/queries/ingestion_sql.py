@@ -83,14 +83,17 @@ SELECT message_id, received_at, field_name, text,
             THEN try_cast(text AS DOUBLE) END AS number,
        CASE WHEN type IS NULL THEN CASE WHEN field_name NOT IN ('hour_of_day', 'day_of_week') THEN 'missing' END
             WHEN NOT coalesce(CASE WHEN field_name = 'floor_price' THEN isfinite(number)
-                                   WHEN field_name IN ('hour_of_day', 'day_of_week') THEN try_cast(number AS INT) = number
+                                   WHEN field_name IN ('hour_of_day', 'day_of_week')
+                                   THEN try_cast(number AS INT) = number
                                    ELSE type = 'VARCHAR' END, false) THEN 'wrong_type' END AS error
 FROM expected LEFT JOIN given USING (message_id, field_name)
 """
 
+_TEXT_VALUES = [f"max(text) FILTER (field_name = '{name}') AS {name.removesuffix('_family')}" for name in TEXT_FIELDS]
+
 VALID_REQUESTS = f"""
 SELECT message_id, received_at,
-       {", ".join(f"max(text) FILTER (field_name = '{name}') AS {name.removesuffix('_family')}" for name in TEXT_FIELDS)},
+       {", ".join(_TEXT_VALUES)},
        coalesce(max(number) FILTER (field_name = 'hour_of_day'), 0)::INT AS hour_of_day,
        coalesce(max(number) FILTER (field_name = 'day_of_week'), 0)::INT AS day_of_week,
        max(number) FILTER (field_name = 'floor_price') AS floor_price

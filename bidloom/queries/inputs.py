@@ -13,9 +13,8 @@ from bidloom.operators.cleaning import preprocess
 from bidloom.plans.preprocess import PROCESSED, preprocess_log
 from bidloom.plans.training import train
 from bidloom.session import scratch_folder, shared_folder, side_by_side
-from bidloom.sources.files import fingerprint
 from bidloom.sources.store import Store
-from bidloom.sources.tables import read_table, table_path
+from bidloom.sources.tables import read_table, tables_version
 
 
 def raw_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +54,7 @@ def empty_store(spark: SparkSession) -> Store:
 
 def model_store(spark: SparkSession, folder: str) -> Store:
     """A new store, except that it shares saved models with this application's other queries on the same log."""
-    log_version = fingerprint(spark, table_path(spark, folder, "auction_log"))
+    log_version = tables_version(spark, folder, "auction_log")
     return Store(spark, scratch_folder(spark), models_root=f"{shared_folder(spark)}/log-{log_version}")
 
 

@@ -31,7 +31,8 @@ def _scores(log: str, peers: str = "entity_type") -> str:
         FROM ({log}) {_AS_ENTITIES} GROUP BY {peers}, entity_id
     )
     SELECT *, {rounded(_SCORE)} AS quality_score,
-           CASE WHEN quality_score <= 33 THEN 'Low' WHEN quality_score <= 66 THEN 'Medium' ELSE 'High' END AS quality_tier
+           CASE WHEN quality_score <= 33 THEN 'Low' WHEN quality_score <= 66 THEN 'Medium'
+                ELSE 'High' END AS quality_tier
     FROM entities WINDOW peers AS (PARTITION BY {peers})
     """
 

@@ -7,20 +7,22 @@ table. Here every write goes to a fresh folder, and counts only once a small man
     <store>/tables/<name>/data/00000007-5c1e9a02/    plain Parquet, or CSV under <store>/reports
 
 Readers therefore see the old result or the new one, never a mixture. Nothing is deleted: a retention job
-can expire what :meth:`Table.superseded_folders` lists. Each name takes one writer at a time.
+can expire what :meth:`Table.superseded_folders` lists. Only one application may write a name at a time.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from bidloom.session import side_by_side
 from bidloom.sources import files
 
 _WRITE_OPTIONS = {
@@ -40,6 +42,8 @@ _READ_OPTIONS = {
 }
 _DAY_PREFIX = "day="
 
+_commit_lock = threading.Lock()
+
 
 class Load(NamedTuple):
     """Names a piece of input, so that a table can tell whether it already holds it.
@@ -91,8 +95,8 @@ class Table(Versioned):
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or those of some ``days`` of a table that is stored by day."""
         manifest = self.manifest()
-        folders = manifest["folders"] if days is None else _of_days(manifest["folders"], days)
-        reader = self.spark.read.format(self.format).schema(StructType.fromJson(manifest["schema"]))
+        folders = [folder for folder in manifest["folders"] if days is None or _day_of(folder) in days]
+        reader = self.spark.read.format(self.format).schema(manifest["schema"])
         return reader.options(**_READ_OPTIONS[self.format]).load([f"{self.path}/{name}" for name in folders])
 
     def loads(self) -> dict[str, int]:
@@ -105,16 +109,15 @@ class Table(Versioned):
 
     def replace(self, rows: DataFrame, day: Column | None = None, loads: Iterable[Load] = ()) -> None:
         """Let ``rows`` take the place of the whole table."""
-        self._write(rows, day, loads, kept=[])
+        self._write(rows, day, loads, keeps=lambda folder: False)
 
     def replace_days(self, rows: DataFrame, day: Column, days: Collection[date], loads: Iterable[Load] = ()) -> None:
         """Let ``rows`` take the place of the given ``days``; the other days' files are not touched."""
-        folders = self._current()["folders"]
-        self._write(rows, day, loads, kept=sorted(set(folders) - set(_of_days(folders, days))))
+        self._write(rows, day, loads, keeps=lambda folder: _day_of(folder) not in days)
 
     def append(self, rows: DataFrame, day: Column | None = None, loads: Iterable[Load] = ()) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, day, loads, kept=self._current()["folders"])
+        self._write(rows, day, loads, keeps=lambda folder: True)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes from which the table reads nothing any more."""
@@ -128,7 +131,7 @@ class Table(Versioned):
         except FileNotFoundError:
             return {"folders": [], "loads": {}}
 
-    def _write(self, rows: DataFrame, day: Column | None, loads: Iterable[Load], kept: list[str]) -> None:
+    def _write(self, rows: DataFrame, day: Column | None, loads: Iterable[Load], keeps: Callable[[str], bool]) -> None:
         folder = self.fresh_folder()
         writer = rows.write if day is None else rows.withColumn("day", day).write.partitionBy("day")
         writer.format(self.format).options(**_WRITE_OPTIONS[self.format]).save(f"{self.path}/{folder}")
@@ -136,13 +139,14 @@ class Table(Versioned):
         if day is not None:
             names = files.names_in(self.spark, f"{self.path}/{folder}")
             written = [f"{folder}/{name}" for name in names if name.startswith(_DAY_PREFIX)]
-        held = self.loads() | dict(loads)
-        self.commit({"folders": kept + written, "loads": held, "schema": rows.schema.jsonValue()})
+        with _commit_lock:
+            current = self._current()
+            folders = [*filter(keeps, current["folders"]), *written]
+            self.commit({"folders": folders, "loads": current["loads"] | dict(loads), "schema": rows.schema.toDDL()})
 
 
-def _of_days(folders: list[str], days: Collection[date]) -> list[str]:
-    wanted = {f"{_DAY_PREFIX}{day.isoformat()}" for day in days}
-    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition(_DAY_PREFIX)[2])
 
 
 @dataclass(frozen=True)
@@ -161,6 +165,10 @@ class Store:
         """A CSV table with a header, for people to read."""
         return Table(self.spark, f"{self.root}/reports/{name}", "csv")
 
+    def replace_reports(self, reports: Mapping[str, DataFrame]) -> None:
+        """Replace several reports at the same time, since a small one leaves most of a cluster idle."""
+        side_by_side(self.spark, *(partial(self.report(name).replace, rows) for name, rows in reports.items()))
+
     def models(self, name: str) -> Versioned:
         """The place of a set of click models and their feature state."""
         return Versioned(self.spark, f"{self.models_root or self.root}/models/{name}")

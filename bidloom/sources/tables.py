@@ -26,6 +26,11 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"Input table {name} is missing: found neither {' nor '.join(candidates)}")
 
 
+def tables_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A token that changes whenever the files of the named tables do."""
+    return files.fingerprint(spark, *(table_path(spark, folder, name) for name in names))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, required: Sequence[str] | None = None) -> DataFrame:
     """An input table's declared columns, in their declared types.
 

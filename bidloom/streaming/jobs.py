@@ -16,6 +16,7 @@ from bidloom.functions.calendar import event_date
 from bidloom.operators import click_rates, experiments, supply
 from bidloom.operators.cleaning import distinct_requests, preprocess
 from bidloom.operators.splits import days_of
+from bidloom.operators.supply import QualityWeights
 from bidloom.plans.bidding import RESPONSES, Bidder
 from bidloom.plans.incremental import accumulate
 from bidloom.plans.ingest import REFUSED_REQUESTS
@@ -107,7 +108,7 @@ def count_arms(experiment_log: DataFrame, store: Store, every: str | None = None
 
 
 def score_supply(
-    auctions: DataFrame, store: Store, every: str | None = None, weights: supply.QualityWeights = supply.QualityWeights()
+    auctions: DataFrame, store: Store, every: str | None = None, weights: QualityWeights = QualityWeights()
 ) -> StreamingQuery:
     """Add each batch to the totals per entity, then publish new scores for all, since their ranges may have moved."""
     totals, scores = store.table(ENTITY_TOTALS), store.table(SCORES)

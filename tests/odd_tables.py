@@ -101,7 +101,7 @@ def _auction_log(rng: random.Random) -> list[dict]:
     # A third of all rows are copies of one auction, and the 70% cut in time runs through them.
     much_repeated = {**_auction(rng, "repeated"), "timestamp": START + timedelta(days=6, hours=12), "fraud_flag": 0}
     alone_on_its_day = {**_auction(rng, "alone"), "timestamp": START + timedelta(days=13), "publisher_id": None}
-    never_labelled = {**_auction(rng, "unlabelled"), "publisher_id": "unlabelled", "actual_click": None, "fraud_flag": 0}
+    never_labelled = {**_auction(rng, "blank"), "publisher_id": "unlabelled", "actual_click": None, "fraud_flag": 0}
     return [*rows, *rng.sample(rows, 20), *[much_repeated] * 200, alone_on_its_day, never_labelled]
 
 
@@ -125,10 +125,12 @@ def _experiment_log(rng: random.Random) -> list[dict]:
         return {**ordinary, "experiment_id": experiment_id, "variant": variant, **fixed}
 
     mixed = [row(1, rng.choice(["Control", "Treatment"] * 3 + ["control", "Treatment ", None])) for _ in range(200)]
-    losing = [row(2, arm, revenue=0.0, cost=base + rng.random()) for arm, base in [("Control", 1), ("Treatment", 2)] * 20]
+    base_costs = [("Control", 1), ("Treatment", 2)] * 20
+    losing = [row(2, arm, revenue=0.0, cost=base + rng.random()) for arm, base in base_costs]
     constant = [row(3, arm, revenue=1.0, cost=cost, won=1) for arm, cost in [("Control", 0.5), ("Treatment", 0.25)] * 3]
     tiny = [row(4, "Control"), row(4, "Treatment"), row(4, "Treatment"), row(5, "Treatment"), row(99, "Control")]
-    return [*mixed, *mixed[:10], *losing, *constant, *tiny, *(row(6, "Control", cost=1.0, revenue=3.0) for _ in range(3))]
+    one_armed = [row(6, "Control", cost=1.0, revenue=3.0) for _ in range(3)]
+    return [*mixed, *mixed[:10], *losing, *constant, *tiny, *one_armed]
 
 
 def csv_line(row: dict, quoting: int = csv.QUOTE_MINIMAL) -> str:
@@ -159,9 +161,11 @@ def _messages(rng: random.Random) -> list[tuple]:
     def payload() -> str | None:
         request = {**REQUEST, "publisher_id": rng.choice([*PUBLISHERS, "stranger", "unlabelled"])}
         request["floor_price"] = rng.choice([0, 0.25, 0.9, 3, "0.5", -1e-6, -1, "open", True])
-        request |= rng.choice([{}, {"hour_of_day": 14.0, "day_of_week": "6"}, {"hour_of_day": -3}, {"day_of_week": 1.5}])
+        times = [{}, {"hour_of_day": 14.0, "day_of_week": "6"}, {"hour_of_day": -3}, {"day_of_week": 1.5}]
+        request |= rng.choice(times)
         request |= rng.choice([{}, {}, {"ext": {"floor_price": None}}, {"ad_id": ""}, {"ad_id": 7}])
         text = json.dumps(request, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-        return rng.choice([text] * 20 + [None, "", text[:-1], f"[{text}]", text + text, text.replace("os_family", "os")])
+        broken = [None, "", text[:-1], f"[{text}]", text + text, text.replace("os_family", "os")]
+        return rng.choice([text] * 20 + broken)
 
     return [(number, START + timedelta(seconds=number), payload()) for number in range(200)]

@@ -84,7 +84,8 @@ def test_score_reports_are_replaced_and_list_the_best_first(spark, store, log, o
     supply.publish_scores(log, store)
     report = store.report(supply.PUBLISHER_REPORT)
     in_file_order = f"SELECT quality_score FROM '{report.path}/{report.manifest()['folders'][0]}/*.csv'"
-    expected = f"SELECT quality_score FROM ({supply_sql.RANKING}) WHERE entity_type = 'publisher_id' ORDER BY score_rank"
+    publishers = f"({supply_sql.RANKING}) WHERE entity_type = 'publisher_id'"
+    expected = f"SELECT quality_score FROM {publishers} ORDER BY score_rank"
     assert run_sql(in_file_order, odd_folder).fetchall() == run_sql(expected, odd_folder).fetchall()
     sizes = {"exchange_scores": 3, "best_publishers": 10, "ranking_chart": 20, "heatmap_chart": 75}
     assert {name: store.report(name).read().count() for name in sizes} == sizes
@@ -124,9 +125,9 @@ def test_a_chain_starts_over_on_new_inputs(store):
     assert calls(*stages) == {"first": 2, "broken": 3}
 
 
-def test_the_daily_run_survives_a_stop(spark, store, planted_folder, trained, monkeypatch):
+def test_the_daily_run_survives_a_stop(store, planted_folder, trained, monkeypatch):
     def run():
-        return by_key(daily.daily_readout(spark, str(planted_folder), store.root, QUICK_IMPROVED), "result_name")
+        return by_key(daily.daily_readout(str(planted_folder), store, QUICK_IMPROVED), "result_name")
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(bidding, "run_experiment", Mock(side_effect=KeyboardInterrupt))
@@ -138,22 +139,22 @@ def test_the_daily_run_survives_a_stop(spark, store, planted_folder, trained, mo
 
     scores = f"SELECT count(*), avg(quality_score) FROM ({supply_sql.ENTITY_SCORES}) WHERE entity_type ="
     processed, in_control = f"({inputs_sql.PROCESSED_LOG})", "md5(request_id || 'phase8_exp') >= '8'"
-    metrics = training.metrics_report(QUICK_IMPROVED)
+    metrics, won = training.metrics_report(QUICK_IMPROVED), "bid_price <= 1.5"
     assert results == {
         "auction_processed": expected(f"SELECT count(*), sum(cost) FROM {processed}"),
         "model_metrics": (2, trained.report(metrics).read().first().test_rows),
         "publisher_scores": expected(f"{scores} 'publisher_id'"),
         "exchange_scores": expected(f"{scores} 'exchange_id'"),
-        "bidding_results": expected(f"SELECT 3, round(sum(bid_price + 0.01), 2) FROM {processed} WHERE bid_price <= 1.5"),
-        "ab_report": expected(f"SELECT 3, avg(if(bid_price <= 1.5, 1, 0)) FROM {processed} WHERE {in_control}"),
+        "bidding_results": expected(f"SELECT 3, round(sum(bid_price + 0.01), 2) FROM {processed} WHERE {won}"),
+        "ab_report": expected(f"SELECT 3, avg(if({won}, 1, 0)) FROM {processed} WHERE {in_control}"),
     }
     assert store.table(training.RUN_LOG).read().count() == 2
     assert_same_rows(store.report(metrics).read(), trained.report(metrics).read())
 
 
-def test_failed_training_does_not_hold_back_the_scores(spark, store, planted_folder, monkeypatch):
+def test_failed_training_does_not_hold_back_the_scores(store, planted_folder, monkeypatch):
     def run():
-        return by_key(daily.daily_retraining(spark, str(planted_folder), store.root, QUICK_IMPROVED), "result_name")
+        return by_key(daily.daily_retraining(str(planted_folder), store, QUICK_IMPROVED), "result_name")
 
     with monkeypatch.context() as patch, pytest.raises(MemoryError):
         patch.setattr(training, "train", Mock(side_effect=MemoryError))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from bidloom.models import boosting
 from bidloom.models.boosting import Boosting, Round
-from bidloom.models.click_models import ClickModels, load_model, predict_ctr, training_split
+from bidloom.models.click_models import ClickModels, load_model, training_split
 from bidloom.models.encoding import Encoder, TrainingSet
 from bidloom.models.logistic import Logistic
 from bidloom.operators.features import BASELINE_FEATURES, IMPROVED_FEATURES
 from bidloom.plans import training
+from bidloom.plans.preprocess import preprocess_log
 from bidloom.queries import features_sql, inputs, inputs_sql, models
 from tests.helpers import assert_same_rows, auctions, by_key, column, run_sql
 from tests.planted import QUICK_BASELINE, QUICK_IMPROVED, average_precision, pairwise_auc
@@ -66,7 +67,8 @@ def test_the_saved_state_knows_training_requests_only(trained, sets):
 
 
 def test_a_prediction_needs_neither_outcomes_nor_the_rest_of_the_batch(spark, planted_folder, trained, predictions):
-    few = inputs.raw_log(spark, str(planted_folder)).where("request_id < 'r0010'").drop("actual_click", "cost", "revenue")
+    log = inputs.raw_log(spark, str(planted_folder))
+    few = log.where("request_id < 'r0010'").drop("actual_click", "conversion", "cost", "revenue")
     expected = predictions[(predictions.request_id < "r0010") & predictions.model.isin(["lr", "xgb_v2"])]
     assert_same_rows(training.score_requests(few, trained, ["lr", "xgb_v2"]), expected.itertuples(index=False))
 
@@ -125,11 +127,20 @@ def test_later_outcomes_do_not_reach_the_backtest(spark, planted_folder):
     processed = inputs.processed_log(spark, str(planted_folder))
     flipped = processed.withColumn("actual_click", F.expr("if(request_id > 'r1500', 1 - actual_click, actual_click)"))
     features = ["publisher_mean_ctr", "bid_price"]
-    assert_same_rows(*(training.backtest(log, features, Logistic(3)).drop("actual_click") for log in (processed, flipped)))
+    results = (training.backtest(log, features, Logistic(3)).drop("actual_click") for log in (processed, flipped))
+    assert_same_rows(*results)
 
 
-def test_a_history_without_clicks_still_gives_probabilities(spark):
-    assert column(training.backtest(auctions(spark, *[{}] * 10)), "predicted_ctr") == [0.0] * 3
+@pytest.mark.parametrize("label, probability", [(0, 0.0), (None, 0.06)])
+def test_a_history_without_clicks_still_gives_probabilities(spark, label, probability):
+    result = training.backtest(auctions(spark, *[{"actual_click": label}] * 10))
+    assert column(result, "predicted_ctr") == [probability] * 3
+
+
+def test_training_on_featureless_requests_gives_a_model_without_splits(spark, store):
+    preprocess_log(auctions(spark, *({"actual_click": number % 2} for number in range(20))), store)
+    assert column(training.train(store, QUICK_IMPROVED), "auc_roc") == [0.5, 0.5]
+    assert column(store.report("xgb_v2_importance").read(), "importance") == [0.0] * 20
 
 
 @pytest.mark.parametrize(
@@ -154,7 +165,8 @@ def prepared(spark, planted_folder):
     return split, encoder, TrainingSet.of(split.only("train"), encoder)
 
 
-def test_each_traced_round_is_what_a_model_of_that_many_trees_scores(prepared):
+def test_each_traced_round_is_what_a_model_of_that_many_trees_scores(prepared, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_BLOCK", 3)
     split, encoder, training_set = prepared
     validation, whole = split.only("validation"), SMALL_TREES.fit(training_set)
     for traced in boosting.trace(whole, encoder.encode(validation)):

@@ -1,9 +1,12 @@
 """Streams that are stopped at the worst moment, and fed late and repeated rows afterwards."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bidloom.operators.click_rates import window_clicks
 from bidloom.plans import bidding
 from bidloom.plans.ingest import REFUSED_REQUESTS
 from bidloom.plans.preprocess import processed_log
@@ -13,7 +16,7 @@ from bidloom.sources.store import Store, Versioned
 from bidloom.sources.tables import read_table
 from bidloom.streaming import jobs
 from bidloom.streaming.batches import arriving_files, backfill, for_each_batch
-from tests.helpers import assert_matches_sql, assert_same_rows, auction_rows, write_table
+from tests.helpers import START, assert_matches_sql, assert_same_rows, auction_rows, column, write_table
 
 
 @pytest.fixture
@@ -74,3 +77,15 @@ def test_a_backfill_comes_in_several_batches(spark, tmp_path, store, files):
     stream = backfill(spark, str(tmp_path), "auction_log")
     for_each_batch(stream, store, "sizes", lambda batch, _: sizes.append(batch.count())).awaitTermination()
     assert sizes == [4, 4, 4]
+
+
+def test_window_counts_also_run_under_a_watermark(spark, tmp_path):
+    landing, closed = tmp_path / "landing", str(tmp_path / "closed")
+    for number, hours in enumerate([[0, 0, 5], [0, 9]]):
+        rows = auction_rows(*({"timestamp": START + timedelta(hours=hour)} for hour in hours))
+        write_table(landing / f"{number}.parquet", "auction_log", rows)
+        stream = arriving_files(spark, str(landing), "auction_log")
+        zoned = stream.withColumn("timestamp", stream.timestamp.cast("timestamp"))
+        writer = window_clicks(zoned.withWatermark("timestamp", "1 hour"), "1 hour").writeStream
+        writer.trigger(availableNow=True).start(closed, checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert column(spark.read.parquet(closed).orderBy("window_start"), "impressions") == [2, 1]
