@@ -3,13 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from bidloom.distributed import fanout, ordering
-from bidloom.distributed.lookup import BROADCAST_SETTING
 from bidloom.plans.training import train
 from bidloom.queries import inputs
 from bidloom.session import build_session
 from bidloom.sources.store import Store
-from tests.helpers import session_settings
+from tests.helpers import large_table_paths
 from tests.odd_tables import write_odd_tables
 from tests.planted import QUICK_BASELINE, QUICK_IMPROVED, write_planted_tables
 
@@ -20,6 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -42,16 +43,8 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the paths of large ones: many slices, salted joins, several passes."""
-    monkeypatch.setattr(ordering, "TASK_SORT_ROWS", 0)
-    monkeypatch.setattr(fanout, "SETTINGS_PER_PASS", 14)
-    settings = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield
 
 

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bidloom.distributed import fanout, ordering
+from bidloom.distributed.lookup import BROADCAST_SETTING
 from bidloom.sources.schemas import INPUT_TABLES
 
 START = datetime(2025, 5, 26)
@@ -132,3 +135,19 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark):
+    """Send small tables down the paths of large ones: many slices, salted joins, several passes."""
+    settings = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        session_settings(spark, settings),
+        patch.object(ordering, "TASK_SORT_ROWS", 0),
+        patch.object(fanout, "SETTINGS_PER_PASS", 6),
+    ):
+        yield

@@ -1,5 +1,8 @@
 """Every query whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from bidloom.queries import (
@@ -23,7 +26,7 @@ from bidloom.queries import (
     supply,
     supply_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, large_table_paths
 
 SQL_OF = {
     ingestion.ingest_auction_csv: ingestion_sql.DELIVERED_AUCTIONS,
@@ -108,15 +111,21 @@ SQL_OF = {
     streams.stream_supply_scores: supply_sql.ENTITY_SCORES,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sample tables", "odd tables treated as large"])
+def comparisons(request, spark, data_dir, odd_folder):
+    """The finished comparison of each selected query. They run several at a time, as one alone leaves cores idle."""
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    on_sample = request.param == "sample tables"
+    folder = data_dir / "sf0.01" if on_sample else odd_folder
+
+    def compare(query):
+        assert_matches_sql(query(spark, str(folder)), SQL_OF[query], folder)
 
-@every_query
-def test_on_sample_tables(spark, data_dir, query):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), SQL_OF[query], folder)
+    with nullcontext() if on_sample else large_table_paths(spark), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in SQL_OF if query in selected}
 
 
-@every_query
-def test_on_odd_tables_treated_as_large(spark, odd_folder, as_if_large, query):
-    assert_matches_sql(query(spark, str(odd_folder)), SQL_OF[query], odd_folder)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_the_query_gives_what_its_sql_states(comparisons, query):
+    comparisons[query].result()
