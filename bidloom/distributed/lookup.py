@@ -1,7 +1,7 @@
 """Attach per-entity values to a large table.
 
 Tables of publishers or ads grow with the log, so their size is measured before they are broadcast. Beyond
-the limit they are joined by a shuffle in which every frequent key is spread over all tasks.
+the limit they are joined by a shuffle in which every frequent key is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # What a row costs in a broadcast hash table beyond the text of its key.
 _ROW_OVERHEAD_BYTES = 96
 _HOT_KEY_SAMPLE = 0.01
+_PIECES_PER_TASK = 4
 
 
 def row_bytes(key: str) -> Column:
@@ -60,25 +61,29 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, keys: DataFrame) -> DataFrame:
-    """Deal the rows of hot and null keys out over all tasks, and copy their lookup rows to each.
+    """Deal the rows of each hot key out into pieces, and copy its lookup row to each piece.
 
-    A row's salt is the number of the partition it comes from. Unlike a hash of the row, this separates
-    exact copies; unlike a random number, it stays the same when a task is run again.
+    A row's piece follows from the number of the partition it comes from. Unlike a hash of the row, this
+    separates exact copies; unlike a random number, it stays the same when a task is run again.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    key = F.col(lookup.key)
-    is_hot = key.isNull() | key.isin(_hot_keys(keys, tasks))
-    every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    copies = lookup.table.withColumn("_salt", F.explode(every_salt)).hint("merge")
-    return salted.join(copies, [lookup.key, "_salt"], "left").drop("_salt")
+    pieces = _piece_count(keys, lookup.key)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copies = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [lookup.key, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(keys: DataFrame, tasks: int) -> list[str]:
-    """The keys that would fill more than half a task, so fewer than ``2 * tasks`` of them.
+def _piece_count(keys: DataFrame, key: str) -> Column:
+    """Into how many pieces the rows of a key, null included, must go so that none is too much for a task.
 
-    They are estimated from a sample, which decides only where rows are joined, never whether.
+    The keys that need more than one are fewer than the pieces in all, a few per task. They are estimated from
+    a sample, which decides only where rows are joined, never whether.
     """
-    counts = keys.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys.columns).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    return [row[0] for row in counts.where(F.col("count") * (2 * tasks) > sampled).dropna().collect()]
+    counts = keys.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    doublings = F.ceil(F.log2(share * (_PIECES_PER_TASK * shuffle_tasks(keys.sparkSession)))).alias("doublings")
+    levels = counts.select(key, doublings).where("doublings > 0").groupBy("doublings")
+    cases = [
+        F.when(F.col(key).isin(hot_keys) | (F.isnull(key) & F.lit(has_null)), 2**level)
+        for level, hot_keys, has_null in levels.agg(F.collect_list(key), F.bool_or(F.isnull(key))).collect()
+    ]
+    return F.coalesce(*cases, F.lit(1))
