@@ -50,6 +50,10 @@ def _on_table(job: Callable[[DataFrame, Store], DataFrame], table: str) -> Job:
     return lambda store, args: job(read_table(store.spark, args.input, table), store)
 
 
+def _on_folder(job: Callable[[str, Store], DataFrame]) -> Job:
+    return lambda store, args: job(args.input, store)
+
+
 def _merge(store: Store, args: argparse.Namespace) -> DataFrame:
     log, lines = (read_table(store.spark, args.input, name) for name in ("auction_log", "auction_csv_lines"))
     return ingest.merge_deliveries(log, lines, store)
@@ -122,8 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
         replayed.add_argument("--holdout", action="store_true", help="use a repeatable sample of the log")
     command("answer", _on_table(bidding.answer_requests, "bid_requests"), "answer raw bid requests")
 
-    command("daily", lambda store, args: daily.daily_readout(args.input, store), "run preprocess to experiment")
-    command("retrain", lambda store, args: daily.daily_retraining(args.input, store), "run merge to train")
+    command("daily", _on_folder(daily.daily_readout), "run preprocess, train, supply, replay and experiment")
+    command("retrain", _on_folder(daily.daily_retraining), "run merge, preprocess, supply and train")
 
     stream = command("stream", _stream, "run a streaming job on arriving Parquet files")
     stream.add_argument("name", choices=STREAMS)

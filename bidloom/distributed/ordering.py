@@ -182,7 +182,7 @@ def find_cuts(
     ``places`` gives, for a group of n rows, how many rows (below n) go before each cut. ``bucket`` is a
     coarse form of ``order`` with a limited range, such as the hour of a time. Counting rows per bucket tells
     which buckets hold a cut, and only those are sorted. Compare ``struct(*order)`` with a cut's key to place
-    any row.
+    any row. No key may be null.
     """
     bucketed = rows.select(*by, bucket.alias("_bucket"), *order)
     block = [*by, "_bucket"]

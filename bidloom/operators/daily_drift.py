@@ -1,7 +1,8 @@
 """Drift day by day: every later day against the first days of the log.
 
-Pairing each day with its own copy of the reference would cost days times reference values. Here the reference
-is kept once, and each day only reads from it at its own values, so the work grows with the log alone.
+Pairing each day with its own copy of those first days, the reference period, would multiply its values by the
+number of days. Here the period is kept once, and each day only reads from it at its own values, so the work
+grows with the log alone.
 """
 
 from __future__ import annotations
@@ -72,16 +73,16 @@ def _categorical_scores(counts: DataFrame) -> DataFrame:
 
 
 def _of_reference(value: Column) -> Column:
-    """In a table with one row per column and day, the reference's ``value`` for the row's column."""
+    """In a table with one row per column and day, the ``value`` of the column's reference period."""
     return F.max(F.when(_is_reference(), value)).over(Window.partitionBy("column_name"))
 
 
 def _numeric_scores(counts: DataFrame) -> DataFrame:
-    """Each day's Wasserstein distance, in standard deviations of the reference.
+    """Each day's Wasserstein distance, in standard deviations of the reference period.
 
     The distance is the integral of |Q(u) - q(u)| over shares u from 0 to 1, where Q and q are the quantile
-    functions of the reference and the day. Let a day's value x fill the shares from a to b, let c be the
-    reference's share up to x, held within a to b, and let M(u) be the integral of Q from 0 to u. Then x adds
+    functions of that period and the day. Let a day's value x fill the shares from a to b, let c be the
+    period's share up to x, held within a to b, and let M(u) be the integral of Q from 0 to u. Then x adds
 
         x (2c - a - b) + M(a) + M(b) - 2 M(c).
 
@@ -101,7 +102,7 @@ def _numeric_scores(counts: DataFrame) -> DataFrame:
 
 
 def _spans(counts: DataFrame) -> DataFrame:
-    """Give each value the shares ``a`` to ``b`` that it fills, and the reference's share and mass up to it."""
+    """Give each value the shares ``a`` to ``b`` that it fills, and c and M(c) before c is held within them."""
     ranked = with_running_sums(
         counts.withColumn("sum", F.col("value") * F.col("rows")),
         by=_KEY,
@@ -130,10 +131,10 @@ def _spans(counts: DataFrame) -> DataFrame:
 
 
 def _probes(spans: DataFrame) -> DataFrame:
-    """List the shares at which M is needed, each with the ``weight`` of its M, among the reference's steps.
+    """List the shares at which M is needed, each with the ``weight`` of its M, among the steps of Q.
 
     One value's b is the next one's a, so their weights are added up; they cancel unless the two
-    distribution functions cross there. A reference step starts at its a and carries what M needs.
+    distribution functions cross there. A step starts at its a and carries what M needs.
     """
     a, b, value, share = F.col("a"), F.col("b"), F.col("value"), F.col("share_upto")
     below, above = share <= a, share >= b
@@ -157,7 +158,7 @@ def _probes(spans: DataFrame) -> DataFrame:
 
 
 def _with_reference_integral(probes: DataFrame) -> DataFrame:
-    """Add ``integral``, M at each probe's share, from the reference step in which that share lies."""
+    """Add ``integral``, M at each probe's share, from the step of Q in which that share lies."""
     steps_first = ["share", F.asc_nulls_first("event_date")]
     located = with_running_sums(probes, by=["column_name"], order=steps_first, sums={}, peaks={"within": "step"})
     return located.withColumn("integral", F.expr("within.mass_upto - within.value * (within.b - share)"))

@@ -53,7 +53,7 @@ def distance_from(divergence: Column) -> Column:
 
 
 def in_deviations(area: Column, reference_deviation: Column) -> Column:
-    """A Wasserstein distance in units of the reference's standard deviation, so that columns compare."""
+    """A Wasserstein distance in standard deviations of the reference period, so that columns compare."""
     return area / F.greatest(reference_deviation, F.lit(_SMALLEST_DEVIATION))
 
 
@@ -88,8 +88,8 @@ def numeric_distances(periods: DataFrame, columns: Sequence[str] = NUMERIC_COLUM
     """Exact ``ks_stat``, ``wasserstein`` and ``psi`` per column, and the ``reference_deviation``.
 
     All three come from one running count over the distinct values. Summed by parts, the area between the
-    distribution functions needs no neighbouring value, and a value's decile of the reference follows from the
-    number of reference rows below it.
+    distribution functions needs no neighbouring value, and a value's decile follows from the number of
+    reference rows below it.
     """
     counts = _count_sides(stacked_values(periods, columns, keep=["period_name"]))
     running = with_running_sums(

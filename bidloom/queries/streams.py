@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.models.recipes import IMPROVED
 from bidloom.operators.experiments import readout_from_totals
-from bidloom.plans.bidding import RESPONSES
 from bidloom.plans.preprocess import processed_log
 from bidloom.plans.supply import SCORES, store_scores
 from bidloom.queries import inputs
@@ -27,7 +26,7 @@ def stream_score_bids(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.trained_store(spark, folder, IMPROVED)
     store_scores(inputs.raw_log(spark, folder), store)
     jobs.answer_requests(backfill(spark, folder, "bid_requests"), store).awaitTermination()
-    return store.table(RESPONSES).read()
+    return store.table(jobs.RESPONSES).read()
 
 
 def _tracked(spark: SparkSession, folder: str, windows: jobs.CtrWindows) -> DataFrame:

@@ -42,7 +42,8 @@ _TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in AUCTION_COLUMNS)
 def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """Turn CSV files under ``folder/delivery_date=YYYY-MM-DD/`` into the table of lines.
 
-    ``line_id`` rises with the date, then the file name, then the line, and does not depend on other dates.
+    ``line_id`` rises with the date, then the file name, then the line. It does not depend on other dates,
+    so those that are merged can be archived, which spares later runs from reading them.
     """
     lines = spark.read.text(folder).select(
         F.col("delivery_date").cast("date").alias("delivery_date"),

@@ -17,9 +17,8 @@ from bidloom.operators import click_rates, experiments, supply
 from bidloom.operators.cleaning import distinct_requests, preprocess
 from bidloom.operators.splits import days_of
 from bidloom.operators.supply import QualityWeights
-from bidloom.plans.bidding import RESPONSES, Bidder
+from bidloom.plans.bidding import Bidder
 from bidloom.plans.incremental import accumulate
-from bidloom.plans.ingest import REFUSED_REQUESTS
 from bidloom.plans.preprocess import PROCESSED
 from bidloom.plans.supply import SCORES
 from bidloom.session import materialize, side_by_side
@@ -29,6 +28,9 @@ from bidloom.streaming.batches import for_each_batch
 
 ARM_TOTALS = "arm_totals"
 ENTITY_TOTALS = "entity_totals"
+# Kept apart from the batch job's tables, which each of its runs replaces.
+RESPONSES = "streamed_responses"
+REFUSED_REQUESTS = "streamed_refusals"
 
 
 def clean_auctions(auctions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -73,6 +73,17 @@ def test_a_restated_auction_can_move_to_another_day(spark, store):
     assert untouched and set(untouched) < set(merged.inputFiles())
 
 
+def test_a_late_file_joins_its_date_without_doubling_the_quarantine(spark, store, tmp_path):
+    arrivals = tmp_path / "deliveries" / "delivery_date=2025-06-01"
+    arrivals.mkdir(parents=True)
+    for name, start in {"b": [HEADER, "bad"], "a": [HEADER, "", "bad"]}.items():
+        (arrivals / f"{name}.csv").write_text("\n".join([*start, csv_line({**AUCTION, "os": name})]))
+        merged = ingest.merge_deliveries(auctions(spark), read_table(spark, str(tmp_path), "auction_csv_lines"), store)
+    assert column(merged, "os") == ["b"]
+    quarantine = store.table(ingest.REJECTED_LINES).read().select("file_name", "line_no")
+    assert_same_rows(quarantine, [("2025-06-01/a.csv", 3), ("2025-06-01/b.csv", 2)])
+
+
 def test_rolling_up_in_overlapping_days_counts_each_load_once(store, log, odd_folder):
     for load in (0, 1, 0, 2, 2):
         totals = supply.roll_up(log.where(F.crc32("request_id") % 3 == load), store, f"load {load}")

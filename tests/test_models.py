@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bidloom.models import boosting
@@ -117,23 +118,25 @@ def test_no_coefficients_without_both_classes(spark, store):
 
 
 def test_the_backtest_predicts_each_later_request(spark, planted_folder):
+    # After an observation Spark cannot serialise the session, to which a freshly fitted model's summary refers.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     later = f"SELECT DISTINCT request_id, actual_click FROM ({inputs_sql.PERIODS}) WHERE period_name = 'current'"
     result = models.time_backtest(spark, str(planted_folder)).collect()
     assert_same_rows([row[:2] for row in result], run_sql(later, planted_folder).fetchall())
     assert pairwise_auc([row.actual_click for row in result], [row.predicted_ctr for row in result]) > 0.7
 
 
-def test_later_outcomes_do_not_reach_the_backtest(spark, planted_folder):
+def test_later_outcomes_do_not_reach_the_backtest(spark, store, planted_folder):
     processed = inputs.processed_log(spark, str(planted_folder))
     flipped = processed.withColumn("actual_click", F.expr("if(request_id > 'r1500', 1 - actual_click, actual_click)"))
     features = ["publisher_mean_ctr", "bid_price"]
-    results = (training.backtest(log, features, Logistic(3)).drop("actual_click") for log in (processed, flipped))
-    assert_same_rows(*results)
+    results = (training.backtest(log, store, features, Logistic(3)) for log in (processed, flipped))
+    assert_same_rows(*(result.drop("actual_click") for result in results))
 
 
 @pytest.mark.parametrize("label, probability", [(0, 0.0), (None, 0.06)])
-def test_a_history_without_clicks_still_gives_probabilities(spark, label, probability):
-    result = training.backtest(auctions(spark, *[{"actual_click": label}] * 10))
+def test_a_history_without_clicks_still_gives_probabilities(spark, store, label, probability):
+    result = training.backtest(auctions(spark, *[{"actual_click": label}] * 10), store)
     assert column(result, "predicted_ctr") == [probability] * 3
 
 

@@ -61,11 +61,12 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(run_with_a_crash, stor
 
 
 def test_a_resumed_bidder_answers_like_the_batch_job(run_with_a_crash, spark, tmp_path, odd_folder, trained):
-    streamed, batched = (Store(spark, str(tmp_path / name), trained.models_root) for name in ("streamed", "batched"))
-    run_with_a_crash(jobs.answer_requests, "bid_requests", streamed)
-    bidding.answer_requests(read_table(spark, str(odd_folder), "bid_requests"), batched)
-    for name in (bidding.RESPONSES, REFUSED_REQUESTS):
-        assert_same_rows(streamed.table(name).read(), batched.table(name).read())
+    store = Store(spark, str(tmp_path / "store"), trained.models_root)
+    run_with_a_crash(jobs.answer_requests, "bid_requests", store)
+    answers = bidding.answer_requests(read_table(spark, str(odd_folder), "bid_requests"), store)
+    assert_same_rows(store.table(jobs.RESPONSES).read(), answers)
+    assert_same_rows(store.table(jobs.REFUSED_REQUESTS).read(), store.table(REFUSED_REQUESTS).read())
+    assert set(store.table(jobs.RESPONSES).read().inputFiles()).isdisjoint(answers.inputFiles())
 
 
 @pytest.mark.parametrize("files", [1, 6])
