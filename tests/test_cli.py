@@ -1,7 +1,9 @@
+import shutil
+
 import pytest
 
 from bidloom import cli
-from bidloom.queries import exploration_sql, inputs_sql, streams_sql
+from bidloom.queries import exploration_sql, ingestion_sql, inputs_sql, streams_sql
 from bidloom.streaming.jobs import ARM_TOTALS
 from tests.helpers import assert_matches_sql
 
@@ -17,6 +19,17 @@ def test_jobs_hand_over_through_the_output_folder(run, store, odd_folder):
     assert [store.report(name).read().count() for name in ("price_histograms", "price_densities")] == [100, 400]
 
 
+def test_deliveries_are_merged(run, odd_folder):
+    assert_matches_sql(run("merge", "--input", odd_folder), ingestion_sql.MERGED_LOG, odd_folder)
+
+
+def test_saved_models_work_from_a_copied_store(run, store, planted_folder, trained):
+    shutil.copytree(trained.models_root.removeprefix("file:"), store.root)
+    auctions = run("preprocess", "--input", planted_folder).count()
+    assert run("score", "--models", "lr", "xgb", "--input", planted_folder).count() == 2 * 2000
+    assert 0.15 < run("replay", "--holdout").first().auctions_participated / auctions < 0.25
+
+
 def test_a_query_is_stored_under_its_name(run, store, odd_folder):
     run("query", "device_share", "--input", odd_folder)
     assert_matches_sql(store.table("device_share").read(), exploration_sql.DEVICE_SHARES, odd_folder)

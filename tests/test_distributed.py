@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bidloom.distributed.fanout import under_each_setting
 from bidloom.distributed.lookup import Lookup, attach
-from bidloom.distributed.ordering import find_cuts, first_rows, with_positions, with_running_sums
+from bidloom.distributed.ordering import find_cuts, first_rows, with_positions, with_running_sums, with_tie_breaker
 from tests.helpers import assert_same_rows, column, frame, physical_plan
 
 SCHEMA = "grp string, place int, amount bigint"
@@ -56,6 +56,15 @@ def test_positions_equal_a_brute_force(spark, either_size, rows):
     assert_same_rows(result, [expected(*row) for row in rows])
 
 
+def test_tie_breakers_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    keys = ["b", "a", "b", "c", "b"]
+    first, again = (
+        with_tie_breaker(frame(spark, zip(arrival), "key string").coalesce(1), "number").collect()
+        for arrival in (keys, keys[::-1])
+    )
+    assert first == again and len(set(first)) == len(keys)
+
+
 def test_first_rows_are_numbered_in_order(spark, rows):
     result = first_rows(frame(spark, rows, SCHEMA), 7, ascending=[-F.col("amount"), "place"], name="rank")
     best = sorted(rows, key=lambda row: (-row[2], row[1]))[:7]
