@@ -44,7 +44,7 @@ class Lookup:
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup on its key. No row is lost or multiplied; one without a match gets nulls."""
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
     joined = rows
     for lookup in lookups:
         if lookup.size_bytes <= limit:
@@ -54,7 +54,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes may be broadcast; none if the session has turned broadcast joins off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
