@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     system, location = _resolve(spark, folder)
