@@ -1,23 +1,37 @@
-"""Ready-made corpus queries. Each takes a session and the folder of the input tables, and covers a whole table."""
+"""Ready-made corpus queries. Most take a session and the folder of the input tables; each covers a whole table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.llm.chat import format_conversations, loss_text, read_turns
 from bidloom.llm.decontamination import find_contamination
+from bidloom.llm.html_text import fit_labeller, with_main_text
+from bidloom.llm.language_model import fit_class_model, score_texts
 from bidloom.llm.mixing import MixRecipe, mix_sources
+from bidloom.llm.near_duplicates import near_duplicate_groups
 from bidloom.llm.substrings import remove_repeats
 from bidloom.llm.text import words
+from bidloom.llm.toxicity import fit_toxicity, with_toxicity
+from bidloom.llm.warc import archive_pages, read_captures, resolve_revisits
+from bidloom.session import scratch_folder
 
 STANDARD_MIX = MixRecipe(weights=(5, 2, 1))
 
+_FOLDS = 5
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a document is in one of five folds, which any system can tell from the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == fold
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size, with sources weighing 5, 2, 1 in turn."""
     return mix_sources(corpus_table(spark, folder, "documents"), STANDARD_MIX).usage()
@@ -30,6 +44,74 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fold."""
+    docs = corpus_table(spark, folder, "documents")
+    model = fit_toxicity(docs, corpus_table(spark, folder, "labels").where(~in_fold(0)))
+    return with_toxicity(docs, model).select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold a benchmark item, verbatim or with other numbers, names and units."""
     return find_contamination(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    pages = corpus_table(spark, folder, "pages")
+    extracted = with_main_text(pages, fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of copies and near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(corpus_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to deduplicated archives in the shared folder, and describe each record as it is read back."""
+    archives = scratch_folder(spark)
+    archive_pages(corpus_table(spark, folder, "pages"), archives)
+    return resolve_revisits(read_captures(spark, archives)).drop("url")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a class model, and under word counts, of all but the ``held_out`` fold."""
+    docs = corpus_table(spark, folder, "documents")
+    model = fit_class_model(docs.where(~in_fold(1)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tables.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and audit the result: digests of the turns, and of the learnt text, as read back from it."""
+    parts = format_conversations(turns).select(
+        "conv_id",
+        "part",
+        read_turns("formatted").alias("turns"),
+        loss_text("formatted", "loss_spans").alias("learnt"),
+        F.length("formatted").alias("chars"),
+    )
+    said = F.array_join(F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"])), "")
+    whole = parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct("part", said.alias("said"), "learnt"))).alias("parts"),
+        F.sum("chars").alias("formatted_chars"),
+    )
+    learnt = F.array_join("parts.learnt", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
