@@ -36,7 +36,8 @@ class Fingerprinter:
 
         A text that is shorter than a shingle is one shingle; null, empty and blank texts share one fingerprint.
         """
-        minima = let(let(words(F.lower(text)), self._sorted_hashes), self._bin_minima)
+        tokens = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
+        minima = let(let(tokens, self._sorted_hashes), self._bin_minima)
         return let(let(minima, self._densified), self._packed)
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
@@ -58,11 +59,13 @@ class Fingerprinter:
 
     def _sorted_hashes(self, tokens: Column) -> Column:
         """The shingle hashes and, so that every bin appears, each bin's largest possible value."""
-        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - self.shingle_words + 1, F.lit(1)))
-        hashes = F.transform(
-            starts,
-            lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(tokens, start, self.shingle_words)), 64 - _HASH_BITS),
-        )
+
+        def shingle(start: Column) -> Column:
+            # Inside a lambda, ``slice`` would copy the whole array each time.
+            own = (F.get(tokens, start + step) for step in range(self.shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(*own), 64 - _HASH_BITS)
+
+        hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - self.shingle_words, F.lit(0))), shingle)
         width = 1 << self._rank_bits
         return F.sort_array(F.concat(hashes, F.sequence(F.lit(width - 1), F.lit(2**_HASH_BITS - 1), F.lit(width))))
 
