@@ -80,7 +80,8 @@ def read_turns(formatted: Column | str) -> Column:
 
 def loss_text(formatted: Column | str, spans: Column | str) -> Column:
     """All the text under a loss mask, unescaped."""
-    return F.array_join(F.transform(spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))), "")
+    masked = F.transform(spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    return F.array_join(masked, "")
 
 
 def escape(text: Column) -> Column:
@@ -137,10 +138,12 @@ def _pieces(message: Column, turns: Column) -> Column:
         return F.struct(text.alias("text"), F.lit(learnt).alias("learnt"))
 
     opener = mark(0, F.concat(F.lit(OTHER_OPEN), escape(role), F.lit(OTHER_SAYS)))
-    said = F.transform(
-        F.slice(turns, message["first"], message["count"]),
-        lambda turn, at: F.array(piece(F.when(at == 0, opener).otherwise(MORE)), piece(escape(turn["text"]), role == LEARNT_ROLE)),
-    )
+
+    def with_lead(turn: Column, at: Column) -> Column:
+        lead = F.when(at == 0, opener).otherwise(MORE)
+        return F.array(piece(lead), piece(escape(turn["text"]), role == LEARNT_ROLE))
+
+    said = F.transform(F.slice(turns, message["first"], message["count"]), with_lead)
     return F.concat(F.flatten(said), F.array(piece(mark(1, F.lit(OTHER_CLOSE)))))
 
 

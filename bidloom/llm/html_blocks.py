@@ -75,11 +75,11 @@ class BlockReader:
 
     def blocks(self, html: str | None) -> list[Block]:
         """A page's blocks in order, with character references decoded and white space made single spaces."""
-        parts = _MARKUP.split(html or "")
+        # Each piece of markup gives its four groups and the text after it. One more tag closes the last block.
+        parts = [*_MARKUP.split(html or ""), None, "", "hr", "", ""]
         blocks, stack, open_tags = [], [("", 0)], Counter()
         texts, link_chars, in_link, shared_depth = [parts[0]], 0, False, 0
-        # One more tag at the end closes the last block.
-        for closing, tag, attributes, text in zip(parts[2::5] + [""], parts[3::5] + ["hr"], parts[4::5] + [""], parts[5::5] + [""]):
+        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             tag = tag and tag.lower()
             if tag == "br":
                 texts.append(" ")
@@ -125,7 +125,8 @@ def _ended(stack: list[tuple[str, int]], open_tags: Counter, tag: str, closing:
 
 
 def _element_bits(tag: str, attributes: str) -> int:
-    classes = [[word.lower() for word in _NAME_WORD.findall(name)] for name in " ".join(_NAMING.findall(attributes)).split()]
+    given = " ".join(_NAMING.findall(attributes)).split()
+    classes = [[word.lower() for word in _NAME_WORD.findall(name)] for name in given]
     # A class such as "has-sidebar" tells the state of an element, not what it is.
     names = {word for words in classes if _STATE_NAMES.isdisjoint(words) for word in words}
     bits = _TAG_HINTS.get(tag, 0)

@@ -28,6 +28,21 @@ Example = tuple[list[Block], list[float]]
 # Leads each text of the article in a layout, until the blocks have been read back. It is a private-use character.
 _MAIN_MARK = "\ue000"
 _FURNITURE_NAMES, _CONTENT_NAMES = sorted(FURNITURE_NAMES), sorted(CONTENT_NAMES)
+# What an article has besides paragraphs: outer tags, inner tag, the most inner elements, and the most words in each.
+_PASSAGES = (
+    ("", "h2", 1, 9),
+    ("", "h3", 1, 9),
+    ("", "pre", 1, 60),
+    ("", "blockquote", 1, 80),
+    ("blockquote", "p", 2, 80),
+    ("ul", "li", 5, 25),
+    ("ol", "li", 5, 25),
+    ("table tr", "td", 6, 8),
+    ("table tbody tr", "th", 3, 3),
+    ("dl", "dd", 3, 20),
+    ("figure", "figcaption", 1, 15),
+    ("section", "p", 3, 400),
+)
 
 
 def labels_from_markup(blocks: Sequence[Block]) -> list[float]:
@@ -63,7 +78,8 @@ class Layouts:
         if self._chance(0.4):
             middle = self._box("main", "main", middle)
         middle = self._wrapped(self._some(0.25, self._sidebar) + middle + self._some(0.35, self._sidebar))
-        top = self._some(0.3, self._notice) + self._some(0.65, self._masthead, self._menu) + self._some(0.3, self._advert)
+        top = self._some(0.3, self._notice) + self._some(0.65, self._masthead, self._menu)
+        top += self._some(0.3, self._advert)
         return self._wrapped(top + middle + self._some(0.75, self._footer) + self._some(0.15, self._notice))
 
     def _article(self) -> str:
@@ -75,9 +91,12 @@ class Layouts:
             parts.append(self._passage())
             # Inside an article, only markup can tell furniture from a short paragraph.
             if self._style in ("tags", "names") and self._chance(0.12):
-                parts.append(self._rng.choice((self._advert, self._teasers, self._form, self._comments, self._footer))())
+                intruders = (self._advert, self._teasers, self._form, self._comments, self._footer)
+                parts.append(self._rng.choice(intruders)())
         body = self._box("section", "content", "".join(parts)) if self._chance(0.3) else "".join(parts)
-        return title + body if self._chance(0.08) else self._box("article", self._rng.choice(_CONTENT_NAMES), title + body)
+        if self._chance(0.08):
+            return title + body
+        return self._box("article", self._rng.choice(_CONTENT_NAMES), title + body)
 
     def _passage(self) -> str:
         def text(most: int) -> str:
@@ -85,11 +104,7 @@ class Layouts:
 
         if self._chance(0.75):
             return self._tag("div" if self._chance(0.08) else "p", text(400))
-        outer, inner, count, most = self._rng.choice(
-            [("", "h2", 1, 9), ("", "h3", 1, 9), ("", "pre", 1, 60), ("", "blockquote", 1, 80), ("blockquote", "p", 2, 80)]
-            + [("ul", "li", 5, 25), ("ol", "li", 5, 25), ("table tr", "td", 6, 8), ("table tbody tr", "th", 3, 3)]
-            + [("dl", "dd", 3, 20), ("figure", "figcaption", 1, 15), ("section", "p", 3, 400)]
-        )
+        outer, inner, count, most = self._rng.choice(_PASSAGES)
         passage = "".join(self._tag(inner, text(most)) for _ in range(self._rng.randint(1, count)))
         for tag in reversed(outer.split()):
             passage = self._tag(tag, passage)
@@ -107,7 +122,8 @@ class Layouts:
         return self._box(self._rng.choice(("div", "aside")), self._rng.choice(_FURNITURE_NAMES), pitch)
 
     def _notice(self) -> str:
-        return self._box("div", "cookie-notice", self._tag(self._rng.choice(("p", "span")), f"{self._words(35)} {self._link(2)}"))
+        notice = self._tag(self._rng.choice(("p", "span")), f"{self._words(35)} {self._link(2)}")
+        return self._box("div", "cookie-notice", notice)
 
     def _form(self) -> str:
         return self._tag("form", self._line(20) * self._chance(0.5) + self._tag("label", self._words(3)))
@@ -116,7 +132,8 @@ class Layouts:
         return self._box("aside", "related", self._heading() + self._links(9))
 
     def _sidebar(self) -> str:
-        widgets = (self._heading() + self._rng.choice((self._links(7), self._line(60))) for _ in range(self._rng.randint(1, 2)))
+        count = self._rng.randint(1, 2)
+        widgets = (self._heading() + self._rng.choice((self._links(7), self._line(60))) for _ in range(count))
         return self._box("aside", "sidebar", "".join(map(self._wrapped, widgets)))
 
     def _comments(self) -> str:
@@ -125,7 +142,8 @@ class Layouts:
         return self._box(self._rng.choice(("div", "section")), "comments", self._heading() + "".join(posts))
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._links(2) * self._chance(0.4) + self._rng.choice((self._words, self._line))(30))
+        links = self._links(2) * self._chance(0.4)
+        return self._box("footer", "footer", links + self._rng.choice((self._words, self._line))(30))
 
     def _box(self, tag: str, name: str, content: str) -> str:
         style = self._rng.choice(("tags", "names", "mute")) if self._style == "mixed" else self._style
@@ -144,7 +162,8 @@ class Layouts:
 
     def _links(self, most: int) -> str:
         links = [self._link(most) for _ in range(self._rng.randint(2, 6))]
-        return self._tag("ul", "".join(f"<li>{link}</li>" for link in links)) if self._chance(0.7) else " | ".join(links)
+        items = "".join(f"<li>{link}</li>" for link in links)
+        return self._tag("ul", items) if self._chance(0.7) else " | ".join(links)
 
     def _heading(self) -> str:
         return self._tag(self._rng.choice(("h2", "h3", "h4")), self._words(3)) * self._chance(0.7)

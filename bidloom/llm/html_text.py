@@ -46,8 +46,8 @@ class LabellerRecipe:
 
 def fit_labeller(pages: DataFrame, recipe: LabellerRecipe = LabellerRecipe()) -> BiLstm:
     """Train on a bounded sample of the ``html``, labelled by its own markup. An empty table leaves only the layouts."""
-    sample = bounded_sample(pages.select("html").dropna(), "html", F.octet_length("html"), recipe.sample_bytes).distinct()
-    sampled = list(map(BlockReader().blocks, sorted(row["html"] for row in sample.collect())))
+    sample = bounded_sample(pages.select("html").dropna(), "html", F.octet_length("html"), recipe.sample_bytes)
+    sampled = list(map(BlockReader().blocks, sorted(row["html"] for row in sample.distinct().collect())))
     examples = [(blocks, labels_from_markup(blocks)) for blocks in sampled]
     prose = [block.text for blocks, labels in examples for block, label in zip(blocks, labels) if label != 0]
     layouts = Layouts([_FILLER.strip(), *prose], random.Random(recipe.seed))
@@ -55,9 +55,8 @@ def fit_labeller(pages: DataFrame, recipe: LabellerRecipe = LabellerRecipe()) ->
 
     inputs = np.vstack([block_vectors(blocks).astype(np.float16) for blocks, _ in examples])
     labels = np.float32([label for _, own in examples for label in own])
-    lengths = np.array(
-        [min(_TRAINING_BLOCKS, len(own) - first) for _, own in examples for first in range(0, len(own), _TRAINING_BLOCKS)]
-    )
+    remainders = [left for _, own in examples for left in range(len(own), 0, -_TRAINING_BLOCKS)]
+    lengths = np.minimum(remainders, _TRAINING_BLOCKS)
     rng, bounds = np.random.default_rng(recipe.seed), bounds_of(lengths)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

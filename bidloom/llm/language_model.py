@@ -165,7 +165,8 @@ def _count_tokens(docs: DataFrame, ending_groups: int) -> DataFrame:
         for batch in in_chunks(batches, "text", SHARD_BYTES):
             tokens = _Tokens.of(batch["text"], ending_groups)
             table = pa.table({"token": tokens.hashes, "ending": tokens.endings})
-            yield from table.group_by(["token", "ending"], use_threads=False).aggregate([([], "count_all")]).to_batches()
+            counts = table.group_by(["token", "ending"], use_threads=False).aggregate([([], "count_all")])
+            yield from counts.to_batches()
 
     partial_counts = docs.select("text").mapInArrow(count, "token long, ending int, count_all long")
     return partial_counts.groupBy("token", "ending").agg(F.sum("count_all").alias("count"))

@@ -87,7 +87,8 @@ class Mix:
 
         room = F.col("n_tokens")
         used = F.filter("pieces", lambda one: one["at"] < room)
-        cut = F.transform(used, lambda one: F.call_function("substring_index", one["text"], F.lit(" "), room - one["at"]))
+        space = F.lit(" ")
+        cut = F.transform(used, lambda one: F.call_function("substring_index", one["text"], space, room - one["at"]))
         return packed.join(self.slots, ["stream", "block"]).select(
             "shard",
             "rank",
@@ -155,7 +156,8 @@ def _with_targets(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
     )
     levels = (volume - F.col("caps") + cap) / (F.col("all_weights") - F.col("weights") + weight)
     level = filling.agg(F.max(levels)).first()[0] or 0.0
-    return weighed.select("stream", "source", "source_size", F.least(cap.cast("double"), weight * level).alias("target"))
+    target = F.least(cap.cast("double"), weight * level)
+    return weighed.select("stream", "source", "source_size", target.alias("target"))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -175,8 +177,9 @@ def _slots(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
     quotas = sources.where(wanted > 0).withColumn("quota", quota)
     quotas = materialize(with_running_sums(quotas, by=[], order=["stream"], sums={"tickets_end": "quota"}))
 
-    counts = _shard_counts(quotas, recipe)
-    counts = with_running_sums(counts, by=["stream"], order=["shard"], sums={"upto": "count"}, totals={"drawn": "count"})
+    counts = with_running_sums(
+        _shard_counts(quotas, recipe), by=["stream"], order=["shard"], sums={"upto": "count"}, totals={"drawn": "count"}
+    )
     first, end = (
         F.round(upto / F.col("drawn") * F.col("quota")).cast("long")
         for upto in (F.col("upto") - F.col("count"), F.col("upto"))

@@ -74,7 +74,7 @@ def _sketches(docs: DataFrame, nearness: Nearness) -> DataFrame:
             sets = ShingleSets.of(batch["text"], nearness.shingle_words)
             digests = [hashlib.sha256(sets.hashes[begin:end]).hexdigest()[:32] for begin, end in pairwise(sets.bounds)]
             minima = [row.tobytes() for row in sets.minima(index.symbols)]
-            yield pa.record_batch([batch["doc_id"], sets.sizes, digests, minima], ["doc_id", "size", "digest", "minima"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sets.sizes, "digest": digests, "minima": minima})
 
     sketched = docs.mapInArrow(sketch, "doc_id long, size long, digest string, minima binary")
     sharded, buckets = in_shards(sketched, docs.count() * 8 * index.symbols, "doc_id", "digest")
@@ -93,8 +93,8 @@ def _sketches(docs: DataFrame, nearness: Nearness) -> DataFrame:
             {"doc_id": shard["doc_id"], "n_shingles": shard["size"], "digest": shard["digest"], "signature": signature}
         )
 
-    shared = seen_twice(sharded.applyInArrow(lambda shard: sightings(shard, addresses(minima_of(shard), buckets)), PARCELS))
-    return sharded.cogroup(shared).applyInArrow(
+    reported = sharded.applyInArrow(lambda shard: sightings(shard, addresses(minima_of(shard), buckets)), PARCELS)
+    return sharded.cogroup(seen_twice(reported)).applyInArrow(
         screen, "doc_id long, n_shingles long, digest string, signature array<smallint>"
     )
 

@@ -112,7 +112,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing is shuffled and only the text is read. Every row stays, repeated or not, with its other columns; those
     of these two names are replaced.
     """
-    return docs.withColumn("score", model.score("text")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    scored = docs.withColumn("score", model.score("text"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = ToxicityRecipe()) -> ToxicityModel:

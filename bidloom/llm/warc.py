@@ -36,12 +36,13 @@ def archive_pages(
     without an id comes after all others. Rows that are equal in all three columns give equal records, and other
     columns are ignored. An empty table writes no archive.
     """
-    url = F.replace(F.replace(F.coalesce("url", F.lit("about:blank")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    url = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "\r", "%0D"), "\n", "%0A")
     captures = pages.select("page_id", url.alias("url"), or_empty("html").cast("binary").alias("payload"))
     captures = captures.withColumn("digest", F.sha2("payload", 256))
 
     earliest = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("earliest")
-    repeated = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(earliest, F.count("*").alias("n"))
+    worth_revisiting = captures.where(F.length("payload") >= min_revisit_bytes)
+    repeated = worth_revisiting.groupBy("digest").agg(earliest, F.count("*").alias("n"))
     originals = repeated.where("n > 1").select(
         "digest",
         _record_id("earliest.page_id", "earliest.url").alias("original_id"),

@@ -90,7 +90,8 @@ def _parse(archive: BinaryIO, location: str) -> Iterator[tuple[dict[str, str], b
     while version := archive.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"{location} has no record where one should start")
-        fields = (line.decode(errors="replace").partition(":") for line in iter(lambda: archive.readline().strip(), b""))
+        lines = iter(lambda: archive.readline().strip(), b"")
+        fields = (line.decode(errors="replace").partition(":") for line in lines)
         headers = {name.lower(): value.strip() for name, _, value in fields}
         block = archive.read(int(headers.get("content-length", 0)))
         if archive.read(len(_RECORD_END)) != _RECORD_END:

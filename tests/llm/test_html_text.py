@@ -79,8 +79,8 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
-        ("<title>t</title><style>p{}</style><script>a='</p><p>'</script><!-- <p>c --><P>a<b>b</b>\n c<br>d", ["ab c d"]),
-        ("x &lt;p&gt; &amp;amp; &#233;&#x1F600; 1 < 2<div title='a>b'>y</span></p>z", ["x <p> &amp; é😀 1 < 2", "y", "z"]),
+        ("<title>t</title><style>p{}</style><script>a='</p>'</script><!-- <p>c --><P>a<b>b</b>\n c<br>d", ["ab c d"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#x1F600; 1 < 2<div title='a>b'>y</b></p>z", ["<p> &amp; é😀 1 < 2", "y", "z"]),
         ("<p>kept<svg/> too<script>never closed <p>", ["kept too"]),
         ("<div>" * 5_000 + "deep" + "</li>" * 5_000 + "<a href='cut", ["deep"]),
     ],

@@ -71,7 +71,8 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(chunks=4, width=6, errors=2, bits=2)])
 def test_signatures_share_a_key_up_to_the_guaranteed_distance_however_the_errors_lie(spark, index):
     rng = random.Random(4)
-    evenly = [c * index.width + p for c in range(index.chunks) for p in rng.sample(range(index.width), index.errors + 1)]
+    chunks = (range(first, first + index.width) for first in range(0, index.symbols, index.width))
+    evenly = [place for chunk in chunks for place in rng.sample(chunk, index.errors + 1)]
     errors = [[], evenly, *(rng.sample(evenly, index.max_distance) for _ in range(20))]
     errors += [rng.sample(range(index.symbols), index.max_distance) for _ in range(20)]
     rows = [(number, [int(at in wrong) for at in range(index.symbols)]) for number, wrong in enumerate(errors)]

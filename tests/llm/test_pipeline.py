@@ -15,7 +15,8 @@ def folder(spark, tmp_path_factory):
     """Documents 0 to 39 are toxic, 40 to 159 clean, and those after them are described where they are tested."""
     rng, path = random.Random(1), tmp_path_factory.mktemp("corpus")
     original, item = prose(rng, 300), prose(rng, 20)
-    planted = [original, original, edited(rng, original, 2), ["new", *original[:60], "end"], original[100:170], ["a", *item]]
+    planted = [original, original, edited(rng, original, 2)]
+    planted += [["new", *original[:60], "end"], original[100:170], ["a", *item]]
     texts = [*(text(rng, doc < 40) for doc in range(160)), *map(" ".join, planted), None, ""]
     rows = [(doc, body, None, ("a", "b", None)[doc % 3], body and len(body) or 0) for doc, body in enumerate(texts)]
     tables = {

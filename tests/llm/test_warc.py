@@ -38,7 +38,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_smallest_id(spark, tmp_pat
     assert len(resolved) == len(PAGES) and stored[3].url == "http://a.example/3%0D%0AWARC-Type: forged"
     for page_id, _, html in PAGES:
         payload, kind = (html or "").encode(), "revisit" if page_id in REVISITS else "response"
-        assert resolved[page_id][1:5] == (len(payload), hashlib.sha256(payload).hexdigest(), kind, REVISITS.get(page_id))
+        digest = hashlib.sha256(payload).hexdigest()
+        assert resolved[page_id][1:5] == (len(payload), digest, kind, REVISITS.get(page_id))
         assert stored[page_id].payload == (None if page_id in REVISITS else payload)
 
 
