@@ -7,6 +7,7 @@ the limit they are joined by a shuffle in which every frequent key is spread ove
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +43,33 @@ class Lookup:
         return cls(table, key, table.agg(total(row_bytes(key))).first()[0])
 
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join each lookup on its key. No row is lost or multiplied; one without a match gets nulls."""
-    limit = broadcast_limit(rows.sparkSession)
+def attach(rows: DataFrame, *lookups: Lookup, budget_share: float = 1.0) -> DataFrame:
+    """Left-join each lookup on its key. No row is lost or multiplied; one without a match gets nulls.
+
+    The lookups share one broadcast budget, smallest first. A plan that attaches several sets gives each a share.
+    """
+    limit = broadcast_limit(rows.sparkSession) * budget_share
+    by_size = sorted(range(len(lookups)), key=lambda number: lookups[number].size_bytes)
+    spent = dict(zip(by_size, accumulate(lookups[number].size_bytes for number in by_size)))
     joined = rows
-    for lookup in lookups:
-        if lookup.size_bytes <= limit:
+    for number, lookup in enumerate(lookups):
+        if spent[number] <= limit:
             joined = joined.join(F.broadcast(lookup.table), lookup.key, "left")
         else:
             joined = _salted_join(joined, lookup, rows.select(lookup.key))
     return joined
 
 
+def measured_keys(increment: DataFrame, *keys: str) -> DataFrame:
+    """The text ``keys`` of a stored or materialized increment, for a semi- or anti-join with a large table.
+
+    Within the budget they are broadcast, so that the large table is only scanned; beyond it both are shuffled.
+    """
+    size = increment.agg(total(sum(map(row_bytes, keys)))).first()[0]
+    wanted = increment.select(*keys)
+    return F.broadcast(wanted) if size <= broadcast_limit(increment.sparkSession) else wanted.distinct()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes may be broadcast; none if the session has turned broadcast joins off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -48,8 +48,8 @@ def preprocess(log: DataFrame) -> DataFrame:
 
 
 def distinct_requests(auctions: DataFrame) -> DataFrame:
-    """Keep one of each request's deliveries. Every task drops its own copies before the shuffle."""
-    return auctions.dropDuplicates(["request_id"])
+    """Keep one of each request's deliveries. They are exact copies, so a hash aggregate does it without a sort."""
+    return auctions.distinct()
 
 
 def calendar_check(log: DataFrame) -> DataFrame:

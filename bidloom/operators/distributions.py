@@ -55,12 +55,20 @@ def _all_slots(table: DataFrame, spreads: Mapping[str, Row], slots: int) -> Data
     return small_table(table.sparkSession, product(spreads, range(slots)), "column_name string, slot int")
 
 
-def histograms(table: DataFrame, columns: Sequence[str], bins: int, *, upper_edge_included: bool = False) -> DataFrame:
+def histograms(
+    table: DataFrame,
+    columns: Sequence[str],
+    bins: int,
+    *,
+    upper_edge_included: bool = False,
+    spreads: Mapping[str, Row] | None = None,
+) -> DataFrame:
     """Count each column's values in ``bins`` bins of equal width between its minimum and maximum.
 
     A value on an inner edge belongs to the bin above it, or with ``upper_edge_included`` to the one below.
+    A caller that has the :func:`column_spreads` already can pass them and save a scan.
     """
-    spreads = column_spreads(table, columns)
+    spreads = spreads or column_spreads(table, columns)
 
     def width(spread: Row) -> float:
         return (spread.high - spread.low) / bins
@@ -86,13 +94,16 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int, *, upper_edg
     )
 
 
-def density_curves(table: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
+def density_curves(
+    table: DataFrame, columns: Sequence[str], points: int = 200, *, spreads: Mapping[str, Row] | None = None
+) -> DataFrame:
     """Gaussian kernel density of each column, with Scott's bandwidth, at evenly spaced prices.
 
     All values count, but they are first pooled into narrow cells, so the kernel is evaluated per cell
     rather than per row. A column needs two different values to have a curve.
     """
-    spreads = {name: spread for name, spread in column_spreads(table, columns).items() if spread.low < spread.high}
+    spreads = spreads or column_spreads(table, columns)
+    spreads = {name: spread for name, spread in spreads.items() if spread.low < spread.high}
     low = _per_column(spreads, lambda spread: spread.low, "double")
     step = _per_column(spreads, lambda spread: (spread.high - spread.low) / (points - 1), "double")
     bandwidth = _per_column(spreads, lambda spread: spread.deviation * spread.n**-0.2, "double")

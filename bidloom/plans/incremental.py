@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,19 @@ from bidloom.session import materialize
 from bidloom.sources.store import Load, Table
 
 
-def accumulate(table: Table, increments: DataFrame, keys: Sequence[str], load: Load, day: Column | None = None) -> None:
+def accumulate(
+    table: Table,
+    increments: DataFrame,
+    keys: Sequence[str],
+    load: Load,
+    day: Column | None = None,
+    merges: Mapping[str, Callable[[str], Column]] | None = None,
+) -> None:
     """Add ``increments`` to a table of sums per ``keys``, unless it already holds this load.
 
     The sums and the mark of the load are committed together, so a load counts once wherever a run stops.
     With ``day`` the table is stored by day, and only the days that have increments are read and written.
+    ``merges`` names the columns that another aggregate than the sum combines.
     """
     if table.holds(load):
         return
@@ -25,7 +33,7 @@ def accumulate(table: Table, increments: DataFrame, keys: Sequence[str], load: L
         return
 
     def added_to(stored: DataFrame, more: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in more.columns if name not in keys)
+        sums = ((merges or {}).get(name, F.sum)(name).alias(name) for name in more.columns if name not in keys)
         return stored.unionByName(more).groupBy(*keys).agg(*sums)
 
     if day is None:

@@ -10,7 +10,7 @@ from bidloom.operators import distributions, drift, profiling
 from bidloom.operators.splits import split_periods
 from bidloom.plans.preprocess import processed_log
 from bidloom.session import side_by_side
-from bidloom.sources.store import Store
+from bidloom.sources.store import DayRange, Store
 
 logger = logging.getLogger(__name__)
 
@@ -18,22 +18,23 @@ PRICE_COLUMNS = ("bid_price", "cost")
 PRICE_BINS = 50
 
 
-def explore(store: Store) -> DataFrame:
+def explore(store: Store, days: DayRange = DayRange()) -> DataFrame:
     """Replace the exploratory report and the price histograms and density curves that go with it."""
-    processed = processed_log(store)
+    processed = processed_log(store, days)
     report, bins, densities = map(store.report, ["exploration", "price_histograms", "price_densities"])
+    spreads = distributions.column_spreads(processed, PRICE_COLUMNS)
     side_by_side(
         store.spark,
         lambda: report.replace(profiling.exploration_report(processed)),
-        lambda: bins.replace(distributions.histograms(processed, PRICE_COLUMNS, PRICE_BINS)),
-        lambda: densities.replace(distributions.density_curves(processed, PRICE_COLUMNS)),
+        lambda: bins.replace(distributions.histograms(processed, PRICE_COLUMNS, PRICE_BINS, spreads=spreads)),
+        lambda: densities.replace(distributions.density_curves(processed, PRICE_COLUMNS, spreads=spreads)),
     )
     return report.read()
 
 
-def report_drift(store: Store) -> DataFrame:
+def report_drift(store: Store, days: DayRange = DayRange()) -> DataFrame:
     """Compare the latest part of the processed log with the earlier one, and replace the drift report."""
-    periods, report = split_periods(processed_log(store)), store.report("drift")
+    periods, report = split_periods(processed_log(store, days)), store.report("drift")
     logger.info("Comparing %d current rows with %d reference rows", periods.current_rows, periods.reference_rows)
     report.replace(drift.drift_report(periods.rows))
     return report.read()

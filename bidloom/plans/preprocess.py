@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.calendar import event_date
 from bidloom.operators.cleaning import preprocess
 from bidloom.session import side_by_side
-from bidloom.sources.store import Store
+from bidloom.sources.store import DayRange, Store
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,6 @@ def preprocess_log(log: DataFrame, store: Store) -> DataFrame:
     return table.read()
 
 
-def processed_log(store: Store) -> DataFrame:
-    """The stored processed log. Raises ``FileNotFoundError`` if preprocessing has not run."""
-    return store.table(PROCESSED).read()
+def processed_log(store: Store, days: DayRange = DayRange()) -> DataFrame:
+    """The stored processed log, or some days of it. Raises ``FileNotFoundError`` if preprocessing has not run."""
+    return store.table(PROCESSED).read(days)

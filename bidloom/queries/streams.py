@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.models.recipes import IMPROVED
-from bidloom.operators.experiments import readout_from_totals
+from bidloom.operators.experiments import PROFIT_EXTREMES, readout_from_totals
 from bidloom.plans.preprocess import processed_log
 from bidloom.plans.supply import SCORES, store_scores
 from bidloom.queries import inputs
@@ -45,16 +45,20 @@ def stream_sliding_publisher_ctr(spark: SparkSession, folder: str) -> DataFrame:
     return _tracked(spark, folder, jobs.THREE_DAY_CTR)
 
 
-def stream_arm_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The running totals of each experiment arm."""
+def _arm_totals(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.empty_store(spark)
     jobs.count_arms(backfill(spark, folder, "experiment_log"), store).awaitTermination()
     return store.table(jobs.ARM_TOTALS).read()
 
 
+def stream_arm_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The running totals of each experiment arm."""
+    return _arm_totals(spark, folder).drop(*PROFIT_EXTREMES)
+
+
 def stream_experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
     """Every live experiment's rate and profit tests, read off the running totals instead of the log."""
-    return readout_from_totals(stream_arm_counts(spark, folder), read_table(spark, folder, "experiments"))
+    return readout_from_totals(_arm_totals(spark, folder), read_table(spark, folder, "experiments"))
 
 
 def stream_supply_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,9 +124,9 @@ def _typed(name: str, data_type) -> Column:
     return F.when(fits & (F.abs(value) < float("inf")) if data_type == DOUBLE else fits, value)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The typed rows of the good lines."""
-    return judged.where(F.col("reason").isNull()).select("line_id", *AUCTION_COLUMNS, "delivery_date")
+def accepted(judged: DataFrame, *more_columns: str) -> DataFrame:
+    """The typed rows of the good lines, with any more columns of those lines."""
+    return judged.where(F.col("reason").isNull()).select("line_id", *AUCTION_COLUMNS, "delivery_date", *more_columns)
 
 
 def rejected(judged: DataFrame) -> DataFrame:

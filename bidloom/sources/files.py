@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,13 +37,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The name that sorts last among a folder's entries that match a glob pattern."""
-    system, location = _resolve(spark, f"{folder}/{pattern}")
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one small JSON file."""
     system, location = _resolve(spark, path)
@@ -65,6 +60,29 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"Another run has already written {path}")
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder under ``parent``, which is made here and removed again when the block ends."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def install(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished ``draft`` the content of the file at ``path``, in one step where the file system allows."""
+    (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if system.exists(target) and system.getFileStatus(target).isDirectory():
+        raise IsADirectoryError(f"{path} is a folder, where a file should be")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short token that changes when a file under ``paths`` is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -7,52 +7,61 @@ table. Here every write goes to a fresh folder, and counts only once a small man
     <store>/tables/<name>/data/00000007-5c1e9a02/    plain Parquet, or CSV under <store>/reports
 
 Readers therefore see the old result or the new one, never a mixture. Nothing is deleted: a retention job
-can expire what :meth:`Table.superseded_folders` lists. Only one application may write a name at a time.
+can expire what :meth:`Table.superseded_folders` lists, but must leave the manifests. Only one application may
+write a name at a time, and a table belongs either to one stream or to the batch jobs.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Container, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidloom.session import side_by_side
-from bidloom.sources import files
-
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
-}
-_READ_OPTIONS = {
-    "parquet": {},
-    # With a null marker that no text uses, an empty field is null while "" stays empty text.
-    "csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "nullValue": "\0"},
-}
+from bidloom.sources import csv_files, files
+
+_WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
+_READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 _DAY_PREFIX = "day="
 
+STREAM_PREFIX = "stream:"
+_BATCH_JOBS = "batch jobs"
+
 _commit_lock = threading.Lock()
+# The latest version that this process has seen at each path, from which the search for a later one starts.
+_seen_versions: dict[str, int] = {}
 
 
 class Load(NamedTuple):
     """Names a piece of input, so that a table can tell whether it already holds it.
 
-    The pieces of one ``source``, such as a stream's batches, must come with rising ``sequence``.
+    The pieces of one ``source``, such as a stream's batches, must come with rising ``sequence``. ``origin`` tells
+    apart what may come under the same name: a stream's checkpoints, or the versions of a delivery.
     """
 
     source: str
     sequence: int = 0
+    origin: str = ""
+
+
+@dataclass(frozen=True)
+class DayRange:
+    """The days from ``first`` to ``last``, both included."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
 
 
 @dataclass(frozen=True)
@@ -66,24 +75,39 @@ class Versioned:
         """Whether any write has been completed."""
         return self._version() > 0
 
-    def manifest(self) -> dict[str, Any]:
-        """The latest manifest. Raises ``FileNotFoundError`` if there is none."""
-        version = self._version()
-        if not version:
+    def manifest(self, version: int | None = None) -> dict[str, Any]:
+        """The latest manifest, or that of an earlier ``version``. Raises ``FileNotFoundError`` if there is none."""
+        path = self._manifest_path(version or self._version())
+        if not files.exists(self.spark, path):
             raise FileNotFoundError(f"Nothing is stored at {self.path}; run the job that writes it first.")
-        return files.read_json(self.spark, f"{self.path}/manifests/{version:08d}.json")
+        return files.read_json(self.spark, path)
 
     def fresh_folder(self) -> str:
         """An unused folder, relative to :attr:`path`, for the next version's files."""
         return f"data/{self._version() + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, manifest: dict[str, Any]) -> None:
-        """Make ``manifest`` the latest one."""
-        files.write_json(self.spark, f"{self.path}/manifests/{self._version() + 1:08d}.json", manifest)
+    def commit(self, manifest: dict[str, Any]) -> int:
+        """Make ``manifest`` the latest one, and return its version."""
+        version = self._version() + 1
+        files.write_json(self.spark, self._manifest_path(version), manifest)
+        return version
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:08d}.json"
 
     def _version(self) -> int:
-        latest = files.last_name(self.spark, f"{self.path}/manifests", "*.json")
-        return int(latest.removesuffix(".json")) if latest else 0
+        """Versions have no gaps, so doubling steps and a bisection find the latest without listing them."""
+
+        def absent(version: int) -> bool:
+            return version > 0 and not files.exists(self.spark, self._manifest_path(version))
+
+        seen, step = _seen_versions.get(self.path, 0), 1
+        latest = 0 if absent(seen) else seen
+        while not absent(latest + step):
+            latest, step = latest + step, 2 * step
+        latest += bisect_left(range(latest + 1, latest + step), True, key=absent)
+        _seen_versions[self.path] = latest
+        return latest
 
 
 @dataclass(frozen=True)
@@ -92,20 +116,27 @@ class Table(Versioned):
 
     format: str = "parquet"
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows, or those of some ``days`` of a table that is stored by day."""
+    def read(self, days: Container[date] | None = None) -> DataFrame:
+        """The current rows. Given a list or range of ``days``, the folders of other days are not even listed."""
         manifest = self.manifest()
-        folders = [folder for folder in manifest["folders"] if days is None or _day_of(folder) in days]
-        reader = self.spark.read.format(self.format).schema(manifest["schema"])
-        return reader.options(**_READ_OPTIONS[self.format]).load([f"{self.path}/{name}" for name in folders])
+        return self._load(manifest, [name for name in manifest["folders"] if days is None or _day_of(name) in days])
 
-    def loads(self) -> dict[str, int]:
-        """The sources with which completed writes were marked, each with its latest sequence number."""
-        return self._current()["loads"]
+    def loads(self) -> dict[str, Load]:
+        """The latest load of each source with which completed writes were marked."""
+        return {source: Load(source, *mark) for source, mark in self._current()["loads"].items()}
 
     def holds(self, load: Load) -> bool:
-        """Whether a completed write was marked with this load, or a later one of its source."""
-        return self.loads().get(load.source, -1) >= load.sequence
+        """Whether a completed write was marked with this load, or a later one of its source.
+
+        Raises ``ValueError`` if the source's loads have come from another origin, whose numbers mean other pieces.
+        """
+        held = self.loads().get(load.source)
+        if held and held.origin != load.origin:
+            raise ValueError(
+                f"{self.path} was filled by {load.source} from another checkpoint. "
+                "Restore that checkpoint, or start again in a new store."
+            )
+        return held is not None and held.sequence >= load.sequence
 
     def replace(self, rows: DataFrame, day: Column | None = None, loads: Iterable[Load] = ()) -> None:
         """Let ``rows`` take the place of the whole table."""
@@ -119,6 +150,23 @@ class Table(Versioned):
         """Add ``rows`` to the table."""
         self._write(rows, day, loads, keeps=lambda folder: True)
 
+    def compact(self) -> int:
+        """Rewrite what appends have spread over several folders as one, per day if the table is stored by day.
+
+        Rows, loads and owner stay the same, so a stream can go on afterwards. Returns how many folders it replaced.
+        """
+        manifest = self.manifest()
+        per_day = Counter(map(_day_of, manifest["folders"]))
+        scattered = {name for name in manifest["folders"] if per_day[_day_of(name)] > 1}
+        if scattered:
+            rows, day = self._load(manifest, sorted(scattered)), None
+            if None in per_day:
+                rows = rows.hint("rebalance")
+            else:
+                day = F.regexp_extract("_metadata.file_path", r"(\d{4}-\d\d-\d\d)/[^/]*$", 1)
+            self._write(rows, day, (), keeps=lambda folder: folder not in scattered, owner=manifest["owner"])
+        return len(scattered)
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes from which the table reads nothing any more."""
         in_use = {folder.split("/")[1] for folder in self._current()["folders"]}
@@ -131,9 +179,22 @@ class Table(Versioned):
         except FileNotFoundError:
             return {"folders": [], "loads": {}}
 
-    def _write(self, rows: DataFrame, day: Column | None, loads: Iterable[Load], keeps: Callable[[str], bool]) -> None:
+    def _load(self, manifest: dict[str, Any], folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.format(self.format).schema(manifest["schema"])
+        return reader.options(**_READ_OPTIONS[self.format]).load([f"{self.path}/{name}" for name in folders])
+
+    def _write(
+        self, rows: DataFrame, day: Column | None, loads: Iterable[Load], keeps: Callable[[str], bool], owner: str = ""
+    ) -> None:
+        marks = {source: mark for source, *mark in loads}
+        owner = owner or next((source for source in marks if source.startswith(STREAM_PREFIX)), _BATCH_JOBS)
+        if (present_owner := self._current().get("owner", owner)) != owner:
+            raise ValueError(f"{self.path} belongs to {present_owner}; give {owner} another store.")
+
         folder = self.fresh_folder()
-        writer = rows.write if day is None else rows.withColumn("day", day).write.partitionBy("day")
+        # Gathered by day, the files follow the size of the days and not the number of tasks. Spark splits a large day.
+        laid_out = rows if day is None else rows.withColumn("day", day).hint("rebalance", "day")
+        writer = laid_out.write if day is None else laid_out.write.partitionBy("day")
         writer.format(self.format).options(**_WRITE_OPTIONS[self.format]).save(f"{self.path}/{folder}")
         written = [folder]
         if day is not None:
@@ -141,12 +202,13 @@ class Table(Versioned):
             written = [f"{folder}/{name}" for name in names if name.startswith(_DAY_PREFIX)]
         with _commit_lock:
             current = self._current()
-            folders = [*filter(keeps, current["folders"]), *written]
-            self.commit({"folders": folders, "loads": current["loads"] | dict(loads), "schema": rows.schema.toDDL()})
+            folders, all_marks = [*filter(keeps, current["folders"]), *written], current["loads"] | marks
+            self.commit({"folders": folders, "loads": all_marks, "owner": owner, "schema": rows.schema.toDDL()})
 
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition(_DAY_PREFIX)[2])
+def _day_of(folder: str) -> date | None:
+    _, by_day, day = folder.rpartition(_DAY_PREFIX)
+    return date.fromisoformat(day) if by_day else None
 
 
 @dataclass(frozen=True)

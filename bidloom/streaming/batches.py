@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.session import scratch_folder
+from bidloom.sources import files
 from bidloom.sources.schemas import INPUT_TABLES
-from bidloom.sources.store import Load, Store
+from bidloom.sources.store import STREAM_PREFIX, Load, Store
 from bidloom.sources.tables import read_table, table_path
 
 
@@ -43,11 +44,13 @@ def for_each_batch(
     The stream runs at the interval ``every``, such as ``"1 minute"``; without one it takes what is there and
     ends. Its progress is kept in the store. After a stop Spark repeats the unfinished batch under the same
     number, so a ``handle`` that marks its writes with the load, and skips a load that is held, acts once.
+    A load also names its checkpoint, because a new one numbers other batches from 0 again.
     """
+    checkpoint = f"{store.root}/streams/{name}"
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        query_id = files.read_json(store.spark, f"{checkpoint}/metadata")["id"]
+        handle(batch, Load(f"{STREAM_PREFIX}{name}", number, query_id))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, Load(f"stream:{name}", number)))
-        .option("checkpointLocation", f"{store.root}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bidloom.distributed.lookup import measured_keys
 from bidloom.functions.calendar import event_date
 from bidloom.operators import click_rates, experiments, supply
 from bidloom.operators.cleaning import distinct_requests, preprocess
@@ -23,7 +24,7 @@ from bidloom.plans.preprocess import PROCESSED
 from bidloom.plans.supply import SCORES
 from bidloom.session import materialize, side_by_side
 from bidloom.sources import bid_requests
-from bidloom.sources.store import Load, Store
+from bidloom.sources.store import Load, Store, Table
 from bidloom.streaming.batches import for_each_batch
 
 ARM_TOTALS = "arm_totals"
@@ -34,23 +35,29 @@ REFUSED_REQUESTS = "streamed_refusals"
 
 
 def clean_auctions(auctions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each fraud-free request to the processed log once, however late its copies come.
-
-    Copies share their timestamp, so only the stored ids of the batch's own days need to be checked.
-    """
+    """Append each fraud-free request to the processed log once, however late its copies come."""
     table = store.table(PROCESSED)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        if table.holds(load):
-            return
-        fresh = distinct_requests(preprocess(batch))
-        if table.exists():
-            fresh = fresh.join(table.read(days_of(batch, event_date())), "request_id", "left_anti")
-        table.append(fresh, event_date(), [load])
+        if not table.holds(load):
+            table.append(not_yet_stored(distinct_requests(preprocess(batch)), table), event_date(), [load])
 
     return for_each_batch(auctions, store, PROCESSED, handle, every)
 
 
+def not_yet_stored(requests: DataFrame, table: Table) -> DataFrame:
+    """The requests that a table stored by day lacks.
+
+    Copies share their timestamp, so only the ids of the requests' own days are scanned. They are cut down to those
+    of the requests during the scan, so what is shuffled follows the size of the batch and not that of the log.
+    """
+    if not table.exists():
+        return requests
+    requests = materialize(requests)
+    stored = table.read(days_of(requests, event_date())).select("request_id")
+    return requests.join(stored.join(measured_keys(requests, "request_id"), "request_id", "semi"), "request_id", "anti")
+
+
 def answer_requests(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append a response for each valid bid request and quarantine the others.
 
@@ -104,7 +111,8 @@ def count_arms(experiment_log: DataFrame, store: Store, every: str | None = None
     """Keep the totals per experiment arm up to date."""
 
     def handle(batch: DataFrame, load: Load) -> None:
-        accumulate(store.table(ARM_TOTALS), experiments.arm_totals(batch), ["experiment_id", "variant"], load)
+        totals, keys = experiments.arm_totals(batch), ["experiment_id", "variant"]
+        accumulate(store.table(ARM_TOTALS), totals, keys, load, merges=experiments.PROFIT_EXTREMES)
 
     return for_each_batch(experiment_log, store, ARM_TOTALS, handle, every)
 
@@ -117,6 +125,6 @@ def score_supply(
 
     def handle(batch: DataFrame, load: Load) -> None:
         accumulate(totals, supply.entity_totals(batch), supply.ENTITY_KEY, load)
-        scores.replace(supply.score_totals(totals.read(), weights))
+        scores.replace(supply.score_totals(totals.read(), weights), loads=[load])
 
     return for_each_batch(auctions, store, SCORES, handle, every)

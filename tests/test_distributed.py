@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.distributed.fanout import under_each_setting
-from bidloom.distributed.lookup import Lookup, attach
+from bidloom.distributed.lookup import DEFAULT_BROADCAST_BYTES, Lookup, attach
 from bidloom.distributed.ordering import find_cuts, first_rows, with_positions, with_running_sums, with_tie_breaker
 from tests.helpers import assert_same_rows, column, frame, physical_plan
 
@@ -103,6 +103,15 @@ def test_a_small_lookup_is_broadcast(attached):
     assert "BroadcastHashJoin" in physical_plan(attached())
 
 
+@pytest.mark.parametrize("budget_share, broadcasts", [(1.0, 2), (0.5, 1)])
+def test_lookups_share_one_broadcast_budget(spark, budget_share, broadcasts):
+    shares = {"a": 0.7, "b": 0.2, "c": 0.4}
+    row = frame(spark, [("x", "x", "x")], "a string, b string, c string")
+    lookups = [Lookup(row.select(key), key, DEFAULT_BROADCAST_BYTES * share) for key, share in shares.items()]
+    joined = attach(row, *lookups, budget_share=budget_share)
+    assert physical_plan(joined).rpartition("== Initial Plan ==")[2].count("BroadcastHashJoin") == broadcasts
+
+
 def test_a_large_lookup_is_shuffled_with_hot_keys_spread(as_if_large, attached):
     result = attached()
     assert "Broadcast" not in physical_plan(result)

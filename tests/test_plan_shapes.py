@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from bidloom.operators.cleaning import distinct_requests
 from bidloom.operators.splits import split_periods
 from bidloom.queries import bidding, evaluation, experiments, exploration, features, ingestion, inputs, supply
-from tests.helpers import physical_plan
+from bidloom.sources.tables import read_table
+from tests.helpers import physical_plan, rows_shuffled
 
 
 @pytest.fixture
@@ -49,5 +51,15 @@ def test_no_cross_join_and_no_python(final_plan, query):
     assert not re.search("Cartesian|NestedLoop|Python", final_plan(query))
 
 
+def test_copies_are_dropped_by_one_shuffle_without_a_sort(final_plan):
+    plan = final_plan(lambda spark, folder: distinct_requests(inputs.processed_log(spark, folder)))
+    assert len(re.findall(r"\bExchange", plan)) == 1 and "Sort" not in plan
+
+
+def test_the_sample_ratio_check_shuffles_one_unit_per_row_at_most(spark, odd_folder):
+    rows = read_table(spark, str(odd_folder), "experiment_log").count()
+    assert rows_shuffled(experiments.sample_ratio_check(spark, str(odd_folder))) <= rows
+
+
 def test_a_filtered_payload_is_parsed_once(final_plan):
     assert final_plan(features.bid_request_features).count("from_json") == 1

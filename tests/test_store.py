@@ -1,11 +1,13 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from bidloom.sources import files
-from bidloom.sources.store import Load, Store
+from bidloom.sources import store as store_module
+from bidloom.sources.store import DayRange, Load, Store
 from tests.helpers import START, assert_same_rows, column, frame
 
 DAYS = [date(2025, 6, day) for day in (1, 2, 3)]
@@ -48,6 +50,44 @@ def test_days_are_replaced_and_read_on_their_own(spark, store):
     assert table.read(DAYS[2:]).collect() == []
 
 
+def test_files_follow_the_days_and_not_the_tasks_and_a_range_reads_only_its_days(spark, store, either_size):
+    table = store.table("daily")
+    rows = spark.range(600, numPartitions=16).withColumn("on_day", F.date_add(F.lit(DAYS[0]), F.expr("int(id % 3)")))
+    table.replace(rows, F.col("on_day"))
+    assert len(table.read().inputFiles()) == 3
+    recent = table.read(DayRange(first=DAYS[1]))
+    assert sorted(Path(file).parent.name for file in recent.inputFiles()) == [f"day={day}" for day in DAYS[1:]]
+    assert recent.count() == 400
+
+
+def test_the_latest_of_many_versions_is_found_without_listing_them(store, monkeypatch):
+    progress = store.progress("busy")
+    manifests = Path(progress.path, "manifests")
+    manifests.mkdir(parents=True)
+    for version in range(1, 1_001):
+        (manifests / f"{version:08d}.json").write_text(f'{{"number": {version}}}')
+    probes = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probes)
+    monkeypatch.delattr(files, "names_in")
+    assert progress.manifest() == {"number": 1_000} and probes.call_count <= 22
+    probes.reset_mock()
+    assert progress.commit({"number": 1_001}) == 1_001 and probes.call_count == 2
+    monkeypatch.setitem(store_module._seen_versions, progress.path, 5_000)
+    assert progress.manifest() == {"number": 1_001}
+
+
+@pytest.mark.parametrize("by_day", [True, False])
+def test_compaction_keeps_rows_loads_and_owner(spark, store, by_day):
+    table, day = store.table("streamed"), F.col("on_day") if by_day else None
+    rows = [(DAYS[0], 0), (DAYS[1], 1), (DAYS[1], 2), (DAYS[1], 3)]
+    for number, row in enumerate(rows):
+        table.append(frame(spark, [row], "on_day date, amount int"), day, [Load("stream:s", number)])
+    assert (table.compact(), table.compact()) == (4 - by_day, 0)
+    assert len(table.manifest()["folders"]) == 1 + by_day
+    assert_same_rows(table.read(), rows)
+    assert table.holds(Load("stream:s", 3)) and table.manifest()["owner"] == "stream:s"
+
+
 def test_a_table_remembers_its_loads(spark, store):
     table = store.table("numbers")
     table.append(spark.range(1), loads=[Load("stream", 4)])

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment, and fed late and repeated rows afterwards."""
 
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -7,16 +8,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidloom.operators.click_rates import window_clicks
+from bidloom.operators.cleaning import preprocess
+from bidloom.operators.experiments import PROFIT_EXTREMES
 from bidloom.plans import bidding
 from bidloom.plans.ingest import REFUSED_REQUESTS
-from bidloom.plans.preprocess import processed_log
-from bidloom.plans.supply import SCORES
+from bidloom.plans.preprocess import PROCESSED, preprocess_log, processed_log
+from bidloom.plans.supply import SCORES, store_scores
 from bidloom.queries import streams_sql, supply_sql
 from bidloom.sources.store import Store, Versioned
 from bidloom.sources.tables import read_table
 from bidloom.streaming import jobs
 from bidloom.streaming.batches import arriving_files, backfill, for_each_batch
-from tests.helpers import START, assert_matches_sql, assert_same_rows, auction_rows, column, write_table
+from tests.helpers import (
+    START,
+    assert_matches_sql,
+    assert_same_rows,
+    auction_rows,
+    auctions,
+    column,
+    rows_shuffled,
+    session_settings,
+    write_table,
+)
+
+
+def arm_sums(store):
+    return store.table(jobs.ARM_TOTALS).read().drop(*PROFIT_EXTREMES)
 
 
 @pytest.fixture
@@ -51,7 +68,7 @@ def run_with_a_crash(spark, tmp_path, odd_folder, monkeypatch):
         (jobs.clean_auctions, "auction_log", processed_log, streams_sql.DISTINCT_PROCESSED_LOG),
         (jobs.THREE_DAY_CTR.track, "auction_log", jobs.THREE_DAY_CTR.read, streams_sql.THREE_DAY_CTR),
         (jobs.score_supply, "auction_log", lambda store: store.table(SCORES).read(), supply_sql.ENTITY_SCORES),
-        (jobs.count_arms, "experiment_log", lambda store: store.table(jobs.ARM_TOTALS).read(), streams_sql.ARM_TOTALS),
+        (jobs.count_arms, "experiment_log", arm_sums, streams_sql.ARM_TOTALS),
     ],
     ids=["preprocess", "click rates", "supply", "arms"],
 )
@@ -69,6 +86,48 @@ def test_a_resumed_bidder_answers_like_the_batch_job(run_with_a_crash, spark, tm
     assert set(store.table(jobs.RESPONSES).read().inputFiles()).isdisjoint(answers.inputFiles())
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land one more auction and let a job catch up."""
+
+    def run(job, store, request_id):
+        rows = auction_rows({"request_id": request_id})
+        write_table(tmp_path / "landing" / f"{request_id}.parquet", "auction_log", rows)
+        job(arriving_files(spark, str(tmp_path / "landing"), "auction_log"), store).awaitTermination()
+
+    return run
+
+
+def test_a_batch_job_cannot_wipe_what_a_stream_has_stored(spark, store, deliver):
+    deliver(jobs.clean_auctions, store, "first")
+    with pytest.raises(ValueError, match="belongs to stream:auction_processed"):
+        preprocess_log(auctions(spark, {}), store)
+    deliver(jobs.clean_auctions, store, "second")
+    assert sorted(column(processed_log(store), "request_id")) == ["first", "second"]
+
+
+def test_a_stream_cannot_replace_the_scores_of_the_batch_job(spark, store, deliver):
+    store_scores(auctions(spark, {}, {}), store)
+    with pytest.raises(StreamingQueryException, match="belongs to batch jobs"):
+        deliver(jobs.score_supply, store, "first")
+    assert column(store.table(SCORES).read(), "impressions") == [2, 2]
+
+
+def test_tables_without_their_checkpoint_stop_the_stream_instead_of_losing_rows(spark, tmp_path, store, deliver):
+    deliver(jobs.clean_auctions, store, "first")
+    shutil.copytree(f"{store.root}/tables", tmp_path / "restored" / "tables")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(jobs.clean_auctions, Store(spark, str(tmp_path / "restored")), "second")
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_ids(spark, store):
+    preprocess_log(auctions(spark, *[{}] * 5_000), store)
+    batch = preprocess(auctions(spark, {}, {"request_id": "new"}))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        fresh = jobs.not_yet_stored(batch, store.table(PROCESSED))
+        assert column(fresh, "request_id") == ["new"] and rows_shuffled(fresh) == 3
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_backfill_comes_in_several_batches(spark, tmp_path, store, files):
     for part in range(files):
