@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.hashing import falls_below
 from bidloom.models.boosting import Boosting, Round
 from bidloom.models.encoding import Encoder, TrainingSet
 from bidloom.models.recipes import Recipe, recipe_of
@@ -23,6 +24,7 @@ from bidloom.sources.store import Store
 
 Classifier = LogisticRegressionModel | GBTClassificationModel
 
+_FIT_SALT = "fit_42"
 _CLASSES = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
 
@@ -40,22 +42,28 @@ class ClickModels:
             scored = classifier.transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias(name))
         return scored.drop("features")
 
-    def save(self, store: Store, name: str) -> None:
-        """Store the models; readers get the earlier ones of this ``name`` until all files are written."""
+    def save(self, store: Store, name: str) -> int:
+        """Store the models as a new version, which is returned; readers get the earlier one until it is complete."""
         place = store.models(name)
         folder = place.fresh_folder()
         parts = {"state": self.encoder.state, **self.classifiers}
         side_by_side(store.spark, *(partial(part.save, f"{place.path}/{folder}/{key}") for key, part in parts.items()))
         kinds = {key: type(classifier).__name__ for key, classifier in self.classifiers.items()}
-        place.commit({"folder": folder, "fills": dict(self.encoder.fills), "classifiers": kinds})
+        return place.commit({"folder": folder, "fills": dict(self.encoder.fills), "classifiers": kinds})
 
     @classmethod
-    def load(cls, store: Store, name: str, only: Sequence[str] = ()) -> ClickModels:
-        """Read the models saved under ``name``, or ``only`` some. Anything missing is a ``FileNotFoundError``."""
+    def load(
+        cls, store: Store, name: str, only: Sequence[str] = (), version: int | None = None, budget_share: float = 1.0
+    ) -> ClickModels:
+        """Read the latest models saved under ``name``, or ``only`` some, or an earlier ``version``.
+
+        Their lookups may use ``budget_share`` of the broadcast budget. Anything missing is a ``FileNotFoundError``.
+        """
         place = store.models(name)
-        manifest = place.manifest()
+        manifest = place.manifest(version)
         folder, kinds = f"{place.path}/{manifest['folder']}", manifest["classifiers"]
-        encoder = Encoder(FeatureState.load(store.spark, f"{folder}/state"), manifest["fills"])
+        state = replace(FeatureState.load(store.spark, f"{folder}/state"), budget_share=budget_share)
+        encoder = Encoder(state, manifest["fills"])
         classifiers = {}
         for key in only or kinds:
             if key not in kinds or not files.exists(store.spark, f"{folder}/{key}"):
@@ -71,13 +79,20 @@ def training_split(processed: DataFrame) -> StratifiedSplit:
     return split_by_class(processed.select(columns))
 
 
+def requests_to_fit(split: StratifiedSplit, max_rows: int | None) -> DataFrame:
+    """All training requests, or a repeatable sample of about ``max_rows`` of them if there are more."""
+    if max_rows is None:
+        return split.only(TRAIN)
+    return split.only(TRAIN).where(falls_below("request_id", _FIT_SALT, max_rows / max(split.size(TRAIN), 1)))
+
+
 def fit_recipe(recipe: Recipe, split: StratifiedSplit) -> tuple[ClickModels, dict[str, list[Round]]]:
     """Fit the encoder and then all learners at once on the training requests.
 
     Also returns the rounds of each model that stops early, which is all that the validation requests decide.
     """
     encoder = Encoder.fit(split.only(TRAIN), recipe.features)
-    training = TrainingSet.of(split.only(TRAIN), encoder)
+    training = TrainingSet.of(requests_to_fit(split, recipe.max_fit_rows), encoder)
     rounds = {}
 
     def fit(name: str) -> Classifier:
@@ -92,9 +107,10 @@ def fit_recipe(recipe: Recipe, split: StratifiedSplit) -> tuple[ClickModels, dic
     return ClickModels(encoder, dict(zip(recipe.learners, classifiers))), rounds
 
 
-def load_model(store: Store, model_name: str) -> ClickModels:
-    """Read one saved model by its own name."""
-    return ClickModels.load(store, recipe_of(model_name).name, only=[model_name])
+def load_model(store: Store, saved_name: str) -> ClickModels:
+    """Read one saved model: the latest of a name such as ``xgb_v2``, or a version of it such as ``xgb_v2@3``."""
+    name, _, version = saved_name.partition("@")
+    return ClickModels.load(store, recipe_of(name).name, only=[name], version=int(version) if version else None)
 
 
 def predict_ctr(requests: DataFrame, model: ClickModels) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.numeric import total
 from bidloom.operators.features import LABEL, FeatureState, feature_column, with_own_features
 from bidloom.operators.splits import balanced_weight
 from bidloom.session import materialize
@@ -17,14 +18,16 @@ from bidloom.session import materialize
 # The features that can be missing; all others have a fallback of their own.
 OPTIONAL_FEATURES = ("hour_of_day", "day_of_week", "floor_price", "bid_price", "bid_to_floor_ratio", "bid_surplus")
 
-# A fit makes hundreds of passes, so a task should get enough rows to outweigh its start-up cost.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 1_000_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Over how many tasks to spread that many feature vectors."""
-    worth_a_core = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(math.ceil(rows / _MOST_ROWS_PER_TASK), worth_a_core, 2)
+def task_count(rows: int) -> int:
+    """Over how many tasks to spread that many feature vectors.
+
+    Spark's trees sample within each task, so this follows from the rows alone and never from the cluster. A fit
+    makes hundreds of passes; tasks grow in number and size together, so that each outweighs its start-up cost.
+    """
+    return max(math.ceil(rows / _MOST_ROWS_PER_TASK), math.ceil(math.sqrt(rows) / 50), 2)
 
 
 @dataclass(frozen=True)
@@ -64,18 +67,19 @@ class TrainingSet:
         return self.misses + self.clicks
 
     @classmethod
-    def of(cls, history: DataFrame, encoder: Encoder) -> TrainingSet:
-        """Encode the labelled rows of ``history``.
+    def of(cls, history: DataFrame, encoder: Encoder, copies: str | None = None) -> TrainingSet:
+        """Encode the labelled rows of ``history``, each standing for one row or as many as its column ``copies`` says.
 
         Spark ML samples by a row's place in its partition, so the rows are laid out by request id: the same
         requests then give the same model, however they were stored.
         """
         labelled = history.where(F.col(LABEL).isin(0, 1))
-        misses, clicks = labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
-        label, weight = F.col(LABEL).cast("double"), balanced_weight(misses, clicks)
+        times = F.col(copies) if copies else F.lit(1)
+        misses, clicks = labelled.agg(*(total(F.when(F.col(LABEL) == label, times)) for label in (0, 1))).first()
+        label, weight = F.col(LABEL).cast("double"), balanced_weight(misses, clicks) * times
         rows = (
             encoder.encode(labelled)
-            .repartition(task_count(history.sparkSession, misses + clicks), "request_id")
+            .repartition(task_count(misses + clicks), "request_id")
             .sortWithinPartitions("request_id")
             .select("features", label.alias("label"), weight.alias("weight"))
         )

@@ -92,13 +92,14 @@ class FeatureState:
 
     ``categories`` has one row per column and value. Missing text shares its ``code`` with the literal
     ``nan``, but adds nothing to that value's ``freq``, ``labelled_rows`` or ``ctr``. ``column_bytes`` gives
-    the measured size of each column's rows.
+    the measured size of each column's rows, and ``budget_share`` how much of the broadcast budget they may take.
     """
 
     features: Sequence[str]
     categories: DataFrame
     global_ctr: float | None
     column_bytes: Mapping[str, int]
+    budget_share: float = 1.0
 
     @classmethod
     def fit(cls, history: DataFrame, features: Sequence[str] = IMPROVED_FEATURES) -> FeatureState:
@@ -183,7 +184,8 @@ class FeatureState:
 
         lookups = {column: lookup(column) for column in self.column_bytes}
         keys = {found.key: _text(column) for column, found in lookups.items()}
-        joined = attach(with_own_features(requests).withColumns(keys), *lookups.values())
+        keyed = with_own_features(requests).withColumns(keys)
+        joined = attach(keyed, *lookups.values(), budget_share=self.budget_share)
         return joined.withColumns({name: value(name, source) for name, source in learnt.items()}).drop(*keys)
 
     def matrix(self, requests: DataFrame, key: str = "request_id") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from bidloom.plans import bidding, daily, ingest, monitoring, preprocess, supply, training
 from bidloom.plans.chain import run_chain
+from bidloom.queries import daily as daily_queries
 from bidloom.queries import ingestion_sql, inputs, inputs_sql, supply_sql
+from bidloom.session import side_by_side
 from bidloom.sources.deliveries import HEADER
 from bidloom.sources.schemas import INPUT_TABLES
 from bidloom.sources.tables import read_table
@@ -84,6 +87,22 @@ def test_a_late_file_joins_its_date_without_doubling_the_quarantine(spark, store
     assert_same_rows(quarantine, [("2025-06-01/a.csv", 3), ("2025-06-01/b.csv", 2)])
 
 
+def test_a_repaired_file_is_merged_again_even_back_to_an_earlier_state(spark, store, tmp_path):
+    arrivals = tmp_path / "deliveries" / "delivery_date=2025-06-01"
+    arrivals.mkdir(parents=True)
+
+    def merged_with(*lines):
+        (arrivals / "a.csv").write_text("\n".join([HEADER, *lines]))
+        merged = ingest.merge_deliveries(auctions(spark), read_table(spark, str(tmp_path), "auction_csv_lines"), store)
+        return dict(merged.select("request_id", "os").collect()), store.table(ingest.REJECTED_LINES).read().count()
+
+    wrong, right, other = (csv_line({**AUCTION, "request_id": key, "os": os}) for key, os in ("aw", "ar", "bo"))
+    assert merged_with("bad", wrong) == ({"a": "w"}, 1)
+    assert merged_with(other, right) == ({"a": "r", "b": "o"}, 0)
+    assert merged_with("bad", wrong) == ({"a": "w", "b": "o"}, 1)
+    assert merged_with(right) == ({"a": "r", "b": "o"}, 0)
+
+
 def test_rolling_up_in_overlapping_days_counts_each_load_once(store, log, odd_folder):
     for load in (0, 1, 0, 2, 2):
         totals = supply.roll_up(log.where(F.crc32("request_id") % 3 == load), store, f"load {load}")
@@ -163,6 +182,16 @@ def test_the_daily_run_survives_a_stop(store, planted_folder, trained, monkeypat
     assert_same_rows(store.report(metrics).read(), trained.report(metrics).read())
 
 
+def test_the_daily_queries_report_every_result(spark, planted_folder, monkeypatch):
+    monkeypatch.setattr(daily_queries, "IMPROVED", QUICK_IMPROVED)
+    jobs = (daily_queries.daily_job, daily_queries.daily_retrain_job)
+    runs = (partial(job, spark, str(planted_folder)) for job in jobs)
+    readout, retraining = (by_key(result, "result_name") for result in side_by_side(spark, *runs))
+    assert (len(readout), len(retraining)) == (6, 5)
+    assert all(row.row_count and row.check_value for row in (*readout.values(), *retraining.values()))
+    assert retraining["auction_processed"].check_value != readout["auction_processed"].check_value
+
+
 def test_failed_training_does_not_hold_back_the_scores(store, planted_folder, monkeypatch):
     def run():
         return by_key(daily.daily_retraining(str(planted_folder), store, QUICK_IMPROVED), "result_name")

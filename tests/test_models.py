@@ -2,24 +2,34 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bidloom.models import boosting
 from bidloom.models.boosting import Boosting, Round
-from bidloom.models.click_models import ClickModels, load_model, training_split
+from bidloom.models.click_models import (
+    ClickModels,
+    fit_recipe,
+    load_model,
+    predict_ctr,
+    requests_to_fit,
+    training_split,
+)
 from bidloom.models.encoding import Encoder, TrainingSet
 from bidloom.models.logistic import Logistic
 from bidloom.operators.features import BASELINE_FEATURES, IMPROVED_FEATURES
 from bidloom.plans import training
 from bidloom.plans.preprocess import preprocess_log
 from bidloom.queries import features_sql, inputs, inputs_sql, models
-from tests.helpers import assert_same_rows, auctions, by_key, column, run_sql
+from tests.helpers import assert_same_rows, auctions, by_key, column, run_sql, session_settings
 from tests.planted import QUICK_BASELINE, QUICK_IMPROVED, average_precision, pairwise_auc
 
+PARALLELISM_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
 SMALL_TREES = Boosting(trees=4, depth=2, learning_rate=0.3, row_share=0.8, feature_share=0.7)
 
 
@@ -134,6 +144,17 @@ def test_later_outcomes_do_not_reach_the_backtest(spark, store, planted_folder):
     assert_same_rows(*(result.drop("actual_click") for result in results))
 
 
+def test_every_copy_of_a_request_teaches_the_backtest(spark, store):
+    rows = [{"bid_price": number % 4 + 0.0, "actual_click": int(number % 3 == 0)} for number in range(30)]
+    copied, renamed = (
+        auctions(spark, *rows, *({**rows[3], "request_id": f"a{number * own_ids}"} for number in range(10)))
+        for own_ids in (False, True)
+    )
+    results = (training.backtest(log, store, ["bid_price", "os"]).orderBy("request_id") for log in (copied, renamed))
+    with_copies, with_twins = (column(result, "predicted_ctr") for result in results)
+    assert with_copies == pytest.approx(with_twins, abs=1e-4)
+
+
 @pytest.mark.parametrize("label, probability", [(0, 0.0), (None, 0.06)])
 def test_a_history_without_clicks_still_gives_probabilities(spark, store, label, probability):
     result = training.backtest(auctions(spark, *[{"actual_click": label}] * 10), store)
@@ -156,9 +177,10 @@ def test_training_on_featureless_requests_gives_a_model_without_splits(spark, st
     ],
 )
 def test_rounds_end_when_patience_runs_out(precisions, last, best):
-    rounds, kept = boosting.until_stop([Round(n, 9, p, 0.5) for n, p in enumerate(precisions, 1)], patience=2)
-    assert (len(rounds), kept) == (last, best)
-    assert [r.boost_round for r in rounds if r.is_best] == [best]
+    measure = Mock(side_effect=lambda block: [Round(number, 9, precisions[number - 1], 0.5) for number in block])
+    rounds = boosting.until_stop(measure, trees=len(precisions), patience=2)
+    assert (len(rounds), boosting.best_round(rounds)) == (last, best)
+    assert [number for call in measure.call_args_list for number in call.args[0]] == list(range(1, last + 1))
 
 
 @pytest.fixture(scope="module")
@@ -168,27 +190,28 @@ def prepared(spark, planted_folder):
     return split, encoder, TrainingSet.of(split.only("train"), encoder)
 
 
-def test_each_traced_round_is_what_a_model_of_that_many_trees_scores(prepared, monkeypatch):
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_BLOCK", 3)
+def test_each_traced_round_is_what_a_model_of_that_many_trees_scores(prepared):
     split, encoder, training_set = prepared
     validation, whole = split.only("validation"), SMALL_TREES.fit(training_set)
-    for traced in boosting.trace(whole, encoder.encode(validation)):
+    blocks = [boosting.measure_rounds(whole, encoder.encode(validation), block) for block in (range(1, 4), range(4, 5))]
+    for traced in blocks[0] + blocks[1]:
         trees = traced.boost_round
         stages = {"refitted": SMALL_TREES.fit(training_set, trees), "cut": boosting.first_trees(whole, trees)}
         scored = ClickModels(encoder, stages).predict(validation).toPandas()
         assert list(scored.cut) == pytest.approx(list(scored.refitted))
-        assert traced.validation_rows == len(scored)
+        assert (traced.validation_rows, stages["cut"].numFeatures) == (len(scored), 4)
         assert traced.auc_roc == pytest.approx(pairwise_auc(scored.actual_click, scored.cut))
         assert traced.avg_precision == pytest.approx(average_precision(scored.actual_click, scored.cut))
 
 
-def test_the_first_allowance_does_not_change_where_boosting_stops(prepared, monkeypatch):
+def test_the_trial_trees_do_not_change_where_boosting_stops(prepared):
     split, encoder, training_set = prepared
     learner, validation = replace(SMALL_TREES, trees=12, patience=2), encoder.encode(split.only("validation"))
     _, at_once = learner.fit_with_early_stop(training_set, validation)
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CLICK_ROOT", 0)
-    model, by_doubling = learner.fit_with_early_stop(training_set, validation)
-    assert by_doubling == at_once and len(at_once) > 3
+    with patch.object(Boosting, "fit", autospec=True, side_effect=Boosting.fit) as fit:
+        model, after_a_trial = replace(learner, trial_trees=2).fit_with_early_stop(training_set, validation)
+    assert after_a_trial == at_once and len(at_once) > 3
+    assert [call.args[2] for call in fit.call_args_list] == [2, 12]
     assert at_once[model.getNumTrees - 1].is_best
 
 
@@ -198,6 +221,45 @@ def test_the_training_set_does_not_depend_on_how_rows_are_stored(prepared):
     assert shuffled.rows.collect() == training_set.rows.collect()
 
 
+def test_a_model_does_not_depend_on_the_size_of_the_cluster(spark, data_dir):
+    split = training_split(inputs.processed_log(spark, str(data_dir / "sf0.1")))
+    assert split.size("train") > 50_000
+
+    def predictions(cores):
+        with (
+            patch.object(SparkContext, "defaultParallelism", cores),
+            session_settings(spark, dict.fromkeys(PARALLELISM_SETTINGS, str(cores))),
+        ):
+            fitted, _ = fit_recipe(replace(QUICK_IMPROVED, learners={"xgb_v2": SMALL_TREES}), split)
+            return predict_ctr(split.only("test"), fitted).select("request_id", "predicted_ctr").collect()
+
+    assert_same_rows(predictions(2), predictions(16))
+
+
+def test_a_bound_on_the_rows_to_fit_draws_a_repeatable_sample_of_the_training_requests(prepared):
+    split, _, training_set = prepared
+    few, more, bounded, unbounded = (
+        set(column(requests_to_fit(split, bound), "request_id")) for bound in (200, 600, 10**6, None)
+    )
+    assert few < more < bounded == unbounded and len(unbounded) == training_set.size
+    assert (len(few), len(more)) == pytest.approx((200, 600), abs=50)
+
+
+def test_each_logged_run_keeps_a_model_that_still_gives_its_metrics(spark, planted_folder, store, sets, monkeypatch):
+    monkeypatch.setattr(models, "IMPROVED", QUICK_IMPROVED)
+    monkeypatch.setattr(inputs, "empty_store", lambda _: store)
+    runs = by_key(models.training_run_log(spark, str(planted_folder)), "run_no", "model")
+    assert len({row.saved_model for row in runs.values()}) == 4
+    assert runs[2, "xgb_v2"][3:9] == (6, 5, 0.03, 0.8, 0.7, 2) and runs[1, "lr_v2"][3:9] == (10, *[None] * 5)
+    for name in QUICK_IMPROVED.learners:
+        first, second = runs[1, name], runs[2, name]
+        assert (first.auc_change, second.auc_change) == (None, second.auc_roc - first.auc_roc)
+        requests = inputs.raw_log(spark, str(planted_folder)).distinct()
+        scored = predict_ctr(requests, load_model(store, first.saved_model))
+        cases = scored.select("request_id", "predicted_ctr").toPandas().merge(sets[sets.split_name == "test"])
+        assert first.auc_roc == pytest.approx(pairwise_auc(cases.actual_click, cases.predicted_ctr)) != second.auc_roc
+
+
 def test_the_early_stopping_query_repeats_the_training_jobs_rounds(spark, planted_folder, trained, monkeypatch):
     monkeypatch.setattr(models, "IMPROVED", QUICK_IMPROVED)
     assert_same_rows(models.boosted_early_stopping(spark, str(planted_folder)), trained.report("xgb_v2_rounds").read())
