@@ -7,6 +7,8 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom import queries
 from bidloom.models.recipes import BIDDING_MODEL, RECIPES
 from bidloom.operators.splits import EXPERIMENT_HOLDOUT, REPLAY_HOLDOUT
-from bidloom.plans import bidding, daily, ingest, monitoring, preprocess, supply, training
+from bidloom.plans import bidding, daily, ingest, monitoring, preprocess, publishing, supply, training
 from bidloom.session import build_session
-from bidloom.sources.store import Store
+from bidloom.sources.store import DayRange, Store
 from bidloom.sources.tables import read_table
 from bidloom.streaming import jobs
 from bidloom.streaming.batches import arriving_files
@@ -64,7 +66,24 @@ def _roll_up(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _train(store: Store, args: argparse.Namespace) -> DataFrame:
-    return training.train(store, next(recipe for recipe in RECIPES if recipe.name == args.recipe))
+    recipe = next(recipe for recipe in RECIPES if recipe.name == args.recipe)
+    return training.train(store, replace(recipe, max_fit_rows=args.max_fit_rows))
+
+
+def _days(args: argparse.Namespace) -> DayRange:
+    return DayRange(args.first_day, args.last_day)
+
+
+def _export(store: Store, args: argparse.Namespace) -> DataFrame:
+    return publishing.export_processed_log(store, args.folder, _days(args))
+
+
+def _publish(store: Store, args: argparse.Namespace) -> None:
+    publishing.publish_reports(store, args.folder)
+
+
+def _compact(store: Store, args: argparse.Namespace) -> None:
+    logging.getLogger(__name__).info("Merged %d folders of %s", store.table(args.table).compact(), args.table)
 
 
 def _score(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -76,6 +95,10 @@ def _replay(store: Store, args: argparse.Namespace) -> DataFrame:
     return bidding.replay_strategies(store, holdout=REPLAY_HOLDOUT if args.holdout else None)
 
 
+def _recalibrate(store: Store, args: argparse.Namespace) -> DataFrame:
+    return bidding.replay_recalibrated(store)
+
+
 def _experiment(store: Store, args: argparse.Namespace) -> DataFrame:
     return bidding.run_experiment(store, holdout=EXPERIMENT_HOLDOUT if args.holdout else None)
 
@@ -110,13 +133,24 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _on_table(ingest.ingest_deliveries, "auction_csv_lines"), "load CSV deliveries as typed rows")
     command("merge", _merge, "upsert CSV deliveries into the stored log")
     command("preprocess", _on_table(preprocess.preprocess_log, "auction_log"), "make the processed log")
-    command("explore", lambda store, _: monitoring.explore(store), "describe the processed log", reads_input=False)
-    command("drift", lambda store, _: monitoring.report_drift(store), "check the log for drift", reads_input=False)
+    for name, job, purpose in (
+        ("explore", lambda store, args: monitoring.explore(store, _days(args)), "describe the processed log"),
+        ("drift", lambda store, args: monitoring.report_drift(store, _days(args)), "check the log for drift"),
+        ("export", _export, "write the processed log as CSV"),
+    ):
+        by_day = command(name, job, purpose, reads_input=False)
+        by_day.add_argument("--first-day", type=date.fromisoformat, default=date.min, help="leave out earlier days")
+        by_day.add_argument("--last-day", type=date.fromisoformat, default=date.max, help="leave out later days")
+    commands.choices["export"].add_argument("folder")
+    command("publish", _publish, "write the main reports as CSV files", reads_input=False).add_argument("folder")
+    command("compact", _compact, "merge the small folders of a table", reads_input=False).add_argument("table")
     command("supply", _on_table(supply.publish_scores, "auction_log"), "score publishers and exchanges")
     command("roll-up", _roll_up, "add a load of auctions to the daily totals").add_argument("load_name")
 
     train = command("train", _train, "train and save click models", reads_input=False)
     train.add_argument("recipe", choices=[recipe.name for recipe in RECIPES])
+    train.add_argument("--max-fit-rows", type=int, help="fit on a repeatable sample of about so many requests")
+    command("runs", lambda store, _: training.compare_runs(store), "compare the training runs", reads_input=False)
     score = command("score", _score, "predict clicks with saved models")
     score.add_argument("--models", nargs="+", default=[BIDDING_MODEL])
     for replayed in (
@@ -124,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
         command("experiment", _experiment, "test value bidding against static bidding", reads_input=False),
     ):
         replayed.add_argument("--holdout", action="store_true", help="use a repeatable sample of the log")
+    command("recalibrate", _recalibrate, "replay with probabilities corrected to the click rate", reads_input=False)
     command("answer", _on_table(bidding.answer_requests, "bid_requests"), "answer raw bid requests")
 
     command("daily", _on_folder(daily.daily_readout), "run preprocess, train, supply, replay and experiment")

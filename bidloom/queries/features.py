@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidloom.operators import features, splits
 from bidloom.operators.click_rates import trailing_ctr
 from bidloom.operators.features import BASELINE_FEATURES, IMPROVED_FEATURES, FeatureState
+from bidloom.operators.frequencies import Frequencies
 from bidloom.operators.responses import with_assumed_price
 from bidloom.queries import inputs
 from bidloom.session import scratch_folder
@@ -29,6 +30,21 @@ def frequency_state(spark: SparkSession, folder: str) -> DataFrame:
     return _saved_state(inputs.processed_log(spark, folder), features.FREQUENCIES).frequencies()
 
 
+def custom_frequency_encoding(
+    spark: SparkSession, folder: str, columns: Sequence[str] = ("user_id", "publisher_id", "country")
+) -> DataFrame:
+    """Frequencies of a caller's ``columns``, saved from the processed log and applied to it and to served auctions."""
+    history, location = inputs.processed_log(spark, folder), scratch_folder(spark)
+    Frequencies.fit(history, columns).save(location)
+    saved = Frequencies.load(spark, location)
+    first, second = (
+        saved.apply(batch).withColumn("batch_name", F.lit(name))
+        for name, batch in {"history": history, "served": inputs.served(spark, folder)}.items()
+    )
+    encoded = (f"{name}_freq" for name in saved.column_bytes)
+    return first.unionByName(second, allowMissingColumns=True).select("batch_name", "request_id", *encoded)
+
+
 def publisher_ctr_state(spark: SparkSession, folder: str) -> DataFrame:
     """The saved click rate of each publisher, and the overall rate for unknown ones."""
     return _saved_state(inputs.processed_log(spark, folder), [features.PUBLISHER_CTR]).publisher_rates()

@@ -130,3 +130,17 @@ SELECT 'experiment', * FROM auctions WHERE {hash_fraction("request_id || '123'")
 """
 
 TIME_POSITIONS = f"SELECT row_position, request_id, timestamp, period_name FROM ({PERIODS})"
+
+
+def _picked_frequency(column: str) -> str:
+    return f"greatest((SELECT count(*) FROM history WHERE history.{column} = batch.{column}), 1)::DOUBLE"
+
+
+PICKED_FREQUENCIES = f"""
+WITH history AS ({PROCESSED_LOG})
+SELECT batch_name, request_id, {_picked_frequency("user_id")} AS user_id_freq,
+       {_picked_frequency("publisher_id")} AS publisher_id_freq,
+       CASE WHEN batch_name = 'history' THEN {_picked_frequency("country")} END AS country_freq
+FROM (SELECT 'history' AS batch_name, * FROM history
+      UNION ALL BY NAME SELECT 'served' AS batch_name, * FROM served_auctions) AS batch
+"""

@@ -3,6 +3,7 @@ import shutil
 import pytest
 
 from bidloom import cli
+from bidloom.operators.experiments import PROFIT_EXTREMES
 from bidloom.queries import exploration_sql, ingestion_sql, inputs_sql, streams_sql
 from bidloom.streaming.jobs import ARM_TOTALS
 from tests.helpers import assert_matches_sql
@@ -19,6 +20,13 @@ def test_jobs_hand_over_through_the_output_folder(run, store, odd_folder):
     assert [store.report(name).read().count() for name in ("price_histograms", "price_densities")] == [100, 400]
 
 
+def test_some_days_are_exported(run, odd_folder, tmp_path):
+    run("preprocess", "--input", odd_folder)
+    run("compact", "auction_processed")
+    from_june = f"SELECT * FROM ({inputs_sql.PROCESSED_LOG}) WHERE timestamp >= '2025-06-01'"
+    assert_matches_sql(run("export", tmp_path / "csv", "--first-day", "2025-06-01"), from_june, odd_folder)
+
+
 def test_deliveries_are_merged(run, odd_folder):
     assert_matches_sql(run("merge", "--input", odd_folder), ingestion_sql.MERGED_LOG, odd_folder)
 
@@ -37,7 +45,7 @@ def test_a_query_is_stored_under_its_name(run, store, odd_folder):
 
 def test_a_stream_stops_when_it_has_caught_up(run, store, odd_folder):
     run("stream", "arms", "--input", odd_folder / "experiment_log*")
-    assert_matches_sql(store.table(ARM_TOTALS).read(), streams_sql.ARM_TOTALS, odd_folder)
+    assert_matches_sql(store.table(ARM_TOTALS).read().drop(*PROFIT_EXTREMES), streams_sql.ARM_TOTALS, odd_folder)
 
 
 def test_a_missing_input_ends_with_a_plain_message(spark, tmp_path, monkeypatch):

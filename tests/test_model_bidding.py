@@ -6,6 +6,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from bidloom.operators.recalibration import fit_odds_factor
 from bidloom.operators.splits import EXPERIMENT_HOLDOUT, REPLAY_HOLDOUT
 from bidloom.plans import bidding as bidding_jobs
 from bidloom.plans.ingest import REFUSED_REQUESTS
@@ -13,7 +14,7 @@ from bidloom.plans.training import score_requests
 from bidloom.queries import bidding, experiments, features_sql, ingestion, inputs, streams, supply_sql
 from bidloom.sources.store import Store
 from bidloom.sources.tables import read_table
-from tests.helpers import assert_same_rows, by_key, run_sql
+from tests.helpers import assert_same_rows, by_key, frame, run_sql
 
 
 def value_bid(ctr, quality):
@@ -50,6 +51,30 @@ def test_replay(spark, planted_folder, bids):
         assert card.total_revenue == sum(row.revenue for row in won)
 
 
+def test_recalibrated_replay(spark, planted_folder, trained, bids):
+    cards = by_key(bidding.recalibrated_replay(spark, str(planted_folder)), "strategy", "probability_kind")
+    raw, fixed = cards["CTR-Based", "raw"], cards["CTR-Based", "corrected"]
+    assert len(cards) == 6 and raw.odds_factor == 1 > fixed.odds_factor
+    assert raw.auctions_won == sum(wins(row, offers["CTR-Based"]) for row, offers in bids)
+    assert cards["Static", "raw"][5:] == cards["Static", "corrected"][5:]
+
+    scored = score_requests(inputs.processed_log(spark, str(planted_folder)), trained, ["xgb_v2"]).collect()
+    chances = {request: 1 / (1 + (1 - ctr) / (fixed.odds_factor * ctr)) for request, _, ctr in scored}
+    sql = f"SELECT request_id, actual_click FROM ({features_sql.CLASS_SPLIT}) WHERE split_name = 'validation'"
+    assert abs(fmean(chances[request] - click for request, click in run_sql(sql, planted_folder).fetchall())) < 1e-8
+    assert fixed.auctions_won == sum(wins(row, 1.2 * min(chances[row.request_id] / 0.06, 5)) for row, _ in bids)
+    assert fixed.mean_predicted == pytest.approx(fmean(chances[row.request_id] for row, _ in bids))
+
+
+@pytest.mark.parametrize(
+    "cases, factor",
+    [([(1, 0.5), *[(0, 0.5)] * 4], 0.25), ([(0, 0.5)], 1), ([], 1), ([(1, 1.0), (0, 1.0), (0, 0.5)], 1)],
+    ids=["one in five", "one class", "no cases", "out of reach"],
+)
+def test_the_odds_factor(spark, cases, factor):
+    assert fit_odds_factor(frame(spark, cases, "actual_click int, predicted_ctr double")) == pytest.approx(factor)
+
+
 def test_experiment(spark, planted_folder, bids):
     outcomes = {"control": [], "treatment": []}
     for row, offers in bids:

@@ -21,6 +21,7 @@ from bidloom.queries import (
     ingestion,
     ingestion_sql,
     inputs_sql,
+    publishing,
     streams,
     streams_sql,
     supply,
@@ -36,6 +37,7 @@ SQL_OF = {
     ingestion.parse_bid_requests: ingestion_sql.VALID_REQUESTS,
     ingestion.bid_request_errors: ingestion_sql.REQUEST_ERRORS,
     exploration.preprocess_job: inputs_sql.PROCESSED_LOG,
+    publishing.export_processed_csv: inputs_sql.PROCESSED_LOG,
     exploration.exploration_job: exploration_sql.EXPLORATION_REPORT,
     exploration.calendar_columns: exploration_sql.CALENDAR_CHECK,
     exploration.integrity_checks: exploration_sql.RULE_VIOLATIONS,
@@ -51,6 +53,7 @@ SQL_OF = {
     exploration.publisher_stats: exploration_sql.PUBLISHER_SUMMARY,
     exploration.top_publishers_by_ctr: exploration_sql.BEST_PUBLISHERS_BY_CTR,
     features.frequency_state: features_sql.CATEGORY_FREQUENCIES,
+    features.custom_frequency_encoding: features_sql.PICKED_FREQUENCIES,
     features.publisher_ctr_state: features_sql.PUBLISHER_RATES,
     features.label_codes: features_sql.CATEGORY_CODES,
     features.advanced_features: features_sql.DERIVED_FEATURES,
@@ -113,11 +116,11 @@ SQL_OF = {
 
 
 @pytest.fixture(scope="module", params=["sample tables", "odd tables treated as large"])
-def comparisons(request, spark, data_dir, odd_folder):
+def comparisons(request, spark, odd_folder):
     """The finished comparison of each selected query. They run several at a time, as one alone leaves cores idle."""
     selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
     on_sample = request.param == "sample tables"
-    folder = data_dir / "sf0.01" if on_sample else odd_folder
+    folder = request.getfixturevalue("data_dir") / "sf0.01" if on_sample else odd_folder
 
     def compare(query):
         assert_matches_sql(query(spark, str(folder)), SQL_OF[query], folder)
