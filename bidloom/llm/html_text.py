@@ -22,6 +22,7 @@ from bidloom.llm.html_blocks import HINT_BITS, PATH_BITS, Block, BlockReader
 from bidloom.llm.html_examples import Layouts, labels_from_markup
 from bidloom.llm.lstm import BiLstm
 from bidloom.llm.sampling import bounded_sample
+from bidloom.session import small_table
 
 _TAG_BINS, _WORD_BINS, _SHAPE_VALUES = 32, 32, 8
 _INPUTS = PATH_BITS + _TAG_BINS + _WORD_BINS + _SHAPE_VALUES
@@ -47,7 +48,20 @@ class LabellerRecipe:
 def fit_labeller(pages: DataFrame, recipe: LabellerRecipe = LabellerRecipe()) -> BiLstm:
     """Train on a bounded sample of the ``html``, labelled by its own markup. An empty table leaves only the layouts."""
     sample = bounded_sample(pages.select("html").dropna(), "html", F.octet_length("html"), recipe.sample_bytes)
-    sampled = list(map(BlockReader().blocks, sorted(row["html"] for row in sample.distinct().collect())))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _train(sorted({html for batch in batches for html in batch["html"].to_pylist()}), recipe).weights
+        shapes, values = zip(*((list(value.shape), value.ravel()) for value in weights.values()))
+        yield pa.record_batch({"name": list(weights), "shape": shapes, "values": values})
+
+    # One more, empty page makes sure that there is a task to train in.
+    sample = sample.select("html").union(small_table(pages.sparkSession, [("",)], "html string"))
+    trained = sample.repartition(1).mapInArrow(train, "name string, shape array<long>, values array<float>").collect()
+    return BiLstm({name: np.float32(values).reshape(shape) for name, shape, values in trained})
+
+
+def _train(pages: Sequence[str], recipe: LabellerRecipe) -> BiLstm:
+    sampled = list(map(BlockReader().blocks, pages))
     examples = [(blocks, labels_from_markup(blocks)) for blocks in sampled]
     prose = [block.text for blocks, labels in examples for block, label in zip(blocks, labels) if label != 0]
     layouts = Layouts([_FILLER.strip(), *prose], random.Random(recipe.seed))
