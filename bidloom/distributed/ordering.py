@@ -2,8 +2,8 @@
 
 A window partitioned by group sorts each group in one task. These functions range-partition the rows into
 *slices* instead, so a large group spreads over many of them; they work within each slice and then add what
-the earlier slices hold. The slices are checkpointed because their sampled borders must not move when a task
-is run again.
+the earlier slices hold. The slices, or their sampled borders, are checkpointed, because they must not move when
+a task is run again.
 """
 
 from __future__ import annotations
@@ -19,16 +19,13 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.session import materialize
+from bidloom.session import materialize, shuffle_tasks
 
 # The most rows that are sorted in one task, where their number is known beforehand.
 TASK_SORT_ROWS = 200_000
 
 _SLICE = "_slice"
-
-
-def _slices(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return rows.repartitionByRange(*keys).withColumn(_SLICE, F.spark_partition_id())
+_SAMPLE_PER_SLICE = 100
 
 
 def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
@@ -49,7 +46,8 @@ def with_positions(
     """
     keys = [*by, *order]
     sliced = materialize(
-        _slices(rows, keys)
+        rows.repartitionByRange(*keys)
+        .withColumn(_SLICE, F.spark_partition_id())
         .sortWithinPartitions(*keys)
         .withColumns({"_row": F.monotonically_increasing_id(), "_group": F.struct(*by)})
     )
@@ -75,15 +73,14 @@ def with_running_sums(
     totals: Mapping[str, str] | None = None,
     peaks: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add cumulative columns within each ``by`` group, taken in ``order``. Groups may be many or huge.
+    """Add cumulative columns within each ``by`` group, in ascending ``order``. Groups may be many or huge.
 
     Each mapping goes from a new column's name to the column it is made from: ``sums`` add it up to and
     including the row, ``peaks`` give its maximum so far and ``totals`` its sum over the whole group. Rows
-    that tie in ``order`` share a slice, so aggregate them first.
+    that tie in ``order`` share a slice, so aggregate them first. The rows are stored once and shuffled once.
     """
     totals, peaks = totals or {}, peaks or {}
-    sliced = materialize(_slices(rows, [*by, *order]))
-    slice_count = sliced.rdd.getNumPartitions()
+    sliced, slice_count = _between_borders(materialize(rows), [*by, *order])
 
     in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,12 +90,11 @@ def with_running_sums(
         **{name: F.sum(source).over(_whole(in_slice)) for name, source in totals.items()},
     }
     if slice_count <= 1:
-        return sliced.withColumns(local).drop(_SLICE)
+        return sliced.coalesce(1).withColumns(local).drop(_SLICE)
 
     def carried(name: str) -> Column:
         return F.col("_carried")[name]
 
-    # Each slice moves as one block to the task of the same number, so this is no all-to-all shuffle.
     return (
         sliced.repartitionById(slice_count, _SLICE)
         .withColumns({**local, "_group": F.struct(*by)})
@@ -112,6 +108,24 @@ def with_running_sums(
     )
 
 
+def _between_borders(stored: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Number each row's slice by a binary search among sampled borders, without moving it; and count the slices."""
+    size, count = stored.count(), shuffle_tasks(stored.sparkSession)
+    sliced = stored.withColumn(_SLICE, F.lit(0))
+    if size <= TASK_SORT_ROWS or count == 1:
+        return sliced, 1
+    key = F.struct(*keys)
+    sample = stored.sample(min(_SAMPLE_PER_SLICE * count / size, 1.0), seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    numbers = F.sequence(F.lit(1), F.lit(count - 1))
+    evenly = F.transform(numbers, lambda number: F.get("keys", (number / count * F.size("keys")).cast("int")))
+    borders = materialize(in_order).select(evenly).scalar()
+    for bit in reversed(range((count - 1).bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        sliced = sliced.withColumn(_SLICE, F.when(key >= F.get(borders, further - 1), further).otherwise(F.col(_SLICE)))
+    return sliced, count
+
+
 def _carried_in(
     sliced: DataFrame, by: Sequence[str], sums: Mapping[str, str], totals: Mapping[str, str], peaks: Mapping[str, str]
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def trailing_ctr(processed: DataFrame, look_back: timedelta = timedelta(hours=72
     running = with_running_sums(
         timeline,
         by=["publisher_id"],
-        order=[time, F.asc_nulls_last("auction_number")],
+        order=[time, F.isnull("auction_number"), "auction_number"],
         sums={"past_impressions": "impressions", "past_clicks": "clicks"},
     )
     return running.where(F.col("auction_number").isNotNull()).select(

@@ -124,7 +124,7 @@ def _spans(counts: DataFrame) -> DataFrame:
     return with_running_sums(
         spans,
         by=["column_name"],
-        order=["value", F.asc_nulls_first("event_date")],
+        order=["value", "event_date"],
         sums={"mass_upto": "mass"},
         peaks={"share_upto": "reference_b"},
     )
@@ -159,6 +159,6 @@ def _probes(spans: DataFrame) -> DataFrame:
 
 def _with_reference_integral(probes: DataFrame) -> DataFrame:
     """Add ``integral``, M at each probe's share, from the step of Q in which that share lies."""
-    steps_first = ["share", F.asc_nulls_first("event_date")]
+    steps_first = ["share", "event_date"]
     located = with_running_sums(probes, by=["column_name"], order=steps_first, sums={}, peaks={"within": "step"})
     return located.withColumn("integral", F.expr("within.mass_upto - within.value * (within.b - share)"))

@@ -42,7 +42,7 @@ def threshold_counts(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFra
     return with_running_sums(
         pooled,
         by=by,
-        order=[F.desc("threshold")],
+        order=[-F.col("threshold")],
         sums={"true_positives": "clicks_at", "false_positives": "misses_at"},
         totals={"all_clicks": "clicks_at"},
     )

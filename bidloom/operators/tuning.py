@@ -69,7 +69,7 @@ def static_landscape(auctions: DataFrame, by: str = "exchange_id") -> DataFrame:
     running = with_running_sums(
         at_price,
         by=[by],
-        order=[F.asc_nulls_last("bid")],
+        order=[F.isnull("bid"), "bid"],
         sums={"auctions_won": "auctions", "total_spend": "spend", "total_revenue": "revenue", "total_clicks": "clicks"},
         totals={"all_auctions": "auctions"},
     )

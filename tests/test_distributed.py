@@ -1,13 +1,15 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from bidloom.distributed import ordering
 from bidloom.distributed.fanout import under_each_setting
 from bidloom.distributed.lookup import DEFAULT_BROADCAST_BYTES, Lookup, attach
 from bidloom.distributed.ordering import find_cuts, first_rows, with_positions, with_running_sums, with_tie_breaker
-from tests.helpers import assert_same_rows, column, frame, physical_plan
+from tests.helpers import assert_same_rows, column, frame, physical_plan, rows_shuffled
 
 SCHEMA = "grp string, place int, amount bigint"
 
@@ -28,7 +30,7 @@ def test_running_sums_equal_a_brute_force(spark, either_size, rows):
     result = with_running_sums(
         frame(spark, rows, SCHEMA),
         by=["grp"],
-        order=[F.desc("place")],
+        order=[-F.col("place")],
         sums={"so_far": "amount"},
         peaks={"peak": "amount"},
         totals={"all": "amount"},
@@ -46,6 +48,13 @@ def test_a_hot_group_is_summed_by_many_tasks(spark, as_if_large, rows):
     assert largest_task_share(result) < 0.2
 
 
+def test_running_sums_shuffle_each_row_once(spark, as_if_large):
+    stored = spark.range(5_000, numPartitions=3).withColumn("amount", F.lit(1))
+    with patch.object(ordering, "materialize", lambda rows: rows):
+        result = with_running_sums(stored, by=[], order=["id"], sums={"so_far": "amount"})
+    assert 5_000 <= rows_shuffled(result) < 5_100
+
+
 def test_positions_equal_a_brute_force(spark, either_size, rows):
     result = with_positions(frame(spark, rows, SCHEMA), by=["grp"], order=["place"], name="position", size="size")
 
