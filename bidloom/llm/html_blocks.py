@@ -9,7 +9,7 @@ from html import unescape
 from typing import NamedTuple
 
 # What markup says about an element. A path has the bits of all its elements, and hashed bits for their names.
-CONTENT, FURNITURE, HEADER, FORM, NAMED_CONTENT, NESTED = (1 << bit for bit in range(6))
+ARTICLE, MAIN, FURNITURE, HEADER, FORM, NAMED_CONTENT, NESTED = (1 << bit for bit in range(7))
 HINT_BITS, PATH_BITS = 8, 128
 
 # Words in a class, id or role that mark page furniture, headers and main content.
@@ -25,7 +25,7 @@ FURNITURE_NAMES = frozenset(
 HEADER_NAMES = frozenset("header masthead topbar".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
-_TAG_HINTS = {"article": CONTENT, "main": CONTENT, "header": HEADER, "form": FORM}
+_TAG_HINTS = {"article": ARTICLE, "main": MAIN, "header": HEADER, "form": FORM}
 _TAG_HINTS |= dict.fromkeys("nav menu aside footer dialog".split(), FURNITURE)
 # Some sites wrap the whole page in a form or a "sidebar" layout. These tags overrule such hints from above.
 _OVERRULED = {"main": FORM | FURNITURE | HEADER, "article": FORM}

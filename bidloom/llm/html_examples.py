@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from html import escape
 
 from bidloom.llm.html_blocks import (
-    CONTENT,
+    ARTICLE,
     CONTENT_NAMES,
     FORM,
     FURNITURE,
     FURNITURE_NAMES,
     HEADER,
+    MAIN,
     NESTED,
     Block,
     BlockReader,
@@ -28,6 +29,7 @@ Example = tuple[list[Block], list[float]]
 # Leads each text of the article in a layout, until the blocks have been read back. It is a private-use character.
 _MAIN_MARK = "\ue000"
 _FURNITURE_NAMES, _CONTENT_NAMES = sorted(FURNITURE_NAMES), sorted(CONTENT_NAMES)
+_STYLE_SHARES = {"tags": 20, "names": 20, "mute": 22, "mixed": 22, "table": 10, "bare": 6}
 # What an article has besides paragraphs: outer tags, inner tag, the most inner elements, and the most words in each.
 _PASSAGES = (
     ("", "h2", 1, 9),
@@ -46,33 +48,44 @@ _PASSAGES = (
 
 
 def labels_from_markup(blocks: Sequence[Block]) -> list[float]:
-    """1 for main text and 0 for the rest, where the markup settles it; NaN elsewhere."""
-    has_article = any(block.path & (CONTENT | FURNITURE) == CONTENT for block in blocks)
+    """1 for main text and 0 for the rest, where the markup settles it; NaN elsewhere.
+
+    An ``article`` or ``main`` element is believed only if it holds most of the prose, as teasers and comments use
+    the former too.
+    """
+
+    def prose(hint: int) -> float:
+        return sum(len(block.text) * (1 - block.linked) for block in blocks if block.path & (hint | FURNITURE) == hint)
+
+    content = next((hint for hint in (ARTICLE, MAIN) if 2 * prose(hint) > prose(0)), 0)
 
     def label(block: Block) -> float:
-        if block.path & FURNITURE or has_article and block.path & (CONTENT | FORM) != CONTENT:
+        if block.path & FURNITURE or content and (block.path & FORM or not block.path & (ARTICLE | MAIN)):
             return 0.0
         doubtful = block.path & (HEADER | NESTED) or block.linked > 0.5
-        return 1.0 if has_article and not doubtful else math.nan
+        return 1.0 if block.path & content and not doubtful else math.nan
 
     return [label(block) for block in blocks]
 
 
 class Layouts:
-    """Sets texts in random layouts. Their markup is semantic tags, telling class names, or names that mean nothing."""
+    """Sets texts in random layouts, of semantic tags, telling class names, meaningless ones, tables, or none at all."""
 
     def __init__(self, texts: Sequence[str], rng: random.Random) -> None:
         self._texts, self._rng, self._reader = texts, rng, BlockReader()
-        self._style = ""
+        self._style = self._paragraph = ""
 
     def example(self) -> Example:
         """The blocks of one more page, and which of them are its article."""
-        self._style = self._rng.choice(("tags", "names", "mute", "mixed"))
+        (self._style,) = self._rng.choices(list(_STYLE_SHARES), list(_STYLE_SHARES.values()))
+        self._paragraph = "div" if self._chance(0.15) else "p"
         blocks = self._reader.blocks(self._page())
         labels = [float(_MAIN_MARK in block.text) for block in blocks]
         return [block._replace(text=block.text.replace(_MAIN_MARK, "")) for block in blocks], labels
 
     def _page(self) -> str:
+        if self._style == "bare":
+            return self._wrapped(self._article())
         middle = self._some(0.2, self._menu, self._advert) + self._article()
         middle += self._some(0.35, self._comments, self._teasers, self._advert, self._form)
         if self._chance(0.4):
@@ -80,7 +93,8 @@ class Layouts:
         middle = self._wrapped(self._some(0.25, self._sidebar) + middle + self._some(0.35, self._sidebar))
         top = self._some(0.3, self._notice) + self._some(0.65, self._masthead, self._menu)
         top += self._some(0.3, self._advert)
-        return self._wrapped(top + middle + self._some(0.75, self._footer) + self._some(0.15, self._notice))
+        page = top + middle + self._some(0.75, self._footer) + self._some(0.15, self._notice)
+        return self._wrapped(self._tag("table", page) if self._style == "table" else page)
 
     def _article(self) -> str:
         title = self._tag(self._rng.choice(("h1", "h1", "h2")), _MAIN_MARK + self._words(12)) * self._chance(0.85)
@@ -94,7 +108,7 @@ class Layouts:
                 intruders = (self._advert, self._teasers, self._form, self._comments, self._footer)
                 parts.append(self._rng.choice(intruders)())
         body = self._box("section", "content", "".join(parts)) if self._chance(0.3) else "".join(parts)
-        if self._chance(0.08):
+        if self._style == "bare" or self._chance(0.08):
             return title + body
         return self._box("article", self._rng.choice(_CONTENT_NAMES), title + body)
 
@@ -103,7 +117,7 @@ class Layouts:
             return _MAIN_MARK + self._words(most) + f" {self._link(3)} {self._words(9)}" * self._chance(0.15)
 
         if self._chance(0.75):
-            return self._tag("div" if self._chance(0.08) else "p", text(400))
+            return self._tag(self._paragraph, text(400))
         outer, inner, count, most = self._rng.choice(_PASSAGES)
         passage = "".join(self._tag(inner, text(most)) for _ in range(self._rng.randint(1, count)))
         for tag in reversed(outer.split()):
@@ -149,8 +163,8 @@ class Layouts:
         style = self._rng.choice(("tags", "names", "mute")) if self._style == "mixed" else self._style
         if style == "tags":
             return self._tag(tag, content, name if tag in ("div", "section") else "")
-        if self._style == "mute" and self._chance(0.25):
-            return self._tag("table", self._tag("tr", self._tag("td", content)))
+        if style == "table":
+            return self._tag("tr", self._tag("td", self._tag("table", content) if "<tr" in content else content))
         return self._tag("div", content, name if style == "names" else "")
 
     def _tag(self, tag: str, content: str, name: str = "") -> str:

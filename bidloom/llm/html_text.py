@@ -55,7 +55,7 @@ def fit_labeller(pages: DataFrame, recipe: LabellerRecipe = LabellerRecipe()) ->
         yield pa.record_batch({"name": list(weights), "shape": shapes, "values": values})
 
     # One more, empty page makes sure that there is a task to train in.
-    sample = sample.select("html").union(small_table(pages.sparkSession, [("",)], "html string"))
+    sample = sample.select("html").distinct().union(small_table(pages.sparkSession, [("",)], "html string"))
     trained = sample.repartition(1).mapInArrow(train, "name string, shape array<long>, values array<float>").collect()
     return BiLstm({name: np.float32(values).reshape(shape) for name, shape, values in trained})
 
