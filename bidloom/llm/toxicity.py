@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import total
-from bidloom.llm.arrays import bounds_of
 from bidloom.llm.joins import broadcast_if_small
 from bidloom.llm.sampling import bounded_sample
 from bidloom.session import materialize, shuffle_tasks
@@ -126,7 +125,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = To
     sizes = materialize(docs.select("doc_id", F.octet_length("text").alias("size")).dropna().join(labels, "doc_id"))
     drawn = bounded_sample(sizes, "doc_id", F.col("size"), recipe.sample_bytes, by="toxic").drop("size")
     sample = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
-    sample = sample.repartition(min(shuffle_tasks(docs.sparkSession), _TRAINING_TASKS), "text").distinct()
+    sample = sample.distinct().repartition(min(shuffle_tasks(docs.sparkSession), _TRAINING_TASKS), "text")
     sample = materialize(sample.withColumn("calibrates", F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0))
     counts = materialize(_window_counts(sample, recipe.window_words))
 
@@ -161,24 +160,21 @@ def _window_counts(sample: DataFrame, length: int) -> DataFrame:
     document's windows do. Otherwise every word of a much-copied toxic text would look toxic.
     """
 
+    def in_context(text: str) -> list[str]:
+        windows = _windows(text, length)
+        return list(set(map("\t".join, zip(windows, ["", *windows], [*windows[1:], ""]))))
+
     def split(texts: pa.Array) -> pa.Array:
-        windows = [pa.array(_windows(text.as_py(), length), pa.string()) for text in texts]
-        return pa.ListArray.from_arrays(bounds_of(list(map(len, windows))).astype(np.int32), pa.concat_arrays(windows))
-
-    windows = F.col("windows")
-    in_context = F.transform(
-        windows,
-        lambda window, at: F.struct(
-            window.alias("window"), F.xxhash64(F.get(windows, at - 1), F.get(windows, at + 1)).alias("context")
-        ),
-    )
+        return pa.array(map(in_context, texts.to_pylist()), pa.list_(pa.string()))
+
+    # A document is named by a hash whose lowest bit tells whether it is kept for calibration.
     document = F.shiftleft(F.xxhash64("text"), 1).bitwiseOR(F.col("calibrates").cast("long")).alias("document")
     firsts = (
-        sample.select(document, "toxic", F.arrow_udf(split, "array<string>")("text").alias("windows"))
-        .select("document", "toxic", F.array_distinct(in_context).alias("windows"))
-        .select("document", "toxic", F.size(windows).alias("size"), F.inline_outer(windows))
-        .groupBy("toxic", "window", "context")
+        sample.select(document, "toxic", F.arrow_udf(split, "array<string>")("text").alias("contexts"))
+        .select("document", "toxic", F.size("contexts").alias("size"), F.explode_outer("contexts").alias("context"))
+        .groupBy("toxic", "context")
         .agg(F.min("document").alias("document"), F.min_by("size", "document").alias("size"))
+        .withColumn("window", F.substring_index("context", "\t", 1))
     )
     own_share = F.count("*").over(Window.partitionBy("document", "toxic")) / F.greatest("size", F.lit(1))
     original = firsts.withColumn("own_share", own_share).where("own_share > 0.5 and window is not null")
