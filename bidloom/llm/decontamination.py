@@ -34,7 +34,10 @@ UNITS = (
 ).split()
 
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}|[$€£¥%°]"
-_NAME = r"^\p{Lu}\p{M}*\p{Ll}"
+_CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+_UNIT, _NAME, _NUMBER = 1, 2, 3
+# At most two million cells of two numbers each.
+_FILTER_CELL_BITS = 21
 
 
 def find_contamination(
@@ -79,18 +82,22 @@ def contaminated_windows(
     item_windows = reduce(
         DataFrame.union, (_windows(items.where(F.col("length") == length), "item_id", [length]) for length in lengths)
     )
-    by_template = item_windows.groupBy("key", _slot_pattern("values").alias("pattern")).agg(
-        F.min("item_id").alias("similar_item")
-    )
     by_wording = item_windows.groupBy(F.xxhash64("values").alias("wording")).agg(
         F.min("item_id").alias("same_item"), F.lit(True).alias("verbatim")
     )
+    # A template that is mostly slots, such as a row of figures, fits too much; its window must appear verbatim.
+    slots = F.size(F.filter("template", lambda code: code.isin(_UNIT, _NAME, _NUMBER)))
+    by_template = (
+        item_windows.where(3 * slots <= 2 * F.size("template"))
+        .groupBy("key", _slot_pattern("values").alias("pattern"))
+        .agg(F.min("item_id").alias("similar_item"), F.lit(True).alias("consistent"))
+    )
+    hits = _possible_matches(_windows(_templates(docs, "doc_id"), "doc_id", lengths), item_windows)
     return (
-        _windows(_templates(docs, "doc_id"), "doc_id", lengths)
-        .join(broadcast_if_small(by_template.select("key").distinct()), "key")
-        .select("doc_id", "start", "key", _slot_pattern("values").alias("pattern"), F.xxhash64("values").alias("wording"))
-        .join(broadcast_if_small(by_template), ["key", "pattern"])
+        hits.withColumns({"pattern": _slot_pattern("values"), "wording": F.xxhash64("values")})
+        .join(broadcast_if_small(by_template), ["key", "pattern"], "left")
         .join(broadcast_if_small(by_wording), "wording", "left")
+        .where("verbatim or consistent")
         .select(
             "doc_id",
             "start",
@@ -100,43 +107,52 @@ def contaminated_windows(
     )
 
 
+def _possible_matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Drop, during the scan, nearly all windows whose ``key`` no item has, and none whose key some item has.
+
+    A key picks a cell and three bits of that cell's mask, as in a blocked Bloom filter. Unlike the keys themselves,
+    the cells in use can always be broadcast, so even a very large benchmark does not make the corpus shuffle.
+    """
+    cell = F.shiftrightunsigned("key", 64 - _FILTER_CELL_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
+    masks = item_windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("mask"))
+    in_cells = windows.withColumn("cell", cell).join(F.broadcast(masks), "cell")
+    return in_cells.where(F.col("mask").bitwiseAND(bits) == bits)
+
+
 def _templates(rows: DataFrame, id_column: str) -> DataFrame:
-    """Per text, its tokens' lower-case ``values`` and their ``placeholders``, which are null for ordinary words."""
+    """Per text, the hashes of its lower-case tokens (``values``), and the same with placeholders (``template``)."""
 
-    def placeholder(token: Column, value: Column) -> Column:
+    def code(token: Column, value: Column) -> Column:
         return (
-            F.when(value.isin(UNITS), "<unit>")
-            .when((token != value) & token.rlike(_NAME), "<name>")
-            .when(~value.between("a", "{") & value.rlike(r"^\p{N}"), "<number>")
+            F.when(value.isin(*(F.xxhash64(F.lit(unit)) for unit in UNITS)), _UNIT)
+            # Most tokens start with a to z, and need no pattern.
+            .when(token.between("a", "{"), value)
+            .when(token.rlike(_CAPITALISED), _NAME)
+            .when(token.rlike(r"^\p{N}"), _NUMBER)
+            .otherwise(value)
         )
 
-    def template(tokens: Column) -> Column:
+    def coded(tokens: Column) -> Column:
         return let(
-            F.transform(tokens, lambda token: F.lower(token)),
-            lambda values: F.struct(values.alias("values"), F.zip_with(tokens, values, placeholder).alias("placeholders")),
+            F.transform(tokens, lambda token: F.xxhash64(F.lower(token))),
+            lambda values: F.struct(values.alias("values"), F.zip_with(tokens, values, code).alias("template")),
         )
 
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0)
-    return rows.select(id_column, F.inline(F.transform(F.array(tokens), template)))
+    return rows.select(id_column, F.inline(F.transform(F.array(tokens), coded)))
 
 
 def _windows(templates: DataFrame, id_column: str, lengths: Sequence[int]) -> DataFrame:
-    """Every window of these lengths, with its ``start``, its ``values`` and the ``key`` of its template.
-
-    A window that is mostly slots, such as a row of figures, would match any other; its key is that of its values.
-    """
-    start, values, placeholders = F.col("start"), F.col("values"), F.col("placeholders")
-
-    def key(length: int) -> Column:
-        places = [start + offset for offset in range(length)]
-        slots = sum(placeholders[place].isNotNull().cast("int") for place in places)
-        template = F.xxhash64(*(F.coalesce(placeholders[place], values[place]) for place in places))
-        return F.when(3 * slots <= 2 * length, template).otherwise(F.xxhash64(F.slice(values, start + 1, length)))
-
-    starts = templates.select(id_column, values, placeholders, F.posexplode_outer(values).alias("start", "value"))
-    sized = starts.withColumn("length", F.explode(F.lit(list(lengths)))).where(start + F.col("length") <= F.size(values))
-    keys = F.coalesce(*(F.when(F.col("length") == length, key(length)) for length in lengths), F.lit(0))
-    return sized.select(id_column, start, keys.alias("key"), F.slice(values, start + 1, F.col("length")).alias("values"))
+    """Every window of these lengths: its ``start``, ``values`` and ``template``, and that template's ``key``."""
+    start, length = F.col("start"), F.col("length")
+    values, template = (F.slice(name, start + 1, length) for name in ("values", "template"))
+    return (
+        templates.withColumn("length", F.explode(F.lit(list(lengths))))
+        .where(length <= F.size("values"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("values") - length)))
+        .select(id_column, start, values.alias("values"), template.alias("template"), F.xxhash64(template).alias("key"))
+    )
 
 
 def _slot_pattern(values: str) -> Column:
