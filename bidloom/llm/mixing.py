@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from bidloom.distributed.ordering import with_positions, with_running_sums
 from bidloom.functions.numeric import total
 from bidloom.llm.joins import broadcast_if_small, look_up
-from bidloom.llm.text import quotient, words
-from bidloom.session import materialize
+from bidloom.llm.text import let, quotient, words
+from bidloom.session import materialize, shuffle_tasks
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -185,6 +185,8 @@ def _slots(sources: DataFrame, recipe: MixRecipe) -> DataFrame:
         for upto in (F.col("upto") - F.col("count"), F.col("upto"))
     )
     numbered = look_up(materialize(counts), quotas, "stream").where(end > first)
+    # The task count is given, or Spark would size the tasks for the counts before they multiply into slots.
+    numbered = numbered.repartition(shuffle_tasks(sources.sparkSession), "stream", "shard")
     numbered = numbered.withColumn("slot", F.explode(F.sequence(first, end - 1)))
 
     # A source's short last block ends each pass, so the tokens before a slot follow from its number.
@@ -235,8 +237,13 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which needs neither a sort nor a table.
     """
 
-    def swap_or_not(current: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - current, size)
-        return F.when(F.xxhash64(key, step, F.greatest(current, partner)) < 0, partner).otherwise(current)
+    def swap_or_not(current: Column, step: Column, domain: Column) -> Column:
+        step_key = F.xxhash64(domain["key"], step)
+        partner = F.pmod(F.shiftrightunsigned(step_key, 1) - current, domain["size"])
+        return F.when(F.xxhash64(step_key, F.greatest(current, partner)) < 0, partner).otherwise(current)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
+    steps, start = F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long")
+    return let(
+        F.struct(size.alias("size"), key.alias("key")),
+        lambda domain: F.aggregate(steps, start, lambda current, step: swap_or_not(current, step, domain)),
+    )
