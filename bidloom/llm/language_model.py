@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         return pa.table({"shard": pa.repeat(shard["shard"][0], len(tokens)), "token": tokens})
 
     def score(shard: pa.Table, known: pa.Table) -> pa.Table:
-        return pa.concat_tables(tables.score(shard[some], known) for some in chunk_slices(shard["text"], SHARD_BYTES))
+        return pa.concat_tables(tables.score(shard[some], known) for some in chunk_slices(shard["text"]))
 
     known = sharded.applyInArrow(distinct_tokens, "shard int, token long").join(model.vocabulary, "token")
     scores = sharded.cogroup(known.groupBy("shard")).applyInArrow(score, _SCORES)
