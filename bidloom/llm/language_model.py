@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.arrays import Words, chunk_slices, find, in_chunks, scramble
-from bidloom.llm.shards import SHARD_BYTES, in_shards, text_bytes
+from bidloom.llm.shards import SHARD_BYTES, text_bytes, with_shards
 from bidloom.llm.word_classes import class_pairs, exchange_clustering
 from bidloom.session import materialize
 
@@ -145,7 +145,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     Each shard of documents asks the vocabulary once for each of its distinct tokens, so no word is a hot key.
     """
     rows, tables = docs.select(F.col("doc_id").cast("long"), "text"), model.tables
-    sharded, _ = in_shards(rows, text_bytes(rows), "doc_id", "text", shard_bytes=4 * SHARD_BYTES)
+    placed, _ = with_shards(rows, text_bytes(), "doc_id", "text", shard_bytes=4 * SHARD_BYTES)
+    sharded = placed.groupBy("shard")
 
     def distinct_tokens(shard: pa.Table) -> pa.Table:
         hashes = [_Tokens.of(shard["text"][some], 1).hashes for some in chunk_slices(shard["text"])]

@@ -28,7 +28,7 @@ from bidloom.distributed.ordering import with_running_sums
 from bidloom.llm.arrays import bounds_of, find, in_chunks, ranges
 from bidloom.llm.components import connected_components
 from bidloom.llm.joins import broadcast_if_small, look_up
-from bidloom.llm.shards import PARCELS, addresses, answered_addresses, in_shards, seen_twice, sightings
+from bidloom.llm.shards import PARCELS, addresses, answered_addresses, seen_twice, sightings, with_shards
 from bidloom.llm.signatures import MultiIndex, ShingleSets
 from bidloom.llm.text import quotient
 from bidloom.session import materialize
@@ -74,10 +74,12 @@ def _sketches(docs: DataFrame, nearness: Nearness) -> DataFrame:
             sets = ShingleSets.of(batch["text"], nearness.shingle_words)
             digests = [hashlib.sha256(sets.hashes[begin:end]).hexdigest()[:32] for begin, end in pairwise(sets.bounds)]
             minima = [row.tobytes() for row in sets.minima(index.symbols)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sets.sizes, "digest": digests, "minima": minima})
+            sketched = {"size": sets.sizes, "digest": digests, "minima": minima}
+            yield pa.record_batch({"shard": batch["shard"], "doc_id": batch["doc_id"], **sketched})
 
-    sketched = docs.mapInArrow(sketch, "doc_id long, size long, digest string, minima binary")
-    sharded, buckets = in_shards(sketched, docs.count() * 8 * index.symbols, "doc_id", "digest")
+    placed, buckets = with_shards(docs, F.lit(8 * index.symbols), "doc_id")
+    sketches = placed.mapInArrow(sketch, "shard int, doc_id long, size long, digest string, minima binary")
+    sharded = sketches.groupBy("shard")
 
     def minima_of(shard: pa.Table) -> np.ndarray:
         return np.frombuffer(b"".join(shard["minima"].to_pylist()), np.uint64)
@@ -102,7 +104,8 @@ def _sketches(docs: DataFrame, nearness: Nearness) -> DataFrame:
 def _links(docs: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame:
     """Enough links between different sets to connect all that any links connect."""
     wanted = broadcast_if_small(sets.select("node"))
-    texts = materialize(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "semi"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "semi")
+    texts = materialize(texts.distinct())
 
     apart = sets.withColumns({"root": F.col("node"), "followers": F.lit(0)})
     first_meetings = _meet_leaders(_open_buckets(apart, nearness.index), nearness)

@@ -2,8 +2,8 @@
 
 Documents are grouped into *shards* of a few megabytes, and hashes into *buckets* of similar size. A shard sends
 each of its distinct hashes once, so a hash that a third of all documents hold is no hot key, and all that goes from
-one shard to one bucket, or back, is one row: a *parcel* of packed records. Shards and buckets follow from the data
-alone, so a task that is run again sends the same parcels.
+one shard to one bucket, or back, is one row: a *parcel* of packed records. A row's shard follows from its data or
+is stored with it, so a task that is run again sends the same parcels.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.numeric import total
 from bidloom.llm.arrays import run_starts
-from bidloom.session import shuffle_tasks
+from bidloom.llm.joins import broadcast_if_small
+from bidloom.session import materialize, shuffle_tasks
 
 PARCELS = "shard int, bucket int, records binary"
 SHARD_BYTES = 4 * 2**20
@@ -30,16 +31,32 @@ _SIGHTING = np.dtype([("key", "<u4"), ("flags", "u1")])
 _INDEXED, _REPEATED = 1, 2
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """How much a table's rows and their ``text`` take."""
-    return docs.agg(total(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
+def text_bytes() -> Column:
+    """How much a row and its ``text`` take."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
 
 
-def in_shards(rows: DataFrame, size_bytes: int, *key: str, shard_bytes: int = SHARD_BYTES) -> tuple[GroupedData, int]:
-    """Rows of this total size grouped by a new column ``shard``, a hash of ``key``; and the number of buckets."""
+def with_shards(rows: DataFrame, size: Column, *key: str, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
+    """Rows of this ``size`` each with a new column ``shard``, a hash of ``key``; and the number of buckets.
+
+    Rows of one key that would overfill a shard, such as a row that is repeated a million times, are a *mass*. They
+    are dealt out over all shards instead, and stored, so that every later pass finds them in the same ones.
+    """
+    hashed = F.xxhash64(*key)
+    sizes = rows.groupBy(hashed.alias("hashed")).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    is_mass = (F.col("size") > shard_bytes) & (F.col("rows") > 1)
+    size_bytes, mass_count = sizes.agg(total(F.col("size")), F.count_if(is_mass)).first()
     tasks, needed = shuffle_tasks(rows.sparkSession), math.ceil(size_bytes / shard_bytes)
-    shard = F.pmod(F.xxhash64(*key), F.lit(max(tasks, needed))).cast("int")
-    return rows.withColumn("shard", shard).groupBy("shard"), max(tasks, needed // _SHARDS_PER_BUCKET)
+    buckets = max(tasks, needed // _SHARDS_PER_BUCKET)
+
+    def placed(some: DataFrame, by: Column) -> DataFrame:
+        return some.withColumn("shard", F.pmod(by, F.lit(max(tasks, needed))).cast("int"))
+
+    if not mass_count:
+        return placed(rows, hashed), buckets
+    masses, in_mass = broadcast_if_small(sizes.where(is_mass).select("hashed")), hashed == F.col("hashed")
+    dealt = materialize(placed(rows.join(masses, in_mass, "semi"), F.xxhash64(F.monotonically_increasing_id())))
+    return placed(rows.join(masses, in_mass, "anti"), hashed).union(dealt), buckets
 
 
 @dataclass(frozen=True)

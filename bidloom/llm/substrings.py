@@ -27,10 +27,10 @@ from bidloom.llm.shards import (
     Parcels,
     addresses,
     answered_addresses,
-    in_shards,
     seen_twice,
     sightings,
     text_bytes,
+    with_shards,
 )
 
 MIN_REPEAT_WORDS = 50
@@ -60,8 +60,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_REPEAT_WORDS) -> DataFr
     others = docs.drop(*result.names).columns
     rest = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in others))
     rows = docs.select(F.col("doc_id").cast("long"), "text", rest.alias("rest"))
-    sharded, buckets = in_shards(rows, text_bytes(rows), "doc_id", "text")
-    search = _Search(min_words, buckets)
+    placed, buckets = with_shards(rows, text_bytes(), "doc_id", "text")
+    sharded, search = placed.groupBy("shard"), _Search(min_words, buckets)
 
     hits = seen_twice(sharded.applyInArrow(lambda shard: search.probe(shard), PARCELS))
     stretches = sharded.cogroup(hits).applyInArrow(lambda shard, found: search.extend(shard, found), PARCELS)

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 SYLLABLES = "ba be bi bo da de di do ka ke ki ko la le li lo ma me mi mo na ne ni no ré sü".split()
 
 
@@ -30,6 +32,12 @@ def documents(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
+def repeating(rows, doc_id, times):
+    """The table with the row of one document in it so many times."""
+    copies = F.sequence(F.lit(1), F.when(F.col("doc_id") == doc_id, times).otherwise(1))
+    return rows.withColumn("copy", F.explode(copies)).drop("copy")
+
+
 def by_id(rows, key="doc_id"):
     return {row[key]: row for row in rows.collect()}
 
