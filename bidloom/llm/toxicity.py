@@ -118,12 +118,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = ToxicityRecipe()) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    Null texts, ids and labels teach nothing, and other columns are ignored. Copies and near copies teach only once.
-    Without toxic documents, or without any, all scores stay below 0.5.
+    Null texts, ids and labels teach nothing, and other columns are ignored. Repeated rows, copies and near copies
+    teach only once. Without toxic documents, or without any, all scores stay below 0.5.
     """
-    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
-    sizes = materialize(docs.select("doc_id", F.octet_length("text").alias("size")).dropna().join(labels, "doc_id"))
-    drawn = bounded_sample(sizes, "doc_id", F.col("size"), recipe.sample_bytes, by="toxic").drop("size")
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")).distinct()
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).dropna().distinct()
+    sizes = materialize(sizes.join(labels, "doc_id"))
+    drawn = bounded_sample(sizes, "doc_id", F.col("size"), recipe.sample_bytes, by="toxic").drop("size").distinct()
     sample = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
     sample = sample.distinct().repartition(min(shuffle_tasks(docs.sparkSession), _TRAINING_TASKS), "text")
     sample = materialize(sample.withColumn("calibrates", F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.llm.toxicity import fit_toxicity, with_toxicity
-from tests.llm.corpus import by_id, documents, edited, prose
+from tests.llm.corpus import by_id, documents, edited, prose, repeating
 
 # These insults are made up for the test.
 INSULTS = ["grotwhump", "snivelwart", "fustylugg", "wretchpox", "churlspew"]
@@ -49,6 +49,13 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     assert clean < 0.5 < toxic_ending
 
 
+def test_a_much_repeated_labelled_row_teaches_what_one_does(spark):
+    rng, flags = random.Random(4), [int(number % 3 == 0) for number in range(60)]
+    docs = documents(spark, [text(rng, flag) for flag in flags])
+    labels = spark.createDataFrame(enumerate(flags), "doc_id long, toxic int")
+    assert fit_toxicity(repeating(docs, 0, 20_000), repeating(labels, 0, 20_000)) == fit_toxicity(docs, labels)
+
+
 def test_a_model_without_labels_passes_everything(spark):
     empty = documents(spark, [])
     untaught = fit_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
