@@ -1,9 +1,9 @@
 """Find benchmark items in documents, even with their numbers, names and units changed. Spark expressions only.
 
-Both sides are turned into *templates*: "Tom runs 5 km" becomes ``<name> runs <number> <unit>``. Every window of a
-document's template is hash-joined with the windows of the benchmark's. A match counts if its slots are consistent:
-where the item repeats a value the document must repeat one too, and where the item's values differ so must the
-document's.
+Both sides are turned into *templates*: "Tom runs 5 km" and "Ann runs ten miles" become ``<name> runs <number>
+<unit>``. Every window of a document's template is hash-joined with the windows of the benchmark's. A match counts if
+its slots are consistent: where the item repeats a value the document must repeat one too, and where the item's values
+differ so must the document's.
 """
 
 from __future__ import annotations
@@ -33,6 +33,13 @@ UNITS = (
     "% percent ° degree degrees"
 ).split()
 
+# The English numbers that are written as one word.
+NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine ten "
+    "eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+).split()
+
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 _UNIT, _NAME, _NUMBER = 1, 2, 3
@@ -126,6 +133,7 @@ def _templates(rows: DataFrame, id_column: str) -> DataFrame:
     def code(token: Column, value: Column) -> Column:
         return (
             F.when(value.isin(*(F.xxhash64(F.lit(unit)) for unit in UNITS)), _UNIT)
+            .when(value.isin(*(F.xxhash64(F.lit(number)) for number in NUMBER_WORDS)), _NUMBER)
             # Most tokens start with a to z, and need no pattern.
             .when(token.between("a", "{"), value)
             .when(token.rlike(_CAPITALISED), _NAME)

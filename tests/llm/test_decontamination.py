@@ -16,6 +16,8 @@ ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "too short"), (4, None), (5,
 CASES = {
     "verbatim": (f"see this. {ITEM} and so on", [1], False),
     "other values": (QUESTION.format("Éva", "Li", "1,200.5", 80, "miles"), [1], True),
+    "numbers in words": (QUESTION.format("Tom", "Anna", "twelve", "Forty", "km"), [1], True),
+    "numbers in words that do not correspond": (QUESTION.format("Tom", "Anna", "six", "six", "km"), [], False),
     "lower case": (ITEM.lower(), [1], False),
     "upper case with noise": (ITEM.upper().replace(" ", "!!\n"), [1], False),
     "title case": (ITEM.title(), [1], False),
