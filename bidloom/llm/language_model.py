@@ -3,13 +3,14 @@
 Tokens are the words, with A-Z folded, and one end mark per text. Spark counts every token and every pair of
 neighbours. The vocabulary stays a table, however large, and gives each word its own emission probability.
 
-Classes are learnt for *units*: each frequent word is one, and rarer words form one unit per group of endings. Every
-word thus has a class, seen or not, and the table of unit pairs that the exchange algorithm needs has a fixed size.
+The exchange algorithm gives every training word a class by its own neighbours. It starts from classes learnt for
+*units*: each frequent word is one, and rarer words form one unit per group of endings. A word that training has not
+seen takes the class that most words of its ending group have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.arrays import Words, chunk_slices, find, in_chunks, scramble
+from bidloom.functions.numeric import total
+from bidloom.llm.arrays import Words, bounds_of, chunk_slices, find, in_chunks, scramble
 from bidloom.llm.shards import SHARD_BYTES, text_bytes, with_shards
 from bidloom.llm.word_classes import class_pairs, exchange_clustering
-from bidloom.session import materialize
+from bidloom.llm.word_pairs import PACKED_PAIRS, Layout, WordPairs
+from bidloom.session import materialize, shuffle_tasks
 
 # Added to the count of every token, and of the one outcome that stands for all unseen ones.
 PSEUDO_COUNT = 0.5
@@ -32,7 +35,7 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 
 @dataclass(frozen=True)
 class ClassRecipe:
-    """The exchange algorithm holds (``frequent_words`` + ``ending_groups``) squared counts, 32 MB by default."""
+    """The starting classes take (``frequent_words`` + ``ending_groups``) squared counts, 32 MB by default."""
 
     classes: int = 64
     frequent_words: int = 1_500
@@ -60,28 +63,23 @@ class _Tokens:
             words.bounds[:-1] + np.arange(len(texts)),
         )
 
-    def units(self, frequent: np.ndarray) -> np.ndarray:
-        """Each token's place among the frequent ones or, after those, that of its ending group."""
-        place = find(frequent, self.hashes)
-        return np.where(place >= 0, place, len(frequent) + self.endings)
-
 
 @dataclass(frozen=True)
 class ClassTables:
-    """The part of a model that has a fixed size. The end mark is the first ``frequent`` token."""
+    """The part of a model that has a fixed size. ``class_of_ending`` serves the words that training has not seen."""
 
-    frequent: np.ndarray
-    class_of_unit: np.ndarray
+    class_of_ending: np.ndarray
     log_transitions: np.ndarray
     log_class_mass: np.ndarray
     train_tokens: int
     distinct_tokens: int
 
     def score(self, docs: pa.Table, known: pa.Table) -> pa.Table:
-        """Score documents, given the ``count`` of each ``token`` of theirs that training has seen."""
-        tokens = _Tokens.of(docs["text"], len(self.class_of_unit) - len(self.frequent))
-        counts = np.append(known["count"].to_numpy(), 0)[find(known["token"].to_numpy(), tokens.hashes)]
-        classes = self.class_of_unit[tokens.units(self.frequent)]
+        """Score documents, given the ``count`` and ``word_class`` of each of their tokens that training has seen."""
+        tokens = _Tokens.of(docs["text"], len(self.class_of_ending))
+        place = find(known["token"].to_numpy(), tokens.hashes)
+        counts, classes = (np.append(known[name].to_numpy(), 0)[place] for name in ("count", "word_class"))
+        classes = np.where((place < 0) & (tokens.hashes != _END), self.class_of_ending[tokens.endings], classes)
         # The token before a text's first is the end mark of the text before it.
         by_class = self.log_transitions[np.roll(classes, 1), classes] - self.log_class_mass[classes]
         by_count = np.add.reduceat(np.log10(counts + PSEUDO_COUNT), tokens.firsts)
@@ -100,7 +98,7 @@ class ClassTables:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model: the ``count`` of every ``token``, and the class tables."""
+    """A trained model: the ``count`` and ``word_class`` of every ``token``, and the class tables."""
 
     vocabulary: DataFrame
     tables: ClassTables
@@ -112,28 +110,27 @@ def fit_class_model(docs: DataFrame, recipe: ClassRecipe = ClassRecipe()) -> Cla
     Transitions are smoothed towards the classes' frequencies by Witten-Bell interpolation, and emissions by adding
     half a count. A model of an empty table finds all classes equally likely.
     """
-    vocabulary = materialize(_count_tokens(docs, recipe.ending_groups))
+    vocabulary = _numbered(_count_tokens(docs, recipe.ending_groups))
+    endings = _endings(vocabulary, recipe.ending_groups)
+    train_tokens = vocabulary.agg(total(F.col("count"))).first()[0]
+    pairs = _count_pairs(docs, vocabulary, Layout.of(len(endings), train_tokens, shuffle_tasks(docs.sparkSession)))
+    of_word, between = pairs.exchange(*_starting_classes(pairs, endings, recipe), recipe.max_sweeps)
+
+    vocabulary = _with_classes(vocabulary, of_word)
     words = vocabulary.where(F.col("token") != _END)
-    top = words.orderBy(F.desc("count"), "token").limit(recipe.frequent_words).collect()
-    frequent = np.array([_END, *(row["token"] for row in top)], np.int64)
-    types = np.append(np.ones(len(frequent)), np.zeros(recipe.ending_groups))
-    for ending, count in words.groupBy("ending").count().collect():
-        types[len(frequent) + ending] = count
-    np.subtract.at(types, [len(frequent) + row["ending"] for row in top], 1)
-
-    pairs = _count_unit_pairs(docs, frequent, recipe.ending_groups)
-    class_of_unit = exchange_clustering(pairs, recipe.classes, recipe.max_sweeps)
-    between = class_pairs(pairs, class_of_unit, recipe.classes)
+    types = np.zeros((recipe.ending_groups, recipe.classes))
+    for ending, word_class, count in words.groupBy("ending", "word_class").count().collect():
+        types[ending, word_class] = count
     sizes = between.sum(axis=1)
-    # Each class but the end mark's has one more outcome: any word not seen in training.
-    outcomes = np.bincount(class_of_unit, types, recipe.classes) + (np.arange(recipe.classes) > 0)
+    # Each class has one more outcome: the end mark in class 0, and in the others any word not seen in training.
+    outcomes = types.sum(axis=0) + 1
     mass = sizes + PSEUDO_COUNT * outcomes
     variety = np.count_nonzero(between, axis=1)[:, None] + 1
     transitions = (between + variety * mass / mass.sum()) / (sizes[:, None] + variety)
-    train_tokens = int(sizes.sum())
-    distinct_tokens = int(types.sum()) if train_tokens else 0
-    tables = ClassTables(frequent, class_of_unit, np.log10(transitions), np.log10(mass), train_tokens, distinct_tokens)
-    return ClassModel(vocabulary.select("token", "count"), tables)
+    distinct_tokens = len(of_word) if train_tokens else 0
+    class_of_ending = 1 + types[:, 1:].argmax(axis=1)
+    tables = ClassTables(class_of_ending, np.log10(transitions), np.log10(mass), train_tokens, distinct_tokens)
+    return ClassModel(vocabulary.select("token", "count", "word_class"), tables)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -145,7 +142,19 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     Each shard of documents asks the vocabulary once for each of its distinct tokens, so no word is a hot key.
     """
     rows, tables = docs.select(F.col("doc_id").cast("long"), "text"), model.tables
-    placed, _ = with_shards(rows, text_bytes(), "doc_id", "text", shard_bytes=4 * SHARD_BYTES)
+
+    def score(shard: pa.Table, known: pa.Table) -> pa.Table:
+        return pa.concat_tables(tables.score(shard[some], known) for some in chunk_slices(shard["text"]))
+
+    scores = _map_shards(rows, model.vocabulary, score, _SCORES, 4 * SHARD_BYTES)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _map_shards(
+    rows: DataFrame, vocabulary: DataFrame, work: Callable[..., pa.Table], schema: str, shard_bytes: int
+) -> DataFrame:
+    """Apply ``work`` to each shard of rows and the part of the vocabulary that their ``text`` uses."""
+    placed, _ = with_shards(rows, text_bytes(), *rows.columns, shard_bytes=shard_bytes)
     sharded = placed.groupBy("shard")
 
     def distinct_tokens(shard: pa.Table) -> pa.Table:
@@ -153,12 +162,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         tokens = pa.chunked_array(hashes).unique()
         return pa.table({"shard": pa.repeat(shard["shard"][0], len(tokens)), "token": tokens})
 
-    def score(shard: pa.Table, known: pa.Table) -> pa.Table:
-        return pa.concat_tables(tables.score(shard[some], known) for some in chunk_slices(shard["text"]))
-
-    known = sharded.applyInArrow(distinct_tokens, "shard int, token long").join(model.vocabulary, "token")
-    scores = sharded.cogroup(known.groupBy("shard")).applyInArrow(score, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    known = sharded.applyInArrow(distinct_tokens, "shard int, token long").join(vocabulary, "token")
+    return sharded.cogroup(known.groupBy("shard")).applyInArrow(work, schema)
 
 
 def _count_tokens(docs: DataFrame, ending_groups: int) -> DataFrame:
@@ -173,21 +178,57 @@ def _count_tokens(docs: DataFrame, ending_groups: int) -> DataFrame:
     return partial_counts.groupBy("token", "ending").agg(F.sum("count_all").alias("count"))
 
 
-def _count_unit_pairs(docs: DataFrame, frequent: np.ndarray, ending_groups: int) -> np.ndarray:
-    """How often each unit follows each other, over all documents."""
-    size = len(frequent) + ending_groups
+def _numbered(counts: DataFrame) -> DataFrame:
+    """The vocabulary in the order of a new number ``word``: 0 for the end mark, then by falling count."""
+    ordered = counts.orderBy(F.col("token") != _END, F.desc("count"), "token")
+    stored = materialize(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    parts = sorted(stored.groupBy("part").agg(F.min("id"), F.count("*")).collect())
+    starts = bounds_of([rows for _, _, rows in parts]).tolist()
+    shifts = {part: start - first_id for (part, first_id, _), start in zip(parts, starts)}
+    shift = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])[F.col("part")]
+    return stored.select("token", "ending", "count", (F.col("id") + shift).alias("word"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        for batch in in_chunks(batches, "text"):
-            units = _Tokens.of(batch["text"], ending_groups).units(frequent)
-            np.add.at(counts, np.roll(units, 1).astype(np.int64) * size + units, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts[cells]})
-
-    partial_counts = docs.select("text").mapInArrow(count, "cell long, count long")
-    summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    pairs = np.zeros(size * size)
-    for batch in summed.to_batches():
-        pairs[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return pairs.reshape(size, size)
+
+def _endings(vocabulary: DataFrame, ending_groups: int) -> np.ndarray:
+    """The ending group of each word of a numbered vocabulary. Even an empty one has the end mark."""
+    kind = np.min_scalar_type(ending_groups)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            endings = batch["ending"].to_numpy().astype(kind)
+            yield pa.record_batch({"word": batch["word"][:1], "endings": [endings.tobytes()]})
+
+    runs = sorted(vocabulary.select("word", "ending").mapInArrow(pack, "word long, endings binary").collect())
+    return np.frombuffer(b"".join(run["endings"] for run in runs), kind) if runs else np.zeros(1, kind)
+
+
+def _count_pairs(docs: DataFrame, vocabulary: DataFrame, layout: Layout) -> WordPairs:
+    """How often each word follows each other, over all documents."""
+
+    def count(shard: pa.Table, known: pa.Table) -> pa.Table:
+        hashes = np.concatenate([_Tokens.of(shard["text"][some], 1).hashes for some in chunk_slices(shard["text"])])
+        return layout.count(known["word"].to_numpy()[find(known["token"].to_numpy(), hashes)])
+
+    numbers = vocabulary.select("token", "word")
+    return WordPairs.summed(_map_shards(docs.select("text"), numbers, count, PACKED_PAIRS, 2 * SHARD_BYTES), layout)
+
+
+def _starting_classes(pairs: WordPairs, endings: np.ndarray, recipe: ClassRecipe) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the class of its unit, and how often each of these classes is followed by each other."""
+    frequent = min(recipe.frequent_words + 1, len(endings))
+    units = frequent + recipe.ending_groups
+    unit_of_word = endings.astype(np.min_scalar_type(units)) + frequent
+    unit_of_word[:frequent] = np.arange(frequent)
+    unit_pairs = pairs.class_pairs(unit_of_word, units)
+    of_unit = exchange_clustering(unit_pairs, recipe.classes, recipe.max_sweeps)
+    of_word = of_unit.astype(np.min_scalar_type(recipe.classes - 1))[unit_of_word]
+    return of_word, class_pairs(unit_pairs, of_unit, recipe.classes)
+
+
+def _with_classes(vocabulary: DataFrame, of_word: np.ndarray) -> DataFrame:
+    shared = vocabulary.sparkSession.sparkContext.broadcast(of_word)
+
+    def look_up(words: pa.Array) -> pa.Array:
+        return pa.array(shared.value[words.to_numpy()], pa.int32())
+
+    return materialize(vocabulary.withColumn("word_class", F.arrow_udf(look_up, "int")("word")).drop("word"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Gains below this share of the likelihood's terms are rounding errors.
+_ROUNDING = 1e-15
+
 
 def exchange_clustering(pairs: np.ndarray, classes: int, max_sweeps: int) -> np.ndarray:
     """The class of each unit, given how often each unit (row) is followed by each other (column).
@@ -35,6 +38,39 @@ def class_pairs(pairs: np.ndarray, of_unit: np.ndarray, classes: int) -> np.ndar
     return membership.T @ pairs @ membership
 
 
+def log_likelihood(between: np.ndarray) -> float:
+    """The part of the training texts' log-likelihood that depends on the classes."""
+    return _n_log_n(between).sum() - 2 * _n_log_n(between.sum(axis=1)).sum()
+
+
+def best_classes(
+    between: np.ndarray, own: np.ndarray, after: np.ndarray, ahead: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For each of many words, the class in which the likelihood is highest if no other word moves.
+
+    A word's rows of ``after`` and ``ahead`` count its neighbours by class, but for the times that it is ``doubled``.
+    It leaves its ``own`` class only for a better one, and no word enters or leaves class 0.
+    """
+    words, sizes, within = np.arange(len(own)), between.sum(axis=1), between.diagonal()
+    counts, inside = after.sum(axis=1) + doubled, after + ahead + doubled[:, None]
+    distinct, which = np.unique(counts, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
+    gains += _growth(within, inside)
+    staying = 2 * _growth(sizes[own], -counts) - _growth(within[own], -inside[words, own])
+    for pairs, near, opposite in ((between, after, ahead), (between.T, ahead, after)):
+        for other, column in enumerate(pairs.T):
+            some = np.flatnonzero((near[:, other] > 0) & (own != other))
+            distinct, which = np.unique(near[some, other], return_inverse=True)
+            growth = _growth(column, distinct[:, None])
+            growth[:, other] = 0
+            gains[some] += growth[which]
+            staying[some] -= _growth(column[own[some]], -near[some, other])
+        some = np.flatnonzero(near[words, own])
+        gains[some] += _growth(pairs.T[own[some]] - opposite[some], near[some, own[some]][:, None])
+    gains[words, own] = staying + _ROUNDING * _n_log_n(sizes.sum())
+    return np.where(own == 0, 0, 1 + gains[:, 1:].argmax(axis=1)).astype(own.dtype)
+
+
 def _add_unit(between: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, doubled: float) -> None:
     between[target] += after
     between[:, target] += ahead
@@ -52,5 +88,9 @@ def _gains(between: np.ndarray, after: np.ndarray, ahead: np.ndarray, doubled: f
     return across + within - 2 * crowding
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

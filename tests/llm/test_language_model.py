@@ -51,6 +51,17 @@ def test_word_order_matters_on_unseen_text(spark, model):
     assert rows[0].perplexity == pytest.approx((3 * 5 * 4) ** (1 / 3), rel=0.15)
 
 
+def test_rare_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
+    rng = random.Random(6)
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(1_000)] for stem in ("n", "v"))
+    texts = [" ".join(f"the {rng.choice(nouns)} is {rng.choice(verbs)} now" for _ in range(100)) for _ in range(100)]
+    counts = Counter(" ".join(texts).split())
+    noun, verb = (min(filter(counts.get, kind), key=counts.get) for kind in (nouns, verbs))
+    probes = documents(spark, [f"the {noun} is {verb} now", f"the {verb} is {noun} now"])
+    rows = by_id(score_texts(probes, fit_class_model(documents(spark, texts))))
+    assert rows[0].score > rows[1].score + 5
+
+
 def test_probabilities_add_up_to_one(model):
     tables = model.tables
     assert (10**tables.log_transitions).sum(axis=1) == pytest.approx(1)
