@@ -45,7 +45,7 @@ _EMPTY_DOCUMENTS = 5.0
 
 @dataclass(frozen=True)
 class ToxicityRecipe:
-    """A model is fitted on at most about ``sample_bytes`` of labelled text per class."""
+    """A model is fitted on at most about ``sample_bytes`` of different labelled texts per class."""
 
     window_words: int = 1
     sample_bytes: int = 8 * 2**20
@@ -122,10 +122,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = To
     teach only once. Without toxic documents, or without any, all scores stay below 0.5.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")).distinct()
-    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).dropna().distinct()
-    sizes = materialize(sizes.join(labels, "doc_id"))
-    drawn = bounded_sample(sizes, "doc_id", F.col("size"), recipe.sample_bytes, by="toxic").drop("size").distinct()
-    sample = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hashed"))
+    sizes = texts.select("doc_id", "hashed", F.octet_length("text").alias("size")).dropna().distinct()
+    # One document stands in for all with its text and label, so that copies take nothing from the sample's bytes.
+    sizes = sizes.join(labels, "doc_id").groupBy("hashed", "size", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    drawn = bounded_sample(materialize(sizes), "hashed", F.col("size"), recipe.sample_bytes, by="toxic").drop("size")
+    sample = texts.join(broadcast_if_small(drawn), ["doc_id", "hashed"]).drop("doc_id", "hashed")
     sample = sample.distinct().repartition(min(shuffle_tasks(docs.sparkSession), _TRAINING_TASKS), "text")
     sample = materialize(sample.withColumn("calibrates", F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0))
     counts = materialize(_window_counts(sample, recipe.window_words))

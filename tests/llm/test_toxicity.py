@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.llm.toxicity import fit_toxicity, with_toxicity
+from bidloom.llm.toxicity import ToxicityRecipe, fit_toxicity, with_toxicity
 from tests.llm.corpus import by_id, documents, edited, prose, repeating
 
 # These insults are made up for the test.
@@ -56,6 +56,17 @@ def test_a_much_repeated_labelled_row_teaches_what_one_does(spark):
     assert fit_toxicity(repeating(docs, 0, 20_000), repeating(labels, 0, 20_000)) == fit_toxicity(docs, labels)
 
 
+def test_copies_under_other_ids_do_not_use_up_the_sample(spark):
+    rng, flags = random.Random(5), [int(number % 3 == 0) for number in range(60)]
+    texts = [text(rng, flag) for flag in flags]
+
+    def fitted(copies):
+        labels = spark.createDataFrame(enumerate(flags + flags[:1] * copies), "doc_id long, toxic int")
+        return fit_toxicity(documents(spark, texts + texts[:1] * copies), labels, ToxicityRecipe(sample_bytes=40_000))
+
+    assert fitted(2_000) == fitted(0)
+
+
 def test_a_model_without_labels_passes_everything(spark):
     empty = documents(spark, [])
     untaught = fit_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
