@@ -20,6 +20,8 @@ from bidloom.session import materialize
 
 WINDOW_TOKENS = 13
 MIN_ITEM_TOKENS = 6
+# About what six ordinary words have.
+MIN_ITEM_CHARACTERS = 24
 
 # Units of length, mass, volume, time, speed, money and proportion, as questions spell them.
 UNITS = (
@@ -40,7 +42,12 @@ NUMBER_WORDS = (
     "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
 ).split()
 
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}|[$€£¥%°]"
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Tham New_Tai_Lue Javanese Balinese"
+_IN_SCRIPTS = "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS.split())
+# The kana length and voicing marks belong to no script. The leading ranges spare most letters the look-up of theirs.
+_UNSPACED = r"[[^\x00-\u0DFF]&&[\u30FC\uFF70\uFF9E\uFF9F" + _IN_SCRIPTS + "]]"
+_WORD = r"[a-zA-Z[\p{L}\p{M}&&[^" + _UNSPACED + "]]]+"
+_TOKEN = _WORD + r"|\p{L}\p{M}*|\p{N}+(?:[.,]\p{N}+){0,8}|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 _UNIT, _NAME, _NUMBER = 1, 2, 3
 # At most two million cells of two numbers each.
@@ -74,17 +81,20 @@ def contaminated_windows(
 ) -> DataFrame:
     """Every window of a document that matches an item: ``doc_id``, ``start``, ``item_id``, ``reparameterised``.
 
-    Tokens are words, numbers and unit signs; ``start`` counts them from 0. Punctuation and spacing do not matter,
-    nor does a copy's being in lower, upper or title case. An item shorter than ``window`` must appear whole, and one
-    below ``min_item_tokens`` is too short to be told from ordinary text. Of several items with the same window, a
+    Tokens are words, numbers, unit signs and the single letters of scripts without spaces; ``start`` counts them from
+    0. Punctuation and spacing do not matter, nor does a copy's being in lower, upper or title case. An item shorter
+    than ``window`` must appear whole. One below ``min_item_tokens`` must appear verbatim, and is too short to be told
+    from ordinary text unless its tokens have ``MIN_ITEM_CHARACTERS``. Of several items with the same window, a
     verbatim one is named first, then the smallest ``item_id``. Null and empty texts and empty tables match nothing,
     texts of any length are read to the end, and repeated items count once.
     """
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))).alias("text")
-    items = _templates(benchmark.select("item_id", spellings), "item_id")
+    characters = F.length(F.array_join(_tokens("text"), "")).alias("characters")
+    items = _templates(benchmark.select("item_id", characters, spellings), "item_id", "characters")
+    enough_tokens = F.size("values") >= min(min_item_tokens, window)
+    items = items.where(enough_tokens | (F.col("characters") >= MIN_ITEM_CHARACTERS))
     items = materialize(items.withColumn("length", F.least(F.size("values"), F.lit(window))))
-    usable = items.where(F.col("length") >= min(min_item_tokens, window))
-    lengths = sorted(length for (length,) in usable.select("length").distinct().collect()) or [window]
+    lengths = sorted(length for (length,) in items.select("length").distinct().collect()) or [window]
 
     item_windows = reduce(
         DataFrame.union, (_windows(items.where(F.col("length") == length), "item_id", [length]) for length in lengths)
@@ -95,7 +105,7 @@ def contaminated_windows(
     # A template that is mostly slots, such as a row of figures, fits too much; its window must appear verbatim.
     slots = F.size(F.filter("template", lambda code: code.isin(_UNIT, _NAME, _NUMBER)))
     by_template = (
-        item_windows.where(3 * slots <= 2 * F.size("template"))
+        item_windows.where(enough_tokens & (3 * slots <= 2 * F.size("template")))
         .groupBy("key", _slot_pattern("values").alias("pattern"))
         .agg(F.min("item_id").alias("similar_item"), F.lit(True).alias("consistent"))
     )
@@ -127,7 +137,11 @@ def _possible_matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     return in_cells.where(F.col("mask").bitwiseAND(bits) == bits)
 
 
-def _templates(rows: DataFrame, id_column: str) -> DataFrame:
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
+
+
+def _templates(rows: DataFrame, *kept: str) -> DataFrame:
     """Per text, the hashes of its lower-case tokens (``values``), and the same with placeholders (``template``)."""
 
     def code(token: Column, value: Column) -> Column:
@@ -147,8 +161,7 @@ def _templates(rows: DataFrame, id_column: str) -> DataFrame:
             lambda values: F.struct(values.alias("values"), F.zip_with(tokens, values, code).alias("template")),
         )
 
-    tokens = F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0)
-    return rows.select(id_column, F.inline(F.transform(F.array(tokens), coded)))
+    return rows.select(*kept, F.inline(F.transform(F.array(_tokens("text")), coded)))
 
 
 def _windows(templates: DataFrame, id_column: str, lengths: Sequence[int]) -> DataFrame:

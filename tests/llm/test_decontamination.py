@@ -50,6 +50,28 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchm
         assert (row.reparameterised_windows > 0) == reparameterised, case
 
 
+def test_long_items_with_few_spaces_are_found(spark):
+    # These questions and the texts around them are made up for the test.
+    items = [
+        "如果小河在冬天结冰，鱼为什么还能活下去？",
+        "コンピューターはどうしてねむらないのですか",
+        "ทำไมแมวจึงชอบนอนกลางวัน",
+        "Wozu dient Donaudampfschifffahrt?",
+        "你好",
+    ]
+    cases = {
+        f"请回答{items[0][:-1]}然后交卷": [0],
+        f"では{items[1]}ときいた": [1],
+        f"เขาถามว่า{items[2]}ครับ": [2],
+        f"quiz: {items[3].upper()} weiter": [3],
+        "Wem dient Anna?": [],
+        "你好，小河在冬天很安静。": [],
+    }
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    rows = by_id(find_contamination(documents(spark, list(cases)), benchmark))
+    assert [rows[doc_id].item_ids for doc_id in range(len(cases))] == list(cases.values())
+
+
 def test_rows_with_the_same_id_or_none_are_reported_together(spark, benchmark):
     docs = spark.createDataFrame([(None, ITEM), (None, "clean"), (1, ITEM), (1, ITEM)], "doc_id long, text string")
     assert {row.doc_id: row.matched_windows for row in find_contamination(docs, benchmark).collect()} == {None: 3, 1: 6}
