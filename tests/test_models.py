@@ -215,6 +215,14 @@ def test_the_trial_trees_do_not_change_where_boosting_stops(prepared):
     assert at_once[model.getNumTrees - 1].is_best
 
 
+def test_a_large_training_set_grows_its_trees_once(prepared):
+    split, encoder, training_set = prepared
+    learner = replace(SMALL_TREES, patience=2, trial_trees=2, trial_rows=training_set.size - 1)
+    with patch.object(Boosting, "fit", autospec=True, side_effect=Boosting.fit) as fit:
+        learner.fit_with_early_stop(training_set, encoder.encode(split.only("validation")))
+    assert [call.args[2] for call in fit.call_args_list] == [4]
+
+
 def test_the_training_set_does_not_depend_on_how_rows_are_stored(prepared):
     split, encoder, training_set = prepared
     shuffled = TrainingSet.of(split.only("train").orderBy(F.rand(1)).repartition(5), encoder)
