@@ -1,6 +1,7 @@
 """Click models: held-out accuracy, brute-force checks, and round trips through the store."""
 
 import json
+import threading
 from dataclasses import replace
 from unittest.mock import Mock, patch
 
@@ -268,6 +269,21 @@ def test_each_logged_run_keeps_a_model_that_still_gives_its_metrics(spark, plant
         assert first.auc_roc == pytest.approx(pairwise_auc(cases.actual_click, cases.predicted_ctr)) != second.auc_roc
 
 
+def test_the_two_logged_runs_are_fitted_at_once_and_kept_in_order(spark, planted_folder, monkeypatch):
+    both_fitting, kept = threading.Barrier(2, timeout=300), []
+
+    def fit(processed, recipe):
+        both_fitting.wait()
+        return processed.count()
+
+    monkeypatch.setattr(training.FittedRun, "of", fit)
+    monkeypatch.setattr(training, "train", lambda store, recipe, fitted: kept.append(fitted))
+    monkeypatch.setattr(training, "compare_runs", Mock())
+    models.training_run_log(spark, str(planted_folder))
+    first, second = kept
+    assert first == inputs.processed_log(spark, str(planted_folder)).count() != second
+
+
 def test_the_early_stopping_query_repeats_the_training_jobs_rounds(spark, planted_folder, trained, monkeypatch):
     monkeypatch.setattr(models, "IMPROVED", QUICK_IMPROVED)
     assert_same_rows(models.boosted_early_stopping(spark, str(planted_folder)), trained.report("xgb_v2_rounds").read())
