@@ -66,9 +66,14 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class ClassTables:
-    """The part of a model that has a fixed size. ``class_of_ending`` serves the words that training has not seen."""
+    """The part of a model that has a fixed size. ``class_of_ending`` serves the words that training has not seen.
+
+    That class is a guess, so it predicts the next token only with the ``share_of_ending`` of the group's words that
+    have it; the classes' frequencies do the rest.
+    """
 
     class_of_ending: np.ndarray
+    share_of_ending: np.ndarray
     log_transitions: np.ndarray
     log_class_mass: np.ndarray
     train_tokens: int
@@ -79,9 +84,13 @@ class ClassTables:
         tokens = _Tokens.of(docs["text"], len(self.class_of_ending))
         place = find(known["token"].to_numpy(), tokens.hashes)
         counts, classes = (np.append(known[name].to_numpy(), 0)[place] for name in ("count", "word_class"))
-        classes = np.where((place < 0) & (tokens.hashes != _END), self.class_of_ending[tokens.endings], classes)
+        unseen = (place < 0) & (tokens.hashes != _END)
+        classes = np.where(unseen, self.class_of_ending[tokens.endings], classes)
+        certainty = np.where(unseen, self.share_of_ending[tokens.endings], 1.0)
+        mass = 10**self.log_class_mass
         # The token before a text's first is the end mark of the text before it.
-        by_class = self.log_transitions[np.roll(classes, 1), classes] - self.log_class_mass[classes]
+        trust, follows = np.roll(certainty, 1), (10**self.log_transitions / mass)[np.roll(classes, 1), classes]
+        by_class = np.log10(trust * follows + (1 - trust) / mass.sum())
         by_count = np.add.reduceat(np.log10(counts + PSEUDO_COUNT), tokens.firsts)
         n_tokens = np.diff(tokens.firsts, append=len(counts))
         all_mass = self.train_tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
@@ -108,11 +117,13 @@ def fit_class_model(docs: DataFrame, recipe: ClassRecipe = ClassRecipe()) -> Cla
     """Learn from every token of every ``text``. Null counts as empty, and repeated rows count each time.
 
     Transitions are smoothed towards the classes' frequencies by Witten-Bell interpolation, and emissions by adding
-    half a count. A model of an empty table finds all classes equally likely.
+    half a count. A word seen once is classed to suit its only neighbours, so its pairs say little about new text: the
+    expected share of such pairs also goes to the classes' frequencies. A model of an empty table finds all classes
+    equally likely.
     """
     vocabulary = _numbered(_count_tokens(docs, recipe.ending_groups))
     endings = _endings(vocabulary, recipe.ending_groups)
-    train_tokens = vocabulary.agg(total(F.col("count"))).first()[0]
+    train_tokens, seen_once = vocabulary.agg(total(F.col("count")), F.count_if(F.col("count") == 1)).first()
     pairs = _count_pairs(docs, vocabulary, Layout.of(len(endings), train_tokens, shuffle_tasks(docs.sparkSession)))
     of_word, between = pairs.exchange(*_starting_classes(pairs, endings, recipe), recipe.max_sweeps)
 
@@ -127,9 +138,12 @@ def fit_class_model(docs: DataFrame, recipe: ClassRecipe = ClassRecipe()) -> Cla
     mass = sizes + PSEUDO_COUNT * outcomes
     variety = np.count_nonzero(between, axis=1)[:, None] + 1
     transitions = (between + variety * mass / mass.sum()) / (sizes[:, None] + variety)
+    trust = (1 - seen_once / max(train_tokens, 1)) ** 2
+    transitions = trust * transitions + (1 - trust) * mass / mass.sum()
     distinct_tokens = len(of_word) if train_tokens else 0
     class_of_ending = 1 + types[:, 1:].argmax(axis=1)
-    tables = ClassTables(class_of_ending, np.log10(transitions), np.log10(mass), train_tokens, distinct_tokens)
+    shares = types.max(axis=1) / (types.sum(axis=1) + 1)
+    tables = ClassTables(class_of_ending, shares, np.log10(transitions), np.log10(mass), train_tokens, distinct_tokens)
     return ClassModel(vocabulary.select("token", "count", "word_class"), tables)
 
 
