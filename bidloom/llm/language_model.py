@@ -58,12 +58,21 @@ class _Tokens:
         for back in range(1, _ENDING_BYTES + 1):
             ending = ending << 8 | words.data[np.maximum(words.ends - back, words.starts)]
         return cls(
-            np.insert(words.hashes().view(np.int64), words.bounds[1:], _END),
+            _token_hashes(words),
             np.insert((scramble(ending) % ending_groups).astype(np.int32), words.bounds[1:], 0),
             words.bounds[:-1] + np.arange(len(texts)),
         )
 
 
+def _token_hashes(words: Words) -> np.ndarray:
+    return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END)
+
+
+def _shard_hashes(shard: pa.Table) -> list[np.ndarray]:
+    """The hashes of a shard's tokens, a chunk at a time."""
+    return [_token_hashes(Words.of(shard["text"][some], lower=True)) for some in chunk_slices(shard["text"])]
+
+
 @dataclass(frozen=True)
 class ClassTables:
     """The part of a model that has a fixed size. ``class_of_ending`` serves the words that training has not seen.
@@ -172,8 +181,7 @@ def _map_shards(
     sharded = placed.groupBy("shard")
 
     def distinct_tokens(shard: pa.Table) -> pa.Table:
-        hashes = [_Tokens.of(shard["text"][some], 1).hashes for some in chunk_slices(shard["text"])]
-        tokens = pa.chunked_array(hashes).unique()
+        tokens = pa.chunked_array(_shard_hashes(shard)).unique()
         return pa.table({"shard": pa.repeat(shard["shard"][0], len(tokens)), "token": tokens})
 
     known = sharded.applyInArrow(distinct_tokens, "shard int, token long").join(vocabulary, "token")
@@ -220,7 +228,7 @@ def _count_pairs(docs: DataFrame, vocabulary: DataFrame, layout: Layout) -> Word
     """How often each word follows each other, over all documents."""
 
     def count(shard: pa.Table, known: pa.Table) -> pa.Table:
-        hashes = np.concatenate([_Tokens.of(shard["text"][some], 1).hashes for some in chunk_slices(shard["text"])])
+        hashes = np.concatenate(_shard_hashes(shard))
         return layout.count(known["word"].to_numpy()[find(known["token"].to_numpy(), hashes)])
 
     numbers = vocabulary.select("token", "word")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+
+from bidloom.llm.arrays import bounds_of
 
 # Gains below this share of the likelihood's terms are rounding errors.
 _ROUNDING = 1e-15
+_WORDS_AT_ONCE = 256
 
 
 def exchange_clustering(pairs: np.ndarray, classes: int, max_sweeps: int) -> np.ndarray:
@@ -52,25 +56,55 @@ def best_classes(
     It leaves its ``own`` class only for a better one, and no word enters or leaves class 0.
     """
     words, sizes, within = np.arange(len(own)), between.sum(axis=1), between.diagonal()
-    counts, inside = after.sum(axis=1) + doubled, after + ahead + doubled[:, None]
+    counts = after.sum(axis=1) + doubled
     distinct, which = np.unique(counts, return_inverse=True)
-    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
-    gains += _growth(within, inside)
-    staying = 2 * _growth(sizes[own], -counts) - _growth(within[own], -inside[words, own])
+    gains = (-2 * _growth(sizes, distinct[:, None])).take(which, axis=0)
+    cells = np.flatnonzero((after > 0) | (ahead > 0) | (doubled > 0)[:, None])
+    some, others = np.divmod(cells, len(between))
+    inside = within.take(others) + (after[some, others] + ahead[some, others] + doubled.take(some))
+    gains.put(cells, gains.take(cells) + (_n_log_n(inside) - _n_log_n(within).take(others)))
+    staying = 2 * _growth(sizes[own], -counts) - _growth(within[own], -after[words, own] - ahead[words, own] - doubled)
     for pairs, near, opposite in ((between, after, ahead), (between.T, ahead, after)):
-        for other, column in enumerate(pairs.T):
-            some = np.flatnonzero((near[:, other] > 0) & (own != other))
-            distinct, which = np.unique(near[some, other], return_inverse=True)
-            growth = _growth(column, distinct[:, None])
-            growth[:, other] = 0
-            gains[some] += growth[which]
-            staying[some] -= _growth(column[own[some]], -near[some, other])
+        _add_other_classes(gains, staying, pairs, own, near)
         some = np.flatnonzero(near[words, own])
         gains[some] += _growth(pairs.T[own[some]] - opposite[some], near[some, own[some]][:, None])
     gains[words, own] = staying + _ROUNDING * _n_log_n(sizes.sum())
     return np.where(own == 0, 0, 1 + gains[:, 1:].argmax(axis=1)).astype(own.dtype)
 
 
+def _add_other_classes(
+    gains: np.ndarray, staying: np.ndarray, pairs: np.ndarray, own: np.ndarray, near: np.ndarray
+) -> None:
+    """Add what words gain by their neighbours on one side that are not of their ``own`` class.
+
+    Most words have neighbours in only a few classes, and equally many of a class bring every word the same gains.
+    """
+    is_near = near > 0
+    is_near[np.arange(len(own)), own] = False
+    some, others = np.divmod(np.flatnonzero(is_near), len(pairs))
+    times = near[some, others]
+    cells, terms = own.astype(np.intp).take(some) * len(pairs) + others, _n_log_n(pairs)
+    lost = terms.take(cells) - _n_log_n(pairs.take(cells) - times)
+    staying[:] = np.bincount(np.append(np.arange(len(own)), some), np.append(staying, lost))
+
+    cases = pa.array(times.astype(np.int64) * len(pairs) + others).dictionary_encode()
+    case_times, case_classes = np.divmod(cases.dictionary.to_numpy(), len(pairs))
+    growth = _n_log_n(pairs.T[case_classes] + case_times[:, None]) - terms.T[case_classes]
+    growth[np.arange(len(growth)), case_classes] = 0
+    _add_rows(gains, growth, cases.indices.to_numpy(), np.bincount(some, minlength=len(own)))
+
+
+def _add_rows(gains: np.ndarray, table: np.ndarray, which: np.ndarray, lengths: np.ndarray) -> None:
+    """Add to each word's gains the rows of ``table`` in its run of ``which``, for few enough words to stay in cache."""
+    order, firsts = np.argsort(-lengths, kind="stable"), bounds_of(lengths)
+    for start in range(0, np.count_nonzero(lengths), _WORDS_AT_ONCE):
+        words = order[start : start + _WORDS_AT_ONCE]
+        summed, places = gains.take(words, axis=0), firsts[words]
+        for step, running in enumerate(np.searchsorted(-lengths[words], -np.arange(lengths[words[0]]))):
+            summed[:running] += table.take(which.take(places[:running] + step), axis=0)
+        gains[words] = summed
+
+
 def _add_unit(between: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, doubled: float) -> None:
     between[target] += after
     between[:, target] += ahead
