@@ -1,0 +1,63 @@
+"""A grid of the splits that a tree is likely to make first.
+
+A tree's first pass reads all of its rows anyway, so it sums them by the cells of such a grid. While the tree splits
+along the grid's lines, its nodes are unions of cells and need no pass of their own. A wrong guess changes no result.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from bidloom.models.histograms import BINS, Tree
+
+_MOST_CELLS = 16
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Cells as the leaves of a ``tree`` of ``splits``. A cell's corner is its last bin of each feature that ends it."""
+
+    splits: frozenset[tuple[int, int]]
+    tree: Tree
+    corners: dict[int, dict[int, int]]
+
+    @classmethod
+    def of(cls, likely: Sequence[tuple[int, int]]) -> Grid:
+        """The grid of as many of these (feature, cut) pairs as give few enough cells. Earlier ones are preferred."""
+        splits, tree, corners = [], [], {}
+        for split in likely[:_MOST_CELLS]:
+            lines = Counter(feature for feature, _ in [*splits, split])
+            if math.prod(count + 1 for count in lines.values()) <= _MOST_CELLS:
+                splits.append(split)
+
+        def add(rest: list[tuple[int, int]], corner: dict[int, int]) -> int:
+            number = len(tree)
+            tree.append((0.0, -1, -1, -1, None))
+            if rest:
+                (feature, cut), *later = rest
+                left = add([split for split in later if split[0] != feature], corner | {feature: cut})
+                tree[number] = (0.0, left, add(later, corner), feature, cut)
+            else:
+                corners[number] = corner
+            return number
+
+        add(sorted(splits), {})
+        return cls(frozenset(splits), tree, corners)
+
+    def covers(self, tree: Tree) -> bool:
+        """Whether ``tree`` splits only along the grid's lines."""
+        return all(left < 0 or (feature, cut) in self.splits for _, left, _, feature, cut in tree)
+
+    def leaves(self, tree: Tree) -> np.ndarray:
+        """The leaf in which each cell lies, for a tree that the grid covers."""
+
+        def reached(corner: dict[int, int], node: int) -> int:
+            _, left, right, feature, cut = tree[node]
+            return node if left < 0 else reached(corner, left if corner.get(feature, BINS) <= cut else right)
+
+        return np.array([reached(corner, 0) for corner in self.corners.values()])
