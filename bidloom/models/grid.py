@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from bidloom.models.histograms import BINS, Tree
+from bidloom.models.histograms import Tree
 
 _MOST_CELLS = 16
 
@@ -58,6 +58,6 @@ class Grid:
 
         def reached(corner: dict[int, int], node: int) -> int:
             _, left, right, feature, cut = tree[node]
-            return node if left < 0 else reached(corner, left if corner.get(feature, BINS) <= cut else right)
+            return node if left < 0 else reached(corner, left if corner.get(feature, math.inf) <= cut else right)
 
         return np.array([reached(corner, 0) for corner in self.corners.values()])
