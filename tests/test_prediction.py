@@ -7,10 +7,11 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from bidloom.models.click_models import load_model, predict_ctr
-from bidloom.queries import bidding, inputs
+from bidloom.queries import bidding, experiments, inputs
 
 BATCHED_JOBS = [
     bidding.replay_job,
+    experiments.experiment_job,
 ]
 
 
