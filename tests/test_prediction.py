@@ -7,11 +7,12 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from bidloom.models.click_models import load_model, predict_ctr
-from bidloom.queries import bidding, experiments, inputs
+from bidloom.queries import bidding, experiments, inputs, publishing
 
 BATCHED_JOBS = [
     bidding.replay_job,
     experiments.experiment_job,
+    publishing.publish_reports_job,
 ]
 
 
