@@ -13,6 +13,7 @@ BATCHED_JOBS = [
     bidding.replay_job,
     experiments.experiment_job,
     publishing.publish_reports_job,
+    bidding.recalibrated_replay,
 ]
 
 
