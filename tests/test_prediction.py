@@ -14,6 +14,7 @@ BATCHED_JOBS = [
     experiments.experiment_job,
     publishing.publish_reports_job,
     bidding.recalibrated_replay,
+    bidding.score_bids_job,
 ]
 
 
