@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from bidloom.models.click_models import load_model, predict_ctr
-from bidloom.queries import bidding, experiments, inputs, publishing, streams
+from bidloom.queries import bidding, experiments, inputs, models, publishing, streams
 
 BATCHED_JOBS = [
     bidding.replay_job,
@@ -15,6 +15,7 @@ BATCHED_JOBS = [
     publishing.publish_reports_job,
     bidding.recalibrated_replay,
     bidding.score_bids_job,
+    models.score_ctr_job,
     streams.stream_score_bids,
 ]
 
