@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,16 @@ from bidloom.plans.supply import store_scores
 from bidloom.queries import inputs
 from bidloom.session import scratch_folder, side_by_side
 from bidloom.sources import csv_files
+from bidloom.sources.store import Store
 
 
 def publish_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the supply, replay and experiment reports; one row per record, with its key and a value to check."""
-    store = inputs.with_processed_log(inputs.trained_store(spark, folder, IMPROVED), folder)
+    return inputs.run_with_models(spark, folder, IMPROVED, partial(_published_records, spark, folder))
+
+
+def _published_records(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    inputs.with_processed_log(store, folder)
     published = scratch_folder(spark)
     side_by_side(
         spark,
