@@ -1,13 +1,18 @@
 """Saved boosted models predict in batches, and give the probabilities that Spark ML gives row by row."""
 
+import math
 from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from bidloom.models import prediction
 from bidloom.models.click_models import load_model, predict_ctr
 from bidloom.queries import bidding, experiments, inputs, models, publishing, streams
+from tests.helpers import session_settings
 
 BATCHED_JOBS = [
     bidding.replay_job,
@@ -34,3 +39,16 @@ def test_batches_get_the_probabilities_of_spark_ml(spark, planted_folder, traine
 def test_no_job_walks_the_trees_row_by_row(spark, planted_folder, trained, monkeypatch, job):
     monkeypatch.setattr(GBTClassificationModel, "transform", Mock(side_effect=AssertionError))
     assert job(spark, str(planted_folder)).collect()
+
+
+def test_small_batches_go_through_the_trees_together(spark, monkeypatch):
+    walks, outputs = spark.sparkContext.accumulator(0), prediction.tree_outputs
+    monkeypatch.setattr(prediction, "tree_outputs", lambda *arguments: walks.add(1) or outputs(*arguments))
+    leaves, cuts = [(value, -1, -1, -1, None) for value in (-0.5, 0.5)], (20, 70)
+    stumps = [prediction.click_probability([[(0.0, 1, 2, 0, cut), *leaves]]) for cut in cuts]
+    requests = spark.range(99, numPartitions=1).withColumn("features", array_to_vector(F.array("id")))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        rows = requests.select("id", *stumps).collect()
+    assert (len(rows), walks.value) == (99, len(stumps))
+    for number, *probabilities in rows:
+        assert probabilities == pytest.approx([1 / (1 + math.exp(1 if number <= cut else -1)) for cut in cuts])
