@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.models.recipes import IMPROVED
@@ -26,11 +28,10 @@ def stream_score_bids(spark: SparkSession, folder: str) -> DataFrame:
     """The responses to a stream of raw bid requests."""
 
     def answer(store: Store) -> DataFrame:
-        store_scores(inputs.raw_log(spark, folder), store)
         jobs.answer_requests(backfill(spark, folder, "bid_requests"), store).awaitTermination()
         return store.table(jobs.RESPONSES).read()
 
-    return inputs.run_with_models(spark, folder, IMPROVED, answer)
+    return inputs.run_with_models(spark, folder, IMPROVED, answer, partial(store_scores, inputs.raw_log(spark, folder)))
 
 
 def _tracked(spark: SparkSession, folder: str, windows: jobs.CtrWindows) -> DataFrame:

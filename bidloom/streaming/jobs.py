@@ -63,14 +63,17 @@ def answer_requests(messages: DataFrame, store: Store, every: str | None = None)
 
     The model and the publisher scores are those stored when the stream starts.
     """
-    bidder = Bidder.load(store)
+    bidder, cores = Bidder.load(store), store.spark.sparkContext.defaultParallelism
 
     def handle(batch: DataFrame, load: Load) -> None:
         def append_once(name: str, rows: DataFrame) -> None:
             if not store.table(name).holds(load):
                 store.table(name).append(rows, loads=[load])
 
-        judged = materialize(bid_requests.judge_messages(batch))
+        # Judging is the costly step, so all cores share a batch of few files; it is written in as few as it came.
+        parts = max(batch.rdd.getNumPartitions(), 1)
+        spread = batch.repartition(cores) if parts < cores else batch
+        judged = materialize(bid_requests.judge_messages(spread)).coalesce(parts)
         side_by_side(
             store.spark,
             lambda: append_once(RESPONSES, bidder.answer(bid_requests.valid_requests(judged))),
